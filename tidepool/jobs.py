@@ -9,15 +9,19 @@ sub-folder per run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import codes, timefmt
 from tidepool.functions.named import register_date_format_function
 from tidepool.operators import aggregate, enrich, latest, replay, windows
-from tidepool.schemas import ORDER_COLUMNS
-from tidepool.session import configure
+from tidepool.plans import history, loads, mirror, warehouse
+from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS
+from tidepool.session import configure, shared_dir
 from tidepool.sources import baskets, changelog_topic, changes, orders, topics
+from tidepool.streaming import queries as streaming
 
 # Cut-off used by the publishing jobs when none is given.
 DEFAULT_CUTOFF = "2025-06-02 12:00:00"
@@ -331,3 +335,241 @@ def changelog_current_state(spark: SparkSession, folder: str) -> DataFrame:
 def history_current_state(spark: SparkSession, folder: str) -> DataFrame:
     hist = changes.team_changelog_text(table(spark, folder, "db_changes")).withColumnRenamed("op", "op_code")
     return replay.history_current_state(hist)
+
+
+# ---- warehouse loads and streams -----------------------------------------------------
+#
+# These jobs write: every run gets its own folder under the shared checkpoint
+# folder and its own table names, and returns what a reader then sees.
+
+
+def run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh (folder, suffix) for one run of a writing job."""
+    suffix = uuid.uuid4().hex[:12]
+    return f"{shared_dir(spark)}/{name}-{suffix}", suffix
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A table file of ``folder`` read as a stream (each file of the folder is one arrival)."""
+    configure(spark)
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def order_stream(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return topics.stream_frames(spark, f"{folder.rstrip('/')}/order_messages.parquet")
+
+
+def _minute_parts(spark: SparkSession, folder: str) -> DataFrame:
+    valid = valid_csv_orders(spark, folder).where(F.col("create_time").isNotNull())
+    keyed = timefmt.time_partition_keys(valid, "create_time")
+    return keyed.select("dt", "h", "m").distinct()
+
+
+def partition_time(spark: SparkSession, folder: str, template: str = warehouse.MINUTE_TEMPLATE) -> DataFrame:
+    """Each minute partition of the typed orders with its start rebuilt from the template."""
+    return warehouse.with_partition_start(_minute_parts(spark, folder), template)
+
+
+def partitions_ready(
+    spark: SparkSession,
+    folder: str,
+    watermark: str | None = None,
+    delay_seconds: float = 0.0,
+    cutoff: str = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Minute partitions due for publishing under watermark W and delay D.
+
+    W defaults to the greatest create_time among the orders that arrived by
+    ``cutoff``; it is one scalar, computed first and used as a literal.
+    """
+    if watermark is None:
+        wm_row = (
+            valid_csv_orders(spark, folder)
+            .where(F.col("timestamp") <= F.to_timestamp(F.lit(cutoff)))
+            .agg(F.max(F.unix_micros("create_time")).alias("w"))
+            .collect()[0]
+        )
+        wm = F.timestamp_micros(F.lit(wm_row.w)) if wm_row.w is not None else F.lit(None).cast("timestamp")
+    else:
+        wm = F.to_timestamp(F.lit(watermark))
+    return warehouse.partitions_ready(partition_time(spark, folder), wm, delay_seconds)
+
+
+_TABLE_COLUMNS = [*ORDER_COLUMNS, "dt", "h", "m"]
+
+
+def _order_load(spark: SparkSession, folder: str, name: str, **kw) -> loads.OrderLoad:
+    work, suffix = run_folder(spark, name)
+    return loads.order_load(
+        spark, order_stream(spark, folder),
+        table=f"{name}_{suffix}", location=f"{work}/table", checkpoint=f"{work}/checkpoint", **kw,
+    )
+
+
+def typed_orders_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed CSV orders loaded into minute partitions of their own event time, all published."""
+    load = _order_load(spark, folder, "typed_orders", decode="csv")
+    return loads.read_table(spark, load.table, _TABLE_COLUMNS)
+
+
+def typed_orders_narrow_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Only usercode and order_flag of the typed CSV orders, minute-partitioned and published."""
+    load = _order_load(spark, folder, "narrow_orders", decode="csv", columns=["usercode", "order_flag"])
+    return loads.read_table(spark, load.table, ["usercode", "order_flag", "dt", "h", "m"])
+
+
+def raw_orders_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Quoted orders stamped with arrival time, loaded into minute partitions and published."""
+    load = _order_load(spark, folder, "raw_orders", decode="quoted", restamp_arrival=True)
+    return loads.read_table(spark, load.table, _TABLE_COLUMNS)
+
+
+def catalog_table_readback(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The typed order table as a catalog reader sees it while loading has reached ``cutoff``."""
+    load = _order_load(spark, folder, "readback_orders", decode="csv", until=cutoff, final_flush=False)
+    return loads.read_table(spark, load.table, _TABLE_COLUMNS)
+
+
+def publish_to_catalog(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The catalog's partition list after loading up to ``cutoff`` (due partitions only)."""
+    load = _order_load(spark, folder, "published_orders", decode="csv", until=cutoff, final_flush=False)
+    return warehouse.catalog_partitions(spark, load.table)
+
+
+def restartable_order_ingest(spark: SparkSession, folder: str, trigger_every: str = "10 seconds") -> DataFrame:
+    """Typed CSV orders ingested with their positions; a restart neither loses nor repeats rows.
+
+    Partitions follow the arrival minute and are published once complete
+    (watermark past their end).  The run is started twice on one checkpoint:
+    the second start finds nothing new and must leave the table unchanged.
+    """
+    work, suffix = run_folder(spark, "restartable_orders")
+    table = f"restartable_orders_{suffix}"
+    for _ in range(2):
+        loads.order_load(
+            spark, order_stream(spark, folder), decode="csv", table=table,
+            location=f"{work}/table", checkpoint=f"{work}/checkpoint",
+            by_arrival=True, delay_seconds=60.0, trigger={"processingTime": trigger_every},
+        )
+    return spark.table(table).select(
+        F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"), *ORDER_COLUMNS
+    )
+
+
+USER_EVENT_SCHEMA = "user_id string, amount double, ts timestamp"
+
+
+def user_amounts_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """User amounts streamed into a minute-partitioned ORC table, published as event time passes."""
+    work, suffix = run_folder(spark, "user_amounts")
+    table = f"user_amounts_{suffix}"
+    loads.user_amount_load(
+        spark, stream_table(spark, folder, "user_events", USER_EVENT_SCHEMA),
+        table=table, location=f"{work}/table", checkpoint=f"{work}/checkpoint",
+    )
+    return spark.table(table).select("user_id", "order_amount", "dt", "h", "m")
+
+
+def partitioned_stream_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """User events appended by a stream to a dt/h/m-partitioned folder, read back from its files."""
+    work, _ = run_folder(spark, "user_events_insert")
+    location = f"{work}/table"
+    loads.user_amount_load(
+        spark, stream_table(spark, folder, "user_events", USER_EVENT_SCHEMA),
+        table=None, location=location, checkpoint=f"{work}/checkpoint", fmt="parquet", amount_name="amount",
+    )
+    schema = "user_id string, amount double, src_file string, src_row bigint, ts timestamp, dt string, h string, m string"
+    return spark.read.schema(schema).parquet(location).select("user_id", "amount", "dt", "h", "m")
+
+
+CHANGE_SCHEMA = "seq bigint, source_db string, source_table string, op string, captured_at timestamp, before string, after string"
+_HISTORY_COLUMNS = ["team_id", "team_name", "create_time", "update_time", "op", "op_code"]
+
+
+def _team_history(spark: SparkSession, folder: str, name: str, captured_until: str | None, final_flush: bool):
+    work, suffix = run_folder(spark, name)
+    events = stream_table(spark, folder, "db_changes", CHANGE_SCHEMA).where(
+        (F.col("source_db") == "test") & (F.col("source_table") == "team")
+    )
+    if captured_until is not None:
+        events = events.where(F.col("captured_at") <= F.to_timestamp(F.lit(captured_until)))
+    topic = f"{work}/topic"
+    history.publish_changelog(spark, events, topic, f"{work}/checkpoint-topic")
+    table = history.history_table(spark, f"history_{suffix}", "team_history", "seq bigint", f"{work}/warehouse")
+    msgs = spark.readStream.schema(FRAME_SCHEMA + ", seq bigint").parquet(topic)
+    sink = history.history_load(
+        spark, msgs, table=table, positions=["seq", "op_code"], carry=["seq"],
+        checkpoint=f"{work}/checkpoint-history", final_flush=final_flush,
+    )
+    return table, sink
+
+
+def cdc_to_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured team changes through the changelog topic into the labelled, published history."""
+    table, _ = _team_history(spark, folder, "cdc_history", None, True)
+    return spark.table(table).select(*_HISTORY_COLUMNS, "seq", *history.HISTORY_PARTITIONS)
+
+
+def publish_success_markers(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """History partitions holding a success marker after loading changes captured up to ``cutoff``."""
+    _, sink = _team_history(spark, folder, "marked_history", cutoff, False)
+    marked = warehouse.marked_partitions(spark, sink.location, history.HISTORY_PARTITIONS)
+    return spark.createDataFrame(marked, "ts_date string, ts_hour string, ts_minute string")
+
+
+def changelog_to_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The changelog topic read back, labelled and loaded into the published history."""
+    work, suffix = run_folder(spark, "changelog_history")
+    table = history.history_table(
+        spark, f"history_{suffix}", "team_history", "`partition` int, `offset` bigint", f"{work}/warehouse"
+    )
+    msgs = topics.stream_frames(spark, f"{folder.rstrip('/')}/changelog_messages.parquet")
+    history.history_load(
+        spark, msgs, table=table, positions=["partition", "offset"], carry=["partition", "offset"],
+        checkpoint=f"{work}/checkpoint",
+    )
+    return spark.table(table).select(*_HISTORY_COLUMNS, "partition", "offset", *history.HISTORY_PARTITIONS)
+
+
+def cdc_team_to_changelog_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Team changes written as changelog messages to the topic stand-in, read back."""
+    work, _ = run_folder(spark, "team_changelog_topic")
+    events = changes.table_events(table(spark, folder, "db_changes"), "test", "team")
+    msgs = history.team_changelog_messages(events)
+    msgs.write.mode("overwrite").partitionBy("partition").parquet(f"{work}/topic")
+    back = spark.read.schema(msgs.schema).parquet(f"{work}/topic")
+    return back.select("seq", "op", "team_id", "key", "value")
+
+
+def cdc_orders_to_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state of the captured orders table kept in a minute-partitioned ORC mirror."""
+    work, suffix = run_folder(spark, "orders_mirror")
+    table = mirror.mirror_table(spark, f"mirror_{suffix}", "orders", f"{work}/warehouse")
+    events = stream_table(spark, folder, "db_changes", CHANGE_SCHEMA).where(
+        (F.col("source_db") == "test") & (F.col("source_table") == "orders")
+    )
+    mirror.mirror_load(spark, events, table, f"{work}/work", f"{work}/checkpoint")
+    return spark.table(table).select(*ORDER_COLUMNS, "dt", "h", "m")
+
+
+def running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of parsed JSON order messages per channel; the final state."""
+    work, _ = run_folder(spark, "running_count")
+    valid, _ = orders.split_rejects(orders.decode_json_orders(order_stream(spark, folder)))
+    return streaming.running_count(spark, valid, ["order_flag"], f"{work}/updates", f"{work}/checkpoint")
+
+
+def stream_distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (usercode, order_flag) of the CSV order stream, emitted once."""
+    work, _ = run_folder(spark, "distinct_pairs")
+    valid = orders.csv_orders(order_stream(spark, folder))
+    return streaming.stream_distinct(spark, valid, ["usercode", "order_flag"], f"{work}/out", f"{work}/checkpoint")
+
+
+def json_order_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order id of the JSON order stream once."""
+    work, _ = run_folder(spark, "distinct_ids")
+    valid, _ = orders.split_rejects(orders.decode_json_orders(order_stream(spark, folder)))
+    ids = valid.where(F.col("id").isNotNull())
+    return streaming.stream_distinct(spark, ids, ["id"], f"{work}/out", f"{work}/checkpoint")
