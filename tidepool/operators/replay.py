@@ -37,9 +37,13 @@ def touches(events: DataFrame, image_schema: str, key: str) -> DataFrame:
 
 
 def state_from_touches(t: DataFrame, order: Column) -> DataFrame:
-    """Per key, the last touch by ``order``; keep keys whose last touch stores."""
+    """Per key, the last touch by ``order``; keep keys whose last touch stores.
+
+    A touch without a key (a missing image) cannot address a row and is ignored.
+    """
     return (
-        t.groupBy("_key")
+        t.where(F.col("_key").isNotNull())
+        .groupBy("_key")
         .agg(F.max_by(F.struct("store", "image"), order).alias("_last"))
         .where(F.col("_last.store"))
         .select("_last.image.*")
@@ -104,7 +108,8 @@ def changelog_audit(changes: DataFrame) -> DataFrame:
 
     Problems: ``insert_present`` (r/c of a present key), ``update_absent`` (u
     of an absent before key), ``delete_absent`` (d of an absent key) and
-    ``key_changed`` (u whose after key differs).  Presence before a touch is
+    ``key_changed`` (u whose before and after keys are both known and
+    differ).  A missing key is never present.  Presence before a touch is
     whether the previous touch of the same key stored; the state still
     changes as usual.  The previous touch is a ``lag`` over touches of one
     key ordered by (seq, sub).
@@ -112,7 +117,8 @@ def changelog_audit(changes: DataFrame) -> DataFrame:
     events = table_events(changes, "test", "team")
     t = touches(events, TEAM_IMAGE_SCHEMA, "team_id").withColumn("_ev", F.col("op"))
     w = Window.partitionBy("_key").orderBy("seq", "sub")
-    prev = t.withColumn("_present", F.coalesce(F.lag("store").over(w), F.lit(False)))
+    present = F.when(F.col("_key").isNull(), F.lit(False)).otherwise(F.coalesce(F.lag("store").over(w), F.lit(False)))
+    prev = t.withColumn("_present", present)
     flagged = prev.select(
         "seq",
         F.col("_key").alias("team_id"),
@@ -124,7 +130,7 @@ def changelog_audit(changes: DataFrame) -> DataFrame:
     codes = events.select("seq", F.col("op").alias("ev_op"), "before", "after")
     before_key = F.from_json("before", TEAM_IMAGE_SCHEMA)["team_id"]
     after_key = F.from_json("after", TEAM_IMAGE_SCHEMA)["team_id"]
-    changed = codes.where((F.col("ev_op") == "u") & ~before_key.eqNullSafe(after_key)).select(
+    changed = codes.where((F.col("ev_op") == "u") & (before_key != after_key)).select(
         "seq", before_key.alias("team_id"), F.lit("key_changed").alias("problem")
     )
     return (
