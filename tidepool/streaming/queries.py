@@ -10,35 +10,53 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.plans.loads import run_stream
 
 
-def running_count(spark: SparkSession, rows: DataFrame, keys: Sequence[str], location: str, checkpoint: str, name: str = "orders", trigger: dict | None = None) -> DataFrame:
-    """Running row count per key, emitted as updated counts each micro-batch.
+def run_update_mode(
+    agg: DataFrame,
+    location: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregation in ``update`` mode, one output folder per micro-batch.
 
-    The counts live in the checkpointed state store (``update`` mode).  Each
-    micro-batch's updated rows are written to their own folder (replacing any
-    earlier attempt of that batch), and the current state is the latest
-    count per key.
+    Each micro-batch's updated rows replace any earlier attempt of the same
+    batch, so a replay after a failure does not repeat them.
     """
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
 
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(fn)
-        .option("checkpointLocation", checkpoint)
-    )
-    q = q.trigger(**trigger) if trigger else q.trigger(availableNow=True)
-    handle = q.start()
+    writer = agg.writeStream.outputMode("update").foreachBatch(fn).option("checkpointLocation", checkpoint)
     if trigger:
+        handle = writer.trigger(**trigger).start()
         handle.processAllAvailable()
         handle.stop()
     else:
+        handle = writer.trigger(availableNow=True).start()
         handle.awaitTermination()
+    if handle.exception() is not None:
+        raise RuntimeError(f"stream failed: {handle.exception()}")
+    return handle
+
+
+def latest_updates(spark: SparkSession, location: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The last emitted values per key across the update folders (the current state)."""
+    updates = spark.read.parquet(location)
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
+    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def running_count(spark: SparkSession, rows: DataFrame, keys: Sequence[str], location: str, checkpoint: str, name: str = "orders", trigger: dict | None = None) -> DataFrame:
+    """Running row count per key, emitted as updated counts each micro-batch.
+
+    The counts live in the checkpointed state store (``update`` mode); the
+    current state is the latest emitted count per key.
+    """
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    run_update_mode(counts, location, checkpoint, trigger)
     return current_counts(spark, location, keys, name)
 
 
