@@ -91,6 +91,8 @@ def _order_batch_fn(prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
         finally:
             batch.unpersist()
 
+    fn.sink = sink
+    fn.prepare = prepare
     return fn
 
 
