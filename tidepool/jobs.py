@@ -568,8 +568,12 @@ def stream_distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_order_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order id of the JSON order stream once."""
+    """Each order id of the JSON order stream once.
+
+    Only the id decides: a message counts when it is a JSON object whose id
+    is present and an integer; the other fields are not checked.
+    """
     work, _ = run_folder(spark, "distinct_ids")
-    valid, _ = orders.split_rejects(orders.decode_json_orders(order_stream(spark, folder)))
+    valid, _ = orders.split_rejects(orders.decode_json_orders(order_stream(spark, folder), schema="id bigint"))
     ids = valid.where(F.col("id").isNotNull())
     return streaming.stream_distinct(spark, ids, ["id"], f"{work}/out", f"{work}/checkpoint")

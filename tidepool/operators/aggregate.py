@@ -14,6 +14,50 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.timefmt import time_partition_keys
 
+# DuckDB statements of the same results over the tables registered as views
+# under their own names (session time zone UTC); tests compare them.
+WORD_FREQUENCY_SUM_SQL = """
+SELECT word, SUM(frequency)::BIGINT AS frequency
+FROM word_freq
+GROUP BY word
+"""
+
+NON_NULL_AMOUNTS_PER_USER_SQL = """
+SELECT user_id, COUNT(amount)::BIGINT AS amounts, COUNT(*)::BIGINT AS "rows"
+FROM user_events
+GROUP BY user_id
+"""
+
+AMOUNT_TOTAL_PER_USER_SQL = """
+SELECT user_id, SUM(amount) AS total_amount, COUNT(*)::BIGINT AS events
+FROM user_events
+GROUP BY user_id
+"""
+
+AMOUNT_PER_USER_MINUTE_SQL = """
+SELECT user_id, strftime(ts, '%Y-%m-%d') AS dt, strftime(ts, '%H') AS h, strftime(ts, '%M') AS m,
+       COUNT(*)::BIGINT AS events, SUM(amount) AS total_amount
+FROM user_events
+GROUP BY ALL
+"""
+
+EVENTS_PER_USER_DAY_SQL = """
+SELECT user_id, strftime(ts, '%Y-%m-%d') AS day, COUNT(*)::BIGINT AS events
+FROM user_events
+GROUP BY ALL
+"""
+
+CHANGE_EVENTS_PER_TABLE_OP_HOUR_SQL = """
+WITH first AS (
+    SELECT seq, source_db, source_table, op, captured_at,
+           row_number() OVER (PARTITION BY seq ORDER BY captured_at, source_db, source_table, op) AS rn
+    FROM db_changes
+)
+SELECT source_db, source_table, op, date_trunc('hour', captured_at) AS hour, COUNT(*)::BIGINT AS events
+FROM first WHERE rn = 1
+GROUP BY ALL
+"""
+
 
 def group_sum(df: DataFrame, keys: Sequence[str], value: str, name: str | None = None) -> DataFrame:
     """``SUM(value) ... GROUP BY keys``: null when every value of a group is null."""

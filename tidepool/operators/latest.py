@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 
 from tidepool.schemas import ORDER_COLUMNS
 
+# DuckDB statement of the same result over ``users``.
+NEWEST_USER_VERSION_SQL = """
+SELECT user_id, user_name, phone, email, grade, updated_at, versions
+FROM (
+    SELECT *, COUNT(*) OVER (PARTITION BY user_id)::BIGINT AS versions,
+           row_number() OVER (
+               PARTITION BY user_id
+               ORDER BY updated_at DESC, user_name DESC NULLS LAST, phone DESC NULLS LAST,
+                        email DESC NULLS LAST, grade DESC NULLS LAST
+           ) AS rn
+    FROM users
+) WHERE rn = 1
+"""
+
 USER_COLUMNS = ["user_id", "user_name", "phone", "email", "grade", "updated_at"]
 
 

@@ -53,7 +53,7 @@ def team_changelog_messages(events: DataFrame, topic_partitions: int = TOPIC_PAR
         "seq",
         "op",
         team_id.alias("team_id"),
-        F.to_json(F.struct(team_id.alias("team_id"))).alias("key"),
+        F.to_json(F.struct(team_id.alias("team_id")), {"ignoreNullFields": "false"}).alias("key"),
         F.to_json(F.struct(data.alias("data"), F.col("op").alias("op")), {"ignoreNullFields": "false"}).alias("value"),
         F.lit(CHANGELOG_TOPIC).alias("topic"),
         F.pmod(F.xxhash64(team_id), F.lit(topic_partitions)).cast("int").alias("partition"),

@@ -7,6 +7,28 @@ from pyspark.sql import functions as F
 
 from tidepool.schemas import CHANGELOG_MESSAGE_SCHEMA, TEAM_COLUMNS
 
+# DuckDB statements of the same results over ``changelog_messages``.
+CHANGELOG_LABEL_SQL = """
+WITH m AS (
+    SELECT "partition", "offset", decode(value) AS v FROM changelog_messages
+    WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+)
+SELECT "partition", "offset", v->>'op' AS op_code,
+       CASE WHEN v->>'op' IN ('-U', '+U') THEN 'UPDATE' WHEN v->>'op' = '-D' THEN 'DELETE' ELSE 'INSERT' END AS op
+FROM m
+"""
+
+CHANGELOG_RETRACT_FLAGS_SQL = """
+WITH m AS (
+    SELECT "partition", "offset", decode(value) AS v FROM changelog_messages
+    WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+)
+SELECT "partition", "offset", CAST(v->'data'->>'team_id' AS BIGINT) AS team_id, v->'data'->>'team_name' AS team_name,
+       v->'data'->>'create_time' AS create_time, v->'data'->>'update_time' AS update_time,
+       v->>'op' AS op, coalesce(v->>'op' NOT IN ('-U', '-D'), true) AS is_add
+FROM m
+"""
+
 
 def decode_changelog(frames: DataFrame) -> DataFrame:
     """Changelog messages as rows with a ``reject`` reason.

@@ -14,6 +14,44 @@ from pyspark.sql import functions as F
 
 from tidepool.schemas import TEAM_IMAGE_SCHEMA
 
+# DuckDB statements of the same results over ``db_changes`` (UTC session).
+LISTED_TABLE_EVENTS_SQL = """
+SELECT * FROM db_changes
+WHERE source_db IN ('test')
+  AND ((source_db = 'test' AND source_table = 'team') OR (source_db = 'test' AND source_table = 'orders'))
+"""
+
+FIRST_DELIVERY_PER_SEQ_SQL = """
+SELECT seq, source_db, source_table, op, captured_at, "before", "after"
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY seq
+        ORDER BY captured_at, op ASC NULLS FIRST, "before" ASC NULLS FIRST, "after" ASC NULLS FIRST
+    ) AS rn
+    FROM db_changes
+) WHERE rn = 1
+"""
+
+TEAM_CHANGELOG_SQL = """
+WITH ev AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at) AS rn
+        FROM db_changes WHERE source_db = 'test' AND source_table = 'team'
+    ) WHERE rn = 1
+),
+rows AS (
+    SELECT seq, '+I' AS op, "after" AS img FROM ev WHERE op IN ('r', 'c')
+    UNION ALL SELECT seq, '-U', "before" FROM ev WHERE op = 'u'
+    UNION ALL SELECT seq, '+U', "after" FROM ev WHERE op = 'u'
+    UNION ALL SELECT seq, '-D', "before" FROM ev WHERE op = 'd'
+)
+SELECT CAST(img->>'team_id' AS BIGINT) AS team_id, img->>'team_name' AS team_name,
+       try_strptime(img->>'create_time', '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS create_time,
+       try_strptime(img->>'update_time', '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS update_time,
+       op, seq
+FROM rows
+"""
+
 CHANGE_COLUMNS = ["seq", "source_db", "source_table", "op", "captured_at", "before", "after"]
 
 # Changelog codes (row kinds) and the order of the two halves of an update.

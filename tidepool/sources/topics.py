@@ -17,6 +17,43 @@ from tidepool.schemas import FRAME_SCHEMA
 
 LATEST = "latest"
 
+# DuckDB statements of the same results over the frame tables (UTC session).
+ORDER_CSV_MESSAGE_TEXT_SQL = """
+SELECT "partition", "offset", "timestamp", decode(value) AS value
+FROM order_messages WHERE topic = 'order_csv'
+"""
+
+ORDER_CSV_REPLAY_FROM_OFFSETS_SQL = """
+SELECT "partition", "offset", "timestamp", decode(value) AS value
+FROM order_messages
+WHERE topic = 'order_csv'
+  AND (("partition" = 0 AND "offset" >= 1000) OR ("partition" = 1 AND "offset" >= 0)
+       OR "partition" NOT IN (0, 1))
+"""
+
+ORDER_JSON_REPLAY_FROM_TIME_SQL = """
+WITH msgs AS (SELECT * FROM order_messages WHERE topic = 'order_json'),
+starts AS (
+    SELECT "partition", MIN("offset") AS s FROM msgs
+    WHERE "timestamp" >= TIMESTAMPTZ '2025-06-02 00:00:00+00' GROUP BY "partition"
+)
+SELECT m."partition", m."offset", m."timestamp", decode(m.value) AS value
+FROM msgs m JOIN starts USING ("partition") WHERE m."offset" >= starts.s
+"""
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+WITH f AS (
+    SELECT topic, "partition", "offset", "timestamp", value FROM order_messages
+    UNION ALL
+    SELECT topic, "partition", "offset", "timestamp", value FROM changelog_messages
+)
+SELECT topic, "partition", COUNT(*)::BIGINT AS messages, MIN("offset") AS min_offset, MAX("offset") AS max_offset,
+       (MAX("offset") - MIN("offset") + 1 - COUNT(*))::BIGINT AS gaps,
+       MIN("timestamp") AS first_ts, MAX("timestamp") AS last_ts,
+       COUNT(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values
+FROM f GROUP BY ALL
+"""
+
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of topic frames stored as Parquet (a file or a folder)."""
