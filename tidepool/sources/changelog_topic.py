@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.schemas import CHANGELOG_MESSAGE_SCHEMA, TEAM_COLUMNS
+from tidepool.sources.orders import decode_once
 
 # DuckDB statements of the same results over ``changelog_messages``.
 CHANGELOG_LABEL_SQL = """
@@ -47,14 +48,16 @@ def decode_changelog(frames: DataFrame) -> DataFrame:
         F.when(text.isNull(), F.lit("null value"))
         .when(parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("malformed json"))
     )
-    return frames.select(
-        "partition",
-        "offset",
-        "timestamp",
-        text.alias("value"),
-        *[parsed["data"][c].alias(c) for c in TEAM_COLUMNS],
-        parsed["op"].alias("op"),
-        reject.alias("reject"),
+    return decode_once(
+        frames.select(
+            "partition",
+            "offset",
+            "timestamp",
+            text.alias("value"),
+            *[parsed["data"][c].alias(c) for c in TEAM_COLUMNS],
+            parsed["op"].alias("op"),
+            reject.alias("reject"),
+        )
     )
 
 

@@ -56,6 +56,18 @@ def _numeric_reject(fields: dict[str, Column], empty_is_null: bool) -> Column:
     return reason
 
 
+def decode_once(decoded: DataFrame) -> DataFrame:
+    """Fix the decoded columns so that later filters read them instead of re-parsing.
+
+    Catalyst pushes a filter below the projection that computes its columns
+    and substitutes their expressions, so a ``reject`` filter would run the
+    parser again for every field it checks.  Passing the row through a
+    one-element ``inline`` stops that push-down: the message is parsed once
+    and the filter reads the result.
+    """
+    return decoded.select(F.inline(F.array(F.struct(*[F.col(c) for c in decoded.columns]))))
+
+
 def csv_field_count(text: Column) -> Column:
     """Number of CSV fields: commas outside quoted fields, plus one."""
     return F.size(F.split(F.regexp_replace(text, _QUOTED_FIELD, ""), ",", -1))
@@ -78,7 +90,7 @@ def decode_csv_orders(frames: DataFrame, topic: str = "order_csv") -> DataFrame:
         .when(csv_field_count(F.col("value")) != 10, F.lit("field count"))
         .otherwise(_numeric_reject(fields, empty_is_null=True))
     )
-    return msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject"))
+    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
 
 
 def decode_csv_text_orders(frames: DataFrame, topic: str = "order_csv") -> DataFrame:
@@ -111,7 +123,7 @@ def decode_quoted_orders(frames: DataFrame, topic: str = "order_quoted") -> Data
         .when(F.size(parts) != 10, F.lit("field count"))
         .otherwise(_numeric_reject(fields, empty_is_null=False))
     )
-    return msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject"))
+    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
 
 
 JSON_ORDER_SCHEMA = "id bigint, order_flag string, create_time string"
@@ -153,7 +165,7 @@ def decode_json_orders(
         .when(parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("malformed json"))
         .when(time_bad, F.lit("bad create_time"))
     )
-    return msgs.select(*POSITION, "value", *out, reject.alias("reject"))
+    return decode_once(msgs.select(*POSITION, "value", *out, reject.alias("reject")))
 
 
 def split_rejects(decoded: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
