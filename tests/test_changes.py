@@ -78,6 +78,8 @@ def test_state_edge_cases(spark):
     assert got == {1: "b", 3: "dup", 9: "zz2"}
     audit = {(r.seq, r.problem) for r in replay.changelog_audit(df).collect()}
     assert audit == {(5, "key_changed"), (6, "update_absent"), (7, "insert_present")}
+    # Tiny seq buckets put every touch in its own bucket; the result must not change.
+    assert {(r.seq, r.problem) for r in replay.changelog_audit(df, seq_bucket=1).collect()} == audit
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.1"])
@@ -108,6 +110,8 @@ def test_audit_matches_sequential_replay(spark, data_root, which):
             present.discard(bk)
     got = {(r.seq, r.problem) for r in jobs.changelog_audit(spark, folder).collect()}
     assert got == want
+    events = spark.read.parquet(f"{folder}/db_changes.parquet")
+    assert {(r.seq, r.problem) for r in replay.changelog_audit(events, seq_bucket=7).collect()} == want
 
 
 def test_changelog_rows_order(spark, odd):

@@ -26,8 +26,11 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
 
 
 def latest_users_for_join(users: DataFrame) -> DataFrame:
-    """Per user_id the row with the greatest updated_at (ties: greatest user_name)."""
-    order = F.struct("updated_at", F.col("user_name").isNotNull(), "user_name")
+    """Per user_id the row with the greatest updated_at (ties: greatest user_name, then phone, email, grade)."""
+    order = F.struct(
+        "updated_at",
+        *[x for c in ("user_name", "phone", "email", "grade") for x in (F.col(c).isNotNull(), F.col(c))],
+    )
     row = F.struct(*[F.col(c) for c in ["user_name", "phone", "email", "grade"]])
     return users.groupBy("user_id").agg(F.max_by(row, order).alias("_u")).select("user_id", "_u.*")
 

@@ -103,22 +103,44 @@ def history_current_state(history: DataFrame) -> DataFrame:
     return _typed_team(state_from_touches(t, F.col("_order")))
 
 
-def changelog_audit(changes: DataFrame) -> DataFrame:
+def presence_before(t: DataFrame, seq_bucket: int = 1 << 20) -> DataFrame:
+    """Add ``_present``: whether the key held a row just before each touch.
+
+    That is the ``store`` flag of the previous touch of the same key in
+    (seq, sub) order.  A window over one key would put a hot key in a single
+    task, so the order is split by seq into buckets of ``seq_bucket`` log
+    positions: a ``lag`` inside (key, bucket), and for the first touch of a
+    bucket the last flag of the key's previous bucket, found with a hash
+    aggregate per (key, bucket) and a ``lag`` over that small table (one row
+    per key and bucket).  A missing key is never present.
+    """
+    ordered = t.withColumn("_ord", F.col("seq") * 2 + F.col("sub")).withColumn(
+        "_bucket", F.floor(F.col("seq") / F.lit(seq_bucket))
+    )
+    inside = Window.partitionBy("_key", "_bucket").orderBy("_ord")
+    with_prev = ordered.withColumn("_prev_in", F.lag("store").over(inside))
+    last = ordered.groupBy("_key", "_bucket").agg(F.max_by("store", "_ord").alias("_last"))
+    across = Window.partitionBy("_key").orderBy("_bucket")
+    seeds = last.select("_key", "_bucket", F.lag("_last").over(across).alias("_prev_bucket"))
+    joined = with_prev.join(seeds, ["_key", "_bucket"], "left")
+    present = F.when(F.col("_key").isNull(), F.lit(False)).otherwise(
+        F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"), F.lit(False))
+    )
+    return joined.withColumn("_present", present).drop("_ord", "_bucket", "_prev_in", "_prev_bucket")
+
+
+def changelog_audit(changes: DataFrame, seq_bucket: int = 1 << 20) -> DataFrame:
     """Team changes that do not fit the table state at their position.
 
     Problems: ``insert_present`` (r/c of a present key), ``update_absent`` (u
     of an absent before key), ``delete_absent`` (d of an absent key) and
     ``key_changed`` (u whose before and after keys are both known and
     differ).  A missing key is never present.  Presence before a touch is
-    whether the previous touch of the same key stored; the state still
-    changes as usual.  The previous touch is a ``lag`` over touches of one
-    key ordered by (seq, sub).
+    whether the previous touch of the same key stored (``presence_before``);
+    the state still changes as usual.
     """
     events = table_events(changes, "test", "team")
-    t = touches(events, TEAM_IMAGE_SCHEMA, "team_id").withColumn("_ev", F.col("op"))
-    w = Window.partitionBy("_key").orderBy("seq", "sub")
-    present = F.when(F.col("_key").isNull(), F.lit(False)).otherwise(F.coalesce(F.lag("store").over(w), F.lit(False)))
-    prev = t.withColumn("_present", present)
+    prev = presence_before(touches(events, TEAM_IMAGE_SCHEMA, "team_id"), seq_bucket)
     flagged = prev.select(
         "seq",
         F.col("_key").alias("team_id"),
@@ -131,17 +153,10 @@ def changelog_audit(changes: DataFrame) -> DataFrame:
     before_key = F.from_json("before", TEAM_IMAGE_SCHEMA)["team_id"]
     after_key = F.from_json("after", TEAM_IMAGE_SCHEMA)["team_id"]
     changed = codes.where((F.col("ev_op") == "u") & (before_key != after_key)).select(
-        "seq", before_key.alias("team_id"), F.lit("key_changed").alias("problem")
-    )
-    return (
-        flagged.join(codes.select("seq", "ev_op"), "seq")
-        .select("seq", F.col("ev_op").alias("op"), "team_id", "problem")
-        .unionByName(
-            changed.join(codes.select("seq", "ev_op"), "seq").select(
-                "seq", F.col("ev_op").alias("op"), "team_id", "problem"
-            )
-        )
+        "seq", F.col("ev_op").alias("op"), before_key.alias("team_id"), F.lit("key_changed").alias("problem")
     )
+    ops = codes.select("seq", F.col("ev_op").alias("op"))
+    return flagged.join(ops, "seq").select("seq", "op", "team_id", "problem").unionByName(changed)
 
 
 def order_changelog(changes: DataFrame) -> DataFrame:

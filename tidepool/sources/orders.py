@@ -83,14 +83,20 @@ def decode_csv_orders(frames: DataFrame, topic: str = "order_csv") -> DataFrame:
     msgs = frames.where(F.col("topic") == F.lit(topic)).select(
         *POSITION, F.col("value").cast("string").alias("value")
     )
-    parsed = F.from_csv(F.col("value"), _CSV_STRINGS, {"escape": '"', "mode": "PERMISSIVE"})
+    fields, reject = _csv_parts(F.col("value"))
+    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
+
+
+def _csv_parts(text: Column) -> tuple[dict[str, Column], Column]:
+    """Text fields and reject reason of a CSV order line."""
+    parsed = F.from_csv(text, _CSV_STRINGS, {"escape": '"', "mode": "PERMISSIVE"})
     fields = {name: parsed[name] for name in ORDER_COLUMNS}
     reject = (
-        F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(csv_field_count(F.col("value")) != 10, F.lit("field count"))
+        F.when(text.isNull(), F.lit("null value"))
+        .when(csv_field_count(text) != 10, F.lit("field count"))
         .otherwise(_numeric_reject(fields, empty_is_null=True))
     )
-    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
+    return fields, reject
 
 
 def decode_csv_text_orders(frames: DataFrame, topic: str = "order_csv") -> DataFrame:
@@ -115,15 +121,21 @@ def decode_quoted_orders(frames: DataFrame, topic: str = "order_quoted") -> Data
     msgs = frames.where(F.col("topic") == F.lit(topic)).select(
         *POSITION, F.col("value").cast("string").alias("value")
     )
-    inner = F.expr("substr(value, 2, char_length(value) - 2)")
+    fields, reject = _quoted_parts(F.col("value"))
+    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
+
+
+def _quoted_parts(text: Column) -> tuple[dict[str, Column], Column]:
+    """Text parts and reject reason of a fully quoted order line."""
+    inner = F.substring(text, F.lit(2), F.char_length(text) - F.lit(2))
     parts = F.split(inner, '","', -1)
     fields = {name: F.get(parts, i) for i, name in enumerate(ORDER_COLUMNS)}
     reject = (
-        F.when(F.col("value").isNull(), F.lit("null value"))
+        F.when(text.isNull(), F.lit("null value"))
         .when(F.size(parts) != 10, F.lit("field count"))
         .otherwise(_numeric_reject(fields, empty_is_null=False))
     )
-    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
+    return fields, reject
 
 
 JSON_ORDER_SCHEMA = "id bigint, order_flag string, create_time string"
@@ -143,29 +155,30 @@ def decode_json_orders(
     msgs = frames.where(F.col("topic") == F.lit(topic)).select(
         *POSITION, F.col("value").cast("string").alias("value")
     )
+    out, reject = _json_parts(F.col("value"), schema)
+    return decode_once(msgs.select(*POSITION, "value", *out, reject.alias("reject")))
+
+
+def _json_parts(text: Column, schema: str = JSON_ORDER_SCHEMA) -> tuple[list[Column], Column]:
+    """Declared columns and reject reason of a JSON order message."""
     parsed = F.from_json(
-        F.col("value"),
-        schema + ", _corrupt string",
-        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"},
+        text, schema + ", _corrupt string", {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
     )
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
-    out = []
-    for name in names:
-        if name == "create_time":
-            out.append(parse_event_time(parsed[name]).alias(name))
-        else:
-            out.append(parsed[name].alias(name))
+    out = [
+        (parse_event_time(parsed[name]) if name == "create_time" else parsed[name]).alias(name) for name in names
+    ]
     time_bad = (
         parsed["create_time"].isNotNull() & parse_event_time(parsed["create_time"]).isNull()
         if "create_time" in names
         else F.lit(False)
     )
     reject = (
-        F.when(F.col("value").isNull(), F.lit("null value"))
+        F.when(text.isNull(), F.lit("null value"))
         .when(parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("malformed json"))
         .when(time_bad, F.lit("bad create_time"))
     )
-    return decode_once(msgs.select(*POSITION, "value", *out, reject.alias("reject")))
+    return out, reject
 
 
 def split_rejects(decoded: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
@@ -195,16 +208,18 @@ def csv_orders(frames: DataFrame, topic: str = "order_csv", on_error: str = "qua
 
 
 def ingest_rejects(frames: DataFrame) -> DataFrame:
-    """Every order message the CSV, quoted or JSON decoder rejects, with position and text."""
-    parts = [
-        decode_csv_orders(frames, "order_csv"),
-        decode_quoted_orders(frames, "order_quoted"),
-        decode_json_orders(frames, "order_json"),
-    ]
-    out = None
-    for p in parts:
-        r = p.where(F.col("reject").isNotNull()).select(
-            "topic", "partition", "offset", "value", F.col("reject").alias("reason")
-        )
-        out = r if out is None else out.unionByName(r)
-    return out
+    """Every order message the CSV, quoted or JSON decoder rejects, with position and text.
+
+    One scan of the frames: the reject rule is chosen per row by its topic.
+    """
+    text = F.col("value")
+    rule = (
+        F.when(F.col("topic") == "order_csv", _csv_parts(text)[1])
+        .when(F.col("topic") == "order_quoted", _quoted_parts(text)[1])
+        .when(F.col("topic") == "order_json", _json_parts(text)[1])
+    )
+    msgs = frames.where(F.col("topic").isin("order_csv", "order_quoted", "order_json")).select(
+        "topic", "partition", "offset", F.col("value").cast("string").alias("value")
+    )
+    marked = decode_once(msgs.select("topic", "partition", "offset", "value", rule.alias("reason")))
+    return marked.where(F.col("reason").isNotNull())
