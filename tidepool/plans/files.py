@@ -6,6 +6,9 @@ micro-batch: partition markers, sink state and folder checks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +51,26 @@ def touch(spark: SparkSession, path: str) -> None:
         fs.create(p, True).close()
 
 
+def touch_many(spark: SparkSession, paths: Iterable[str], threads: int = 16) -> int:
+    """Create (or replace) many empty files, several at a time.
+
+    The file system handle is looked up once; each file is one create call.
+    Creating with overwrite makes a repeated call harmless.
+    """
+    paths = list(paths)
+    if not paths:
+        return 0
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, paths[0])
+
+    def one(path: str) -> None:
+        fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(one, paths))
+    return len(paths)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
     fs, p = _fs(spark, folder)

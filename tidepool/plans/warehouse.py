@@ -125,11 +125,9 @@ def write_success_markers(
     partition_cols: Sequence[str],
 ) -> int:
     """Drop an empty ``_SUCCESS`` file into each partition folder; writing again changes nothing."""
-    n = 0
-    for p in partitions:
-        files.touch(spark, partition_folder(location, p, partition_cols) + "/_SUCCESS")
-        n += 1
-    return n
+    return files.touch_many(
+        spark, [partition_folder(location, p, partition_cols) + "/_SUCCESS" for p in partitions]
+    )
 
 
 def marked_partitions(spark: SparkSession, location: str, partition_cols: Sequence[str]) -> list[tuple[str, ...]]:
