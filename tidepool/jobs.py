@@ -20,7 +20,7 @@ from tidepool.operators import aggregate, enrich, latest, replay, windows
 from tidepool.plans import history, loads, mirror, warehouse
 from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS
 from tidepool.session import configure, shared_dir
-from tidepool.sources import baskets, changelog_topic, changes, orders, topics
+from tidepool.sources import baskets, catalog, changelog_topic, changes, orders, topics
 from tidepool.streaming import queries as streaming
 
 # Cut-off used by the publishing jobs when none is given.
@@ -91,9 +91,7 @@ def view_sql(
     views: tuple[str, ...] = ("word_freq", "order_messages"),
 ) -> DataFrame:
     """Register tables under their names and run caller-supplied Spark SQL over them."""
-    for name in views:
-        table(spark, folder, name).createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return catalog.view_sql(spark, sql, **{name: table(spark, folder, name) for name in views})
 
 
 # ---- topics --------------------------------------------------------------------------

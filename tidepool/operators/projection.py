@@ -1,0 +1,18 @@
+"""Selecting and renaming columns."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Keep ``columns`` in order; a mapping renames ``source -> output``.
+
+    Unused columns are pruned from the scan by the optimizer.
+    """
+    if isinstance(columns, Mapping):
+        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+    return df.select(*columns)

@@ -38,6 +38,55 @@ CHANGELOG_TOPIC = "team_changelog"
 TOPIC_PARTITIONS = 3
 
 
+def changelog_messages(
+    rows: DataFrame,
+    key_columns: list[str],
+    data_columns: list[str],
+    topic: str,
+    topic_partitions: int = TOPIC_PARTITIONS,
+) -> DataFrame:
+    """Changelog rows (``op``, ``seq``, ``sub`` and the row's columns) as topic messages.
+
+    ``key`` is the JSON object of ``key_columns``; ``value`` is
+    ``{"data": {...}, "op": CODE}`` with every data column present (null
+    where unknown).  Messages of one key share a topic partition and their
+    offsets follow change order.
+    """
+    keys = [F.col(c) for c in key_columns]
+    return rows.select(
+        "seq",
+        "op",
+        *keys,
+        F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("key"),
+        F.to_json(
+            F.struct(F.struct(*[F.col(c) for c in data_columns]).alias("data"), F.col("op").alias("op")),
+            {"ignoreNullFields": "false"},
+        ).alias("value"),
+        F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64(*keys), F.lit(topic_partitions)).cast("int").alias("partition"),
+        (F.col("seq") * 2 + F.col("sub")).alias("offset"),
+        F.col("captured_at").alias("timestamp"),
+    )
+
+
+def write_topic(messages: DataFrame, kafka: dict[str, str], checkpoint: str | None = None):
+    """Send messages (``key``, ``value`` text) to a Kafka topic; a stream needs a checkpoint.
+
+    ``kafka`` holds the sink options (``kafka.bootstrap.servers``, ``topic``).
+    """
+    out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    if out.isStreaming:
+        writer = out.writeStream.format("kafka").option("checkpointLocation", checkpoint)
+        for k, v in kafka.items():
+            writer = writer.option(k, v)
+        return writer.start()
+    writer = out.write.format("kafka")
+    for k, v in kafka.items():
+        writer = writer.option(k, v)
+    writer.save()
+    return None
+
+
 def team_changelog_messages(events: DataFrame, topic_partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Changelog messages of de-duplicated team change events.
 
@@ -46,20 +95,10 @@ def team_changelog_messages(events: DataFrame, topic_partitions: int = TOPIC_PAR
     are present in the value, null where unknown.  The partition is a hash of
     the key; the offset ``2 * seq + half`` orders one key's messages by change.
     """
-    rows = changelog_rows(events, TEAM_IMAGE_SCHEMA)
-    data = F.struct(*[F.col(f"image.{c}").alias(c) for c in TEAM_COLUMNS])
-    team_id = F.col("image.team_id")
-    return rows.select(
-        "seq",
-        "op",
-        team_id.alias("team_id"),
-        F.to_json(F.struct(team_id.alias("team_id")), {"ignoreNullFields": "false"}).alias("key"),
-        F.to_json(F.struct(data.alias("data"), F.col("op").alias("op")), {"ignoreNullFields": "false"}).alias("value"),
-        F.lit(CHANGELOG_TOPIC).alias("topic"),
-        F.pmod(F.xxhash64(team_id), F.lit(topic_partitions)).cast("int").alias("partition"),
-        (F.col("seq") * 2 + F.col("sub")).alias("offset"),
-        F.col("captured_at").alias("timestamp"),
+    rows = changelog_rows(events, TEAM_IMAGE_SCHEMA).select(
+        "seq", "op", "sub", "captured_at", *[F.col(f"image.{c}").alias(c) for c in TEAM_COLUMNS]
     )
+    return changelog_messages(rows, ["team_id"], TEAM_COLUMNS, CHANGELOG_TOPIC, topic_partitions)
 
 
 def publish_changelog(spark: SparkSession, events: DataFrame, topic_location: str, checkpoint: str, dedup_delay: str = "1 hour") -> None:

@@ -21,6 +21,7 @@ from tidepool.plans import warehouse
 from tidepool.plans.sink import PartitionPublisher
 from tidepool.schemas import ORDER_COLUMNS, ORDER_FIELDS
 from tidepool.sources import orders
+from tidepool.sources.catalog import catalog_table_scan
 
 ORDER_DDL = ", ".join(f"{n} {t}" for n, t in ORDER_FIELDS)
 POSITION_DDL = "src_partition int, src_offset bigint"
@@ -169,7 +170,7 @@ def order_load(
 
 def read_table(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """What a catalog reader sees: only registered partitions."""
-    return spark.table(table).select(*columns)
+    return catalog_table_scan(spark, table, columns)
 
 
 def user_amount_load(

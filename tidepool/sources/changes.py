@@ -7,9 +7,9 @@ images.  ``seq`` is the log position and orders all changes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.schemas import TEAM_IMAGE_SCHEMA
@@ -58,6 +58,50 @@ CHANGE_COLUMNS = ["seq", "source_db", "source_table", "op", "captured_at", "befo
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
 
 
+def read_table_snapshot(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    *,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table over JDBC as the starting snapshot of a capture.
+
+    With a numeric ``partition_column`` and bounds the read is split into
+    ``num_partitions`` parallel range queries; without them it is one query.
+    Connection settings come from the caller (never from code).
+    """
+    if partition_column is not None:
+        return spark.read.jdbc(
+            url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+            numPartitions=num_partitions, properties=dict(properties),
+        )
+    return spark.read.jdbc(url, table, properties=dict(properties))
+
+
+def snapshot_events(snapshot: DataFrame, db: str, table: str, captured_at, first_seq: int = 0) -> DataFrame:
+    """Rows of a table snapshot as ``r`` (snapshot read) events with JSON after images.
+
+    The log positions are ``first_seq`` plus a per-row id, so they come before
+    every change captured afterwards when ``first_seq`` is below the log's
+    first position.
+    """
+    image = F.to_json(F.struct(*[F.col(c) for c in snapshot.columns]), {"ignoreNullFields": "false"})
+    return snapshot.select(
+        (F.lit(first_seq) + F.monotonically_increasing_id()).alias("seq"),
+        F.lit(db).alias("source_db"),
+        F.lit(table).alias("source_table"),
+        F.lit("r").alias("op"),
+        F.lit(captured_at).cast("timestamp").alias("captured_at"),
+        F.lit(None).cast("string").alias("before"),
+        image.alias("after"),
+    )
+
+
 def cdc_capture_filter(
     changes: DataFrame,
     tables: Sequence[str] = ("test.team", "test.orders"),
