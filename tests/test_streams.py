@@ -64,3 +64,22 @@ def test_approx_products_within_bound(spark, data_root, which):
     for r in jobs.approx_window_products(spark, folder).collect():
         e = exact[r.window_start]
         assert abs(r.approx_products - e) <= (1 if e < 20 else 0.05 * e)
+
+
+def test_wide_order_as_stream_static_join(spark, odd, scratch):
+    from tidepool.operators import enrich
+
+    _split_frames(f"{odd}/order_messages.parquet", f"{scratch}/in", parts=3)
+    users = spark.read.parquet(f"{odd}/users.parquet")
+    goods = spark.read.parquet(f"{odd}/commodities.parquet")
+    stream = orders.decode_csv_text_orders(topics.stream_frames(spark, f"{scratch}/in", max_files_per_trigger=1))
+    wide = enrich.order_wide(stream, users, goods)
+    q = (
+        wide.writeStream.format("parquet").option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = spark.read.schema(wide.schema).parquet(f"{scratch}/out")
+    batch = enrich.order_wide(orders.decode_csv_text_orders(topics.read_frames(spark, f"{odd}/order_messages.parquet")), users, goods)
+    assert got.count() == batch.count()
+    assert got.exceptAll(batch).count() == 0
