@@ -195,3 +195,20 @@ def test_orders_mirror_matches_replay(spark, odd):
     assert {r.id for r in got} == want
     for r in got:
         assert r.dt == r.create_time.strftime("%Y-%m-%d") and r.m == r.create_time.strftime("%M")
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_status_transitions_match_python(spark, which, request):
+    folder = request.getfixturevalue(which)
+    evs = helpers.team_events(helpers.rows(f"{folder}/db_changes.parquet"), "test", "orders")
+    want = {}
+    for e in evs:
+        if e["op"] != "u" or e["before"] is None or e["after"] is None:
+            continue
+        b, a = json.loads(e["before"]), json.loads(e["after"])
+        w = want.setdefault((b.get("status"), a.get("status")), [0, set()])
+        w[0] += 1
+        if a.get("id") is not None:
+            w[1].add(a["id"])
+    got = {(r.from_status, r.to_status): (r.transitions, r.orders) for r in jobs.order_status_transitions(spark, folder).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in want.items()}

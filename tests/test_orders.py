@@ -127,3 +127,25 @@ def test_fail_mode_raises(spark):
     decoded = orders.decode_csv_orders(frame_rows(spark, "order_csv", ["1,2"]))
     with pytest.raises(ValueError):
         orders.split_rejects(decoded, on_error="fail")
+
+
+def test_ingest_quality_counts(spark, odd):
+    from tidepool import jobs
+
+    path = f"{odd}/order_messages.parquet"
+    frames = helpers.rows(path)
+    rejected = {}
+    for topic, ref in (("order_csv", helpers.csv_orders), ("order_quoted", helpers.quoted_orders), ("order_json", helpers.json_orders)):
+        rejected[topic] = ref(frames)[1]
+    want = {}
+    for f in frames:
+        if f["topic"] not in rejected:
+            continue
+        hour = f["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        w = want.setdefault((f["topic"], hour), [0, 0, 0, 0])
+        w[0] += 1
+        bad = (f["partition"], f["offset"]) in rejected[f["topic"]]
+        w[1 if not bad else 2] += 1
+        w[3] += f["value"] is None
+    got = {(r.topic, r.hour): [r.messages, r.valid, r.rejected, r.null_values] for r in jobs.topic_ingest_quality(spark, odd).collect()}
+    assert got == want

@@ -137,6 +137,11 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return orders.ingest_rejects(frames(spark, folder))
 
 
+def topic_ingest_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, valid, rejected and null values per order topic and arrival hour."""
+    return orders.topic_ingest_quality(frames(spark, folder))
+
+
 def order_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return latest.order_message_dedup(valid_csv_orders(spark, folder))
 
@@ -302,6 +307,11 @@ def time_partition_keys(spark: SparkSession, folder: str, day_fmt: str = timefmt
     return timefmt.time_partition_keys(rows, "create_time", ("ts_date", "ts_hour", "ts_minute"), day_fmt)
 
 
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How captured orders moved between statuses: transitions and orders per status pair."""
+    return replay.order_status_transitions(table(spark, folder, "db_changes"))
+
+
 def cdc_orders_retract_view(spark: SparkSession, folder: str) -> DataFrame:
     return replay.order_changelog(table(spark, folder, "db_changes")).drop("sub")
 

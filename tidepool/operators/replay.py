@@ -181,3 +181,26 @@ def orders_current_state(changes: DataFrame) -> DataFrame:
     return state.select(
         *[parse_event_time(F.col(c), IMAGE_TIME_FORMAT).alias(c) if c == "create_time" else F.col(c) for c in ORDER_COLUMNS]
     )
+
+
+def order_status_transitions(changes: DataFrame) -> DataFrame:
+    """Status changes of captured orders: one row per (from_status, to_status).
+
+    Every de-duplicated ``u`` event of the orders table with both images is a
+    transition from the before image's status to the after image's (an
+    unchanged status included; null is a value).  ``transitions`` counts
+    events and ``orders`` distinct order ids.  A hash aggregate with partial
+    aggregation; the distinct count is planned as a second aggregate.
+    """
+    events = table_events(changes, "test", "orders").where(
+        (F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull()
+    )
+    before = F.from_json("before", ORDER_IMAGE_SCHEMA)
+    after = F.from_json("after", ORDER_IMAGE_SCHEMA)
+    return (
+        events.select(
+            before["status"].alias("from_status"), after["status"].alias("to_status"), after["id"].alias("id")
+        )
+        .groupBy("from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("orders"))
+    )

@@ -223,3 +223,28 @@ def ingest_rejects(frames: DataFrame) -> DataFrame:
     )
     marked = decode_once(msgs.select("topic", "partition", "offset", "value", rule.alias("reason")))
     return marked.where(F.col("reason").isNotNull())
+
+
+def topic_ingest_quality(frames: DataFrame) -> DataFrame:
+    """Per order topic and arrival hour: messages, valid, rejected and null values.
+
+    One scan of the frames with the reject rule chosen by topic, then one
+    grouped aggregate: the view an operator watches to see a producer start
+    sending bad messages.
+    """
+    text = F.col("value")
+    rule = (
+        F.when(F.col("topic") == "order_csv", _csv_parts(text)[1])
+        .when(F.col("topic") == "order_quoted", _quoted_parts(text)[1])
+        .when(F.col("topic") == "order_json", _json_parts(text)[1])
+    )
+    msgs = frames.where(F.col("topic").isin("order_csv", "order_quoted", "order_json")).select(
+        "topic", F.date_trunc("hour", "timestamp").alias("hour"), F.col("value").cast("string").alias("value")
+    )
+    marked = decode_once(msgs.select("topic", "hour", text.isNull().alias("_null"), rule.alias("_reason")))
+    return marked.groupBy("topic", "hour").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_reason").isNull()).alias("valid"),
+        F.count_if(F.col("_reason").isNotNull()).alias("rejected"),
+        F.count_if("_null").alias("null_values"),
+    )
