@@ -28,16 +28,19 @@ DEFAULT_CUTOFF = "2025-06-02 12:00:00"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of ``folder`` read as a batch DataFrame (session settings pinned first)."""
     configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def frames(spark: SparkSession, folder: str, name: str = "order_messages") -> DataFrame:
+    """Topic frames stored in ``folder`` (order messages by default)."""
     configure(spark)
     return topics.read_frames(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def valid_csv_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid typed orders of the CSV topic, with their position and arrival time."""
     return orders.csv_orders(frames(spark, folder))
 
 
@@ -98,18 +101,22 @@ def view_sql(
 
 
 def topic_text_scan(spark: SparkSession, folder: str, topic: str = "order_csv") -> DataFrame:
+    """Every message of one topic as text, with partition, offset and arrival time."""
     return topics.topic_text_scan(frames(spark, folder), topic)
 
 
 def topic_replay_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV topic replayed from partition 0 offset 1000 and partition 1 offset 0; other partitions from the start."""
     return topics.topic_replay_offsets(frames(spark, folder), "order_csv", {0: 1000, 1: 0})
 
 
 def topic_replay_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON topic replayed in each partition from its first message at or after 2 June 2025 00:00 UTC."""
     return topics.topic_replay_timestamp(frames(spark, folder), "order_json", "2025-06-02 00:00:00")
 
 
 def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition of both topic tables: messages, offset range, gaps, time range and null values."""
     return topics.topic_partition_offsets(frames(spark, folder), frames(spark, folder, "changelog_messages"))
 
 
@@ -124,16 +131,19 @@ def topic_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quoted_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders of the fully quoted topic with their position; text parts kept as sent."""
     valid, _ = orders.split_rejects(orders.decode_quoted_orders(frames(spark, folder)))
     return valid.select(*_POS_FIELDS)
 
 
 def topic_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders of the JSON topic (id, order_flag, create_time) with their position."""
     valid, _ = orders.split_rejects(orders.decode_json_orders(frames(spark, folder)))
     return valid.select("partition", "offset", "id", "order_flag", "create_time")
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order message the CSV, quoted or JSON decoder rejects, with position, text and reason."""
     return orders.ingest_rejects(frames(spark, folder))
 
 
@@ -143,14 +153,17 @@ def topic_ingest_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order id: the first message that carried it, plus how many valid copies arrived."""
     return latest.order_message_dedup(valid_csv_orders(spark, folder))
 
 
 def channel_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, quantity and amount per channel over every valid CSV order."""
     return aggregate.channel_totals(valid_csv_orders(spark, folder))
 
 
 def ingest_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event-time minute: rows, greatest arrival lag and rows arriving over a minute late."""
     return aggregate.ingest_lag_report(valid_csv_orders(spark, folder))
 
 
@@ -170,6 +183,7 @@ def hourly_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _hourly_totals(valid: DataFrame) -> DataFrame:
+    """Hourly window totals with exact distinct statuses and users."""
     rows = valid.where(F.col("create_time").isNotNull())
     return (
         rows.groupBy(F.window("create_time", "1 hour").alias("_w"))
@@ -185,6 +199,7 @@ def _hourly_totals(valid: DataFrame) -> DataFrame:
 
 
 def hourly_approx_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly order counts with a HyperLogLog estimate of distinct users (about 1% error)."""
     return windows.tumble_totals(
         valid_csv_orders(spark, folder), "create_time", "1 hour", "amount",
         approx={"approx_users": "usercode"},
@@ -200,12 +215,14 @@ def tumble_drop_late(spark: SparkSession, folder: str, delay_seconds: float = 3.
 
 
 def ascending_watermark_minute_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute: orders kept and dropped under a watermark that follows each record in arrival order."""
     return windows.ascending_minute_totals(valid_csv_orders(spark, folder)).select(
         "window_start", "orders", "amount", "dropped"
     )
 
 
 def late_partition_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute partition: rows that arrived after the partition was due for publishing."""
     return windows.late_partition_rows(valid_csv_orders(spark, folder)).select("dt", "h", "m", "late_rows", "rows")
 
 
@@ -213,19 +230,23 @@ def late_partition_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid basket lines typed as user_id, product, amount and ts, with path and line number."""
     valid, _ = baskets.csv_file_scan(table(spark, folder, "basket_files"))
     return valid
 
 
 def csv_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket lines read with the fixed four-column schema; rejected lines are set aside."""
     return basket_rows(spark, folder)
 
 
 def basket_window_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 5-second window: rows, amount and exact distinct products of the basket lines."""
     return windows.basket_window_report(basket_rows(spark, folder))
 
 
 def approx_window_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute: rows and amount with a HyperLogLog estimate of distinct products."""
     return windows.tumble_totals(
         basket_rows(spark, folder), "ts", "1 minute", "amount",
         count_name="order_num", value_name="total_amount",
@@ -250,15 +271,18 @@ def basket_window_stream(spark: SparkSession, folder: str, delay_seconds: float
 
 
 def user_dimension_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of each user, with how many versions exist."""
     return latest.user_dimension_latest(table(spark, folder, "users"))
 
 
 def order_wide_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV order with its newest user row and its commodity (left joins, all text)."""
     text_orders = orders.decode_csv_text_orders(frames(spark, folder))
     return enrich.order_wide(text_orders, table(spark, folder, "users"), table(spark, folder, "commodities"))
 
 
 def wide_order_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV orders whose user or commodity is missing from the dimensions."""
     text_orders = orders.decode_csv_text_orders(frames(spark, folder))
     return enrich.wide_order_unmatched(text_orders, table(spark, folder, "users"), table(spark, folder, "commodities"))
 
@@ -267,18 +291,22 @@ def wide_order_unmatched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_capture_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured change events of the listed tables only."""
     return changes.cdc_capture_filter(table(spark, folder, "db_changes"))
 
 
 def changelog_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One captured change event per log position: its first delivery."""
     return changes.dedup_changes(table(spark, folder, "db_changes"))
 
 
 def cdc_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct change events per source table, operation and capture hour."""
     return aggregate.cdc_change_counts(table(spark, folder, "db_changes"))
 
 
 def cdc_table_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The captured team table as a changelog: snapshot inserts, then changes, two rows per update."""
     rows = changes.team_changelog_text(table(spark, folder, "db_changes"))
     return rows.select(
         "team_id",
@@ -291,18 +319,22 @@ def cdc_table_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The team table as it stands after every captured change."""
     return replay.cdc_current_state(table(spark, folder, "db_changes"))
 
 
 def cdc_state_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The team table as it stood at ``as_of``, from the changes captured by then."""
     return replay.cdc_current_state(table(spark, folder, "db_changes"), captured_until=as_of)
 
 
 def changelog_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Team changes that contradict the table state at their position."""
     return replay.changelog_audit(table(spark, folder, "db_changes"))
 
 
 def time_partition_keys(spark: SparkSession, folder: str, day_fmt: str = timefmt.DAY_COMPACT) -> DataFrame:
+    """Team changelog rows with compact day, hour and minute partition values of their creation time."""
     rows = cdc_table_changelog(spark, folder).select("seq", "op", "create_time")
     return timefmt.time_partition_keys(rows, "create_time", ("ts_date", "ts_hour", "ts_minute"), day_fmt)
 
@@ -313,6 +345,7 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_orders_retract_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The captured orders table as a retract stream: each change with its add flag and typed fields."""
     return replay.order_changelog(table(spark, folder, "db_changes")).drop("sub")
 
 
@@ -320,10 +353,12 @@ def cdc_orders_retract_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changelog_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid changelog topic messages as rows: position, data fields and code."""
     return changelog_topic.changelog_flatten(frames(spark, folder, "changelog_messages"))
 
 
 def retract_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Changelog messages with an add/retract flag per row."""
     return changelog_rows(spark, folder).select(
         "partition", "offset", "team_id", "team_name", "create_time", "update_time", "op",
         codes.is_add("op").alias("is_add"),
@@ -331,16 +366,19 @@ def retract_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changelog_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Changelog messages labelled INSERT, UPDATE or DELETE from their code."""
     return changelog_rows(spark, folder).select(
         "partition", "offset", F.col("op").alias("op_code"), codes.change_label("op").alias("op")
     )
 
 
 def changelog_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The team table rebuilt from the changelog topic in offset order."""
     return replay.changelog_current_state(changelog_rows(spark, folder))
 
 
 def history_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The team table rebuilt from labelled history rows; equals the replayed current state."""
     hist = changes.team_changelog_text(table(spark, folder, "db_changes")).withColumnRenamed("op", "op_code")
     return replay.history_current_state(hist)
 
@@ -364,11 +402,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> Da
 
 
 def order_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The order frames of ``folder`` as a stream."""
     configure(spark)
     return topics.stream_frames(spark, f"{folder.rstrip('/')}/order_messages.parquet")
 
 
 def _minute_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct minute partitions of the valid typed orders."""
     valid = valid_csv_orders(spark, folder).where(F.col("create_time").isNotNull())
     keyed = timefmt.time_partition_keys(valid, "create_time")
     return keyed.select("dt", "h", "m").distinct()
@@ -408,6 +448,7 @@ _TABLE_COLUMNS = [*ORDER_COLUMNS, "dt", "h", "m"]
 
 
 def _order_load(spark: SparkSession, folder: str, name: str, **kw) -> loads.OrderLoad:
+    """Run an order load into a fresh folder and table of this run."""
     work, suffix = run_folder(spark, name)
     return loads.order_load(
         spark, order_stream(spark, folder),
@@ -496,6 +537,7 @@ _HISTORY_COLUMNS = ["team_id", "team_name", "create_time", "update_time", "op",
 
 
 def _team_history(spark: SparkSession, folder: str, name: str, captured_until: str | None, final_flush: bool):
+    """Run both history queries (changes to topic, topic to history) into fresh folders."""
     work, suffix = run_folder(spark, name)
     events = stream_table(spark, folder, "db_changes", CHANGE_SCHEMA).where(
         (F.col("source_db") == "test") & (F.col("source_table") == "team")
