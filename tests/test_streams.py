@@ -83,3 +83,17 @@ def test_wide_order_as_stream_static_join(spark, odd, scratch):
     batch = enrich.order_wide(orders.decode_csv_text_orders(topics.read_frames(spark, f"{odd}/order_messages.parquet")), users, goods)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
+
+
+def test_hourly_totals_stream_matches_batch(spark, odd, scratch):
+    from tidepool.streaming import windows as swindows
+
+    _split_frames(f"{odd}/order_messages.parquet", f"{scratch}/in", parts=4)
+    stream = orders.csv_orders(topics.stream_frames(spark, f"{scratch}/in", max_files_per_trigger=1))
+    # A day of delay: no row is late, so the stream must equal the bounded totals.
+    out = swindows.hourly_order_totals_stream(spark, stream, f"{scratch}/out", f"{scratch}/cp", delay="1 day")
+    got = sorted(tuple(r) for r in out.rows.collect())
+    want = sorted(tuple(r) for r in jobs.hourly_order_totals(spark, odd).collect())
+    assert [g[:3] + g[4:] for g in got] == [w[:3] + w[4:] for w in want]
+    assert all(abs((g[3] or 0) - (w[3] or 0)) < 1e-6 for g, w in zip(got, want))
+    assert out.dropped == 0

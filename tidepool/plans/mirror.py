@@ -1,91 +1,130 @@
 """A minute-partitioned ORC mirror holding the current state of a captured table.
 
-Per micro-batch of captured events:
-
-1. the events are appended to an event log (one folder per batch id,
-   written with ``overwrite``, so a replayed batch replaces itself);
-2. the keys the batch touches (before and after images) are collected as a
-   DataFrame, never on the driver;
-3. the state of exactly those keys is replayed from the log (semi-join on the
-   touched keys, then the grouped last-touch replay);
-4. the partitions those keys occupied or now occupy are rebuilt: their other
-   rows plus the new states, staged, then written with dynamic partition
-   overwrite so no other partition is rewritten;
-5. partitions left without rows are dropped from the table.
-
-The mirror therefore does not depend on arrival order or repeated events,
-and replaying a batch changes nothing.
+A micro-batch of captured events changes only the partitions its row images
+name: the before image holds a changed row's old ``create_time`` (its old
+partition) and the after image its new one.  Per micro-batch:
+
+1. events already applied are dropped: a change log is delivered in log
+   order, so an event at or below the highest log position of the earlier
+   batches is a redelivery (the mark is stored per batch id, so a replayed
+   batch re-applies against the same mark);
+2. the partitions named by the batch's images are collected (partition keys
+   only) and exactly those partitions of the mirror are read;
+3. each touched key's new state is the last of its current row (which
+   carries the log position that stored it) and the batch's touches, a
+   grouped ``max_by``, so the batch's own events may arrive in any order;
+4. those partitions are rebuilt from their untouched rows plus the new
+   states, staged, and written with dynamic partition overwrite; partitions
+   left empty are dropped.
+
+Work per batch grows with the partitions the batch touches, not with the
+table or its history, and replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.timefmt import time_partition_keys
-from tidepool.operators.replay import state_from_touches, touches
-from tidepool.plans import warehouse
+from tidepool.functions.timefmt import parse_event_time, time_partition_keys
+from tidepool.operators.replay import touches
+from tidepool.plans import files, warehouse
 from tidepool.plans.loads import run_stream
 from tidepool.schemas import IMAGE_TIME_FORMAT, ORDER_COLUMNS, ORDER_FIELDS, ORDER_IMAGE_SCHEMA
-from tidepool.functions.timefmt import parse_event_time
 from tidepool.sources.changes import dedup_changes
 
-MIRROR_DDL = ", ".join(f"{n} {t}" for n, t in ORDER_FIELDS)
+MIRROR_DDL = ", ".join(f"{n} {t}" for n, t in ORDER_FIELDS) + ", change_position bigint"
 PARTS = list(warehouse.MINUTE_PARTITIONS)
 
 
 def mirror_table(spark: SparkSession, database: str, name: str, db_location: str) -> str:
+    """The managed ORC mirror table (database created if missing)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{db_location}'")
     return warehouse.managed_table(spark, database, name, MIRROR_DDL, PARTS, fmt="orc")
 
 
-def _key_of(image_col: str) -> F.Column:
-    return F.from_json(F.col(image_col), ORDER_IMAGE_SCHEMA)["id"]
+def _typed(image: str) -> list:
+    return [
+        (parse_event_time(F.col(f"{image}.{c}"), IMAGE_TIME_FORMAT) if c == "create_time" else F.col(f"{image}.{c}")).alias(c)
+        for c in ORDER_COLUMNS
+    ]
 
 
 class MirrorSink:
     """``foreachBatch`` function keeping ``table`` equal to the replayed state of the events."""
 
-    def __init__(self, spark: SparkSession, table: str, work: str):
+    def __init__(self, spark: SparkSession, table: str, work: str, key: str = "id"):
         self.spark = spark
         self.table = table
-        self.log = f"{work}/events"
+        self.key = key
         self.stage = f"{work}/stage"
+        self.marks = f"{work}/marks"
+
+    def _mark_before(self, batch_id: int) -> int | None:
+        ids = sorted(int(n[:-5]) for n in files.list_names(self.spark, self.marks) if n.endswith(".json"))
+        earlier = [i for i in ids if i < batch_id]
+        if not earlier:
+            return None
+        return json.loads(files.read_text(self.spark, f"{self.marks}/{earlier[-1]:020d}.json"))["seq"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.log}/batch_id={batch_id}")
-        keys = (
-            batch.select(F.explode(F.array(_key_of("before"), _key_of("after"))).alias("id"))
-            .where(F.col("id").isNotNull())
-            .distinct()
+        mark = self._mark_before(batch_id)
+        events = dedup_changes(batch)
+        if mark is not None:
+            events = events.where(F.col("seq") > F.lit(mark))
+        events = events.persist()
+        try:
+            self._apply(events)
+            top = events.agg(F.max("seq").alias("s")).collect()[0].s
+            new_mark = max(x for x in (mark, top) if x is not None) if (mark is not None or top is not None) else None
+            files.write_text(spark, f"{self.marks}/{batch_id:020d}.json", json.dumps({"seq": new_mark}))
+        finally:
+            events.unpersist()
+
+    def _apply(self, events: DataFrame) -> None:
+        spark = self.spark
+        images = events.select(
+            F.explode(F.array(F.from_json("before", ORDER_IMAGE_SCHEMA), F.from_json("after", ORDER_IMAGE_SCHEMA))).alias("img")
+        ).where(F.col("img").isNotNull())
+        keyed = time_partition_keys(images.select(_typed("img")[ORDER_COLUMNS.index("create_time")]), "create_time")
+        parts = [tuple(r) for r in keyed.where(F.col("create_time").isNotNull()).select(*PARTS).distinct().collect()]
+        t = touches(events, ORDER_IMAGE_SCHEMA, self.key).where(F.col("_key").isNotNull())
+        batch_touches = t.select(
+            "_key", (F.col("seq") * 2 + F.col("sub")).alias("_ord"), "store", F.struct(*_typed("image")).alias("row")
         )
-        log = spark.read.parquet(self.log).drop("batch_id")
-        log = log.withColumn("_kb", _key_of("before")).withColumn("_ka", _key_of("after"))
-        relevant = log.join(keys, (log["_kb"] == keys["id"]) | (log["_ka"] == keys["id"]), "left_semi")
-        events = dedup_changes(relevant.drop("_kb", "_ka"))
-        state = state_from_touches(touches(events, ORDER_IMAGE_SCHEMA, "id"), F.struct("seq", "sub"))
-        new_rows = state.join(keys, "id", "left_semi").select(
-            *[parse_event_time(F.col(c), IMAGE_TIME_FORMAT).alias(c) if c == "create_time" else F.col(c) for c in ORDER_COLUMNS]
-        ).where(F.col("create_time").isNotNull())
-        new_rows = time_partition_keys(new_rows, "create_time")
-
         current = spark.table(self.table)
-        old_parts = current.join(keys, "id", "left_semi").select(*PARTS)
-        parts = old_parts.unionByName(new_rows.select(*PARTS)).distinct()
-        kept = current.join(parts, PARTS, "left_semi").join(keys, "id", "left_anti")
-        content = kept.unionByName(new_rows.select(*current.columns))
-
-        stage = f"{self.stage}/batch_id={batch_id}"
+        if parts:
+            in_parts = F.struct(*[F.col(c) for c in PARTS]).isin([F.struct(*[F.lit(v) for v in p]) for p in parts])
+            old = current.where(in_parts)
+        else:
+            old = current.where(F.lit(False))
+        keys = batch_touches.select("_key").distinct()
+        prior = old.join(keys, old[self.key] == keys["_key"], "left_semi").select(
+            F.col(self.key).alias("_key"), F.col("change_position").alias("_ord"), F.lit(True).alias("store"),
+            F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("row"),
+        )
+        last = (
+            batch_touches.unionByName(prior)
+            .groupBy("_key")
+            .agg(F.max_by(F.struct("store", "_ord", "row"), F.col("_ord")).alias("_s"))
+            .where(F.col("_s.store") & F.col("_s.row.create_time").isNotNull())
+            .select("_s.row.*", F.col("_s._ord").alias("change_position"))
+        )
+        new_rows = time_partition_keys(last, "create_time").select(*current.columns)
+        kept = old.join(keys, old[self.key] == keys["_key"], "left_anti")
+        content = kept.unionByName(new_rows)
+        stage = f"{self.stage}/{len(files.list_names(spark, self.stage)):08d}"
         content.write.mode("overwrite").orc(stage)
         staged = spark.read.schema(current.schema).orc(stage)
-        staged.select(*current.columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
-            self.table, overwrite=True
-        )
-        emptied = parts.join(staged.select(*PARTS).distinct(), PARTS, "left_anti").collect()
-        for p in emptied:
-            spec = ", ".join(f"{c} = '{p[c]}'" for c in PARTS)
-            spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
+        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True)
+        filled = {tuple(r) for r in staged.select(*PARTS).distinct().collect()}
+        for p in parts:
+            if p not in filled:
+                spec = ", ".join(f"{c} = '{v}'" for c, v in zip(PARTS, p))
+                spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
 
 
 def mirror_load(spark: SparkSession, events: DataFrame, table: str, work: str, checkpoint: str) -> MirrorSink:
