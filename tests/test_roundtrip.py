@@ -51,3 +51,32 @@ def test_snapshot_replays_to_itself(spark):
     state = replay.cdc_current_state(events.select(*[c.split(" ")[0] for c in DB_CHANGE_SCHEMA.split(", ")]))
     got = sorted((r.team_id, r.team_name) for r in state.collect())
     assert got == [(1, "a"), (2, None)]
+
+
+ops = st.lists(
+    st.tuples(st.sampled_from(["c", "u", "d"]), st.integers(min_value=1, max_value=4), st.integers(min_value=1, max_value=4)),
+    min_size=1, max_size=20,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ops, st.randoms(use_true_random=False))
+def test_current_state_ignores_order_and_repeats(spark, script, rnd):
+    t0 = dt.datetime(2025, 6, 1)
+
+    def img(k, n):
+        return json.dumps({"team_id": k, "team_name": f"v{n}", "create_time": "2025-06-01 00:00:00", "update_time": None})
+
+    events = []
+    for seq, (op, k, k2) in enumerate(script):
+        if op == "c":
+            events.append((seq, "test", "team", "c", t0, None, img(k, seq)))
+        elif op == "u":
+            events.append((seq, "test", "team", "u", t0, img(k, seq), img(k2, seq)))
+        else:
+            events.append((seq, "test", "team", "d", t0, img(k, seq), None))
+    base = sorted(tuple(r) for r in replay.cdc_current_state(spark.createDataFrame(events, DB_CHANGE_SCHEMA)).collect())
+    noisy = events + [e[:4] + (e[4] + dt.timedelta(seconds=1),) + e[5:] for e in rnd.sample(events, len(events) // 2)]
+    rnd.shuffle(noisy)
+    again = sorted(tuple(r) for r in replay.cdc_current_state(spark.createDataFrame(noisy, DB_CHANGE_SCHEMA)).collect())
+    assert again == base
