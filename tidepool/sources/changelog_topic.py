@@ -57,7 +57,8 @@ def decode_changelog(frames: DataFrame) -> DataFrame:
             *[parsed["data"][c].alias(c) for c in TEAM_COLUMNS],
             parsed["op"].alias("op"),
             reject.alias("reject"),
-        )
+        ),
+        ["partition", "offset", "timestamp", "value"],
     )
 
 

@@ -56,16 +56,21 @@ def _numeric_reject(fields: dict[str, Column], empty_is_null: bool) -> Column:
     return reason
 
 
-def decode_once(decoded: DataFrame) -> DataFrame:
+def decode_once(decoded: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Fix the decoded columns so that later filters read them instead of re-parsing.
 
     Catalyst pushes a filter below the projection that computes its columns
     and substitutes their expressions, so a ``reject`` filter would run the
-    parser again for every field it checks.  Passing the row through a
-    one-element ``inline`` stops that push-down: the message is parsed once
-    and the filter reads the result.
+    parser again for every field it checks.  Passing the decoded columns
+    through a one-element ``inline`` stops that push-down: the message is
+    parsed once and the filter reads the result.  ``carry`` columns (such as
+    positions and the raw text) pass beside the generator, so the optimizer
+    can still drop them when nothing downstream reads them.
     """
-    return decoded.select(F.inline(F.array(F.struct(*[F.col(c) for c in decoded.columns]))))
+    carry = [c for c in (carry or []) if c in decoded.columns]
+    derived = [c for c in decoded.columns if c not in carry]
+    out = decoded.select(*carry, F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))
+    return out.select(*decoded.columns)
 
 
 def csv_field_count(text: Column) -> Column:
@@ -84,7 +89,7 @@ def decode_csv_orders(frames: DataFrame, topic: str = "order_csv") -> DataFrame:
         *POSITION, F.col("value").cast("string").alias("value")
     )
     fields, reject = _csv_parts(F.col("value"))
-    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
+    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")), [*POSITION, "value"])
 
 
 def _csv_parts(text: Column) -> tuple[dict[str, Column], Column]:
@@ -122,7 +127,7 @@ def decode_quoted_orders(frames: DataFrame, topic: str = "order_quoted") -> Data
         *POSITION, F.col("value").cast("string").alias("value")
     )
     fields, reject = _quoted_parts(F.col("value"))
-    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")))
+    return decode_once(msgs.select(*POSITION, "value", *_typed(fields), reject.alias("reject")), [*POSITION, "value"])
 
 
 def _quoted_parts(text: Column) -> tuple[dict[str, Column], Column]:
@@ -156,7 +161,7 @@ def decode_json_orders(
         *POSITION, F.col("value").cast("string").alias("value")
     )
     out, reject = _json_parts(F.col("value"), schema)
-    return decode_once(msgs.select(*POSITION, "value", *out, reject.alias("reject")))
+    return decode_once(msgs.select(*POSITION, "value", *out, reject.alias("reject")), [*POSITION, "value"])
 
 
 def _json_parts(text: Column, schema: str = JSON_ORDER_SCHEMA) -> tuple[list[Column], Column]:
@@ -221,7 +226,9 @@ def ingest_rejects(frames: DataFrame) -> DataFrame:
     msgs = frames.where(F.col("topic").isin("order_csv", "order_quoted", "order_json")).select(
         "topic", "partition", "offset", F.col("value").cast("string").alias("value")
     )
-    marked = decode_once(msgs.select("topic", "partition", "offset", "value", rule.alias("reason")))
+    marked = decode_once(
+        msgs.select("topic", "partition", "offset", "value", rule.alias("reason")), ["topic", "partition", "offset", "value"]
+    )
     return marked.where(F.col("reason").isNotNull())
 
 
@@ -241,7 +248,7 @@ def topic_ingest_quality(frames: DataFrame) -> DataFrame:
     msgs = frames.where(F.col("topic").isin("order_csv", "order_quoted", "order_json")).select(
         "topic", F.date_trunc("hour", "timestamp").alias("hour"), F.col("value").cast("string").alias("value")
     )
-    marked = decode_once(msgs.select("topic", "hour", text.isNull().alias("_null"), rule.alias("_reason")))
+    marked = decode_once(msgs.select("topic", "hour", text.isNull().alias("_null"), rule.alias("_reason")), ["topic", "hour"])
     return marked.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("_reason").isNull()).alias("valid"),
