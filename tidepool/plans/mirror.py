@@ -61,8 +61,12 @@ class MirrorSink:
         self.key = key
         self.stage = f"{work}/stage"
         self.marks = f"{work}/marks"
+        self._last: tuple[int, int | None] | None = None
+        self._stages = 0
 
     def _mark_before(self, batch_id: int) -> int | None:
+        if self._last is not None and self._last[0] < batch_id:
+            return self._last[1]
         ids = sorted(int(n[:-5]) for n in files.list_names(self.spark, self.marks) if n.endswith(".json"))
         earlier = [i for i in ids if i < batch_id]
         if not earlier:
@@ -81,6 +85,7 @@ class MirrorSink:
             top = events.agg(F.max("seq").alias("s")).collect()[0].s
             new_mark = max(x for x in (mark, top) if x is not None) if (mark is not None or top is not None) else None
             files.write_text(spark, f"{self.marks}/{batch_id:020d}.json", json.dumps({"seq": new_mark}))
+            self._last = (batch_id, new_mark)
         finally:
             events.unpersist()
 
@@ -116,7 +121,10 @@ class MirrorSink:
         new_rows = time_partition_keys(last, "create_time").select(*current.columns)
         kept = old.join(keys, old[self.key] == keys["_key"], "left_anti")
         content = kept.unionByName(new_rows)
-        stage = f"{self.stage}/{len(files.list_names(spark, self.stage)):08d}"
+        if self._stages == 0:
+            self._stages = len(files.list_names(spark, self.stage))
+        self._stages += 1
+        stage = f"{self.stage}/{self._stages:08d}"
         content.write.mode("overwrite").orc(stage)
         staged = spark.read.schema(current.schema).orc(stage)
         staged.write.option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True)

@@ -61,6 +61,7 @@ class PartitionPublisher:
     markers: bool = False
     rows_per_file: int = 2_000_000
     _started: bool = field(default=False, init=False)
+    _last: tuple[int, dict] | None = field(default=None, init=False)
 
     # ---- state ----------------------------------------------------------------------
 
@@ -68,6 +69,10 @@ class PartitionPublisher:
         return f"{self.state_dir.rstrip('/')}/{batch_id:020d}.json"
 
     def _load_state(self, before: int | None = None) -> tuple[int | None, dict]:
+        # After the first batch of a run the newest state is the one this
+        # object wrote last; only a fresh start lists the state folder.
+        if self._last is not None and (before is None or self._last[0] <= before):
+            return self._last
         ids = sorted(int(n[:-5]) for n in files.list_names(self.spark, self.state_dir) if n.endswith(".json"))
         if before is not None:
             ids = [i for i in ids if i <= before]
@@ -77,6 +82,7 @@ class PartitionPublisher:
 
     def _save_state(self, batch_id: int, state: dict) -> None:
         files.write_text(self.spark, self._state_path(batch_id), json.dumps(state, sort_keys=True))
+        self._last = (batch_id, state)
 
     # ---- partition times ------------------------------------------------------------
 
