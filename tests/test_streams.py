@@ -97,3 +97,30 @@ def test_hourly_totals_stream_matches_batch(spark, odd, scratch):
     assert [g[:3] + g[4:] for g in got] == [w[:3] + w[4:] for w in want]
     assert all(abs((g[3] or 0) - (w[3] or 0)) < 1e-6 for g, w in zip(got, want))
     assert out.dropped == 0
+
+
+def test_view_sql_over_a_stream(spark, odd, scratch):
+    from tidepool.sources import catalog
+
+    _split_frames(f"{odd}/order_messages.parquet", f"{scratch}/in", parts=2)
+    stream = topics.stream_frames(spark, f"{scratch}/in", max_files_per_trigger=1)
+    out = catalog.view_sql(spark, "SELECT topic FROM order_frames WHERE value IS NOT NULL", order_frames=stream)
+    assert out.isStreaming
+    rows = streaming.running_count(spark, out, ["topic"], f"{scratch}/u", f"{scratch}/cp")
+    frames = spark.read.parquet(f"{odd}/order_messages.parquet").where("value IS NOT NULL")
+    want = {r.topic: r["count"] for r in frames.groupBy("topic").count().collect()}
+    assert {r.topic: r.orders for r in rows.collect()} == want
+
+
+def test_basket_folder_batch_read(spark, scratch):
+    from tidepool.sources import baskets
+
+    os.makedirs(f"{scratch}/files")
+    # Made-up basket files: a good line, a short line, an empty line and a bad amount.
+    with open(f"{scratch}/files/a.csv", "w") as fh:
+        fh.write("1,beer,3,2019-12-12 00:00:01\n12211,café,1\n\n4,pen,many,2019-12-12 00:00:02\n")
+    valid, rejects = baskets.csv_file_scan(
+        baskets.read_basket_folder(spark, f"{scratch}/files").withColumn("line_no", F.lit(0))
+    )
+    assert [(r.user_id, r.product, r.amount) for r in valid.collect()] == [(1, "beer", 3)]
+    assert sorted(r.reject for r in rejects.collect()) == ["bad amount", "field count"]
