@@ -179,3 +179,25 @@ def test_streaming_window_agrees_with_replay(spark, scratch, small):
     got = {r.window_start: r.orders for r in result.rows.collect()}
     assert got == {k: v[0] for k, v in want.items()}
     assert result.dropped == sum(v[1] for v in want.values())
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.1"])
+def test_real_basket_stream_matches_replay(spark, data_root, scratch, which):
+    """The basket files as real files, one per micro-batch: the stream keeps what the replay keeps."""
+    odd = os.path.join(data_root, which)
+    lines = helpers.rows(f"{odd}/basket_files.parquet")
+    folder = os.path.join(scratch, "baskets")
+    os.makedirs(folder)
+    by_file = {}
+    for l in lines:
+        by_file.setdefault((l["modified"], l["path"]), []).append(l)
+    for i, key in enumerate(sorted(by_file)):
+        path = os.path.join(folder, f"{i:05d}.csv")
+        with open(path, "w", encoding="utf-8") as fh:
+            for l in sorted(by_file[key], key=lambda l: l["line_no"]):
+                fh.write(l["line"] + "\n")
+        os.utime(path, (8_000_000 + i, 8_000_000 + i))
+    result = swindows.basket_window_stream(spark, folder, f"{scratch}/cp")
+    got = sorted(tuple(r) for r in result.rows.collect())
+    want = sorted(tuple(r) for r in jobs.basket_window_stream(spark, odd).collect())
+    assert got == want
