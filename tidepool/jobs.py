@@ -18,7 +18,7 @@ from tidepool.functions import codes, timefmt
 from tidepool.functions.named import register_date_format_function
 from tidepool.operators import aggregate, enrich, latest, replay, windows
 from tidepool.plans import history, loads, mirror, warehouse
-from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS
+from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMAS
 from tidepool.session import configure, shared_dir
 from tidepool.sources import baskets, catalog, changelog_topic, changes, orders, topics
 from tidepool.streaming import queries as streaming
@@ -28,9 +28,12 @@ DEFAULT_CUTOFF = "2025-06-02 12:00:00"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of ``folder`` read as a batch DataFrame (session settings pinned first)."""
+    """A table of ``folder`` read as a batch DataFrame with its fixed schema (session settings pinned first)."""
     configure(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def frames(spark: SparkSession, folder: str, name: str = "order_messages") -> DataFrame:
@@ -506,7 +509,7 @@ def restartable_order_ingest(spark: SparkSession, folder: str, trigger_every: st
     )
 
 
-USER_EVENT_SCHEMA = "user_id string, amount double, ts timestamp"
+USER_EVENT_SCHEMA = TABLE_SCHEMAS["user_events"]
 
 
 def user_amounts_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -532,7 +535,7 @@ def partitioned_stream_insert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location).select("user_id", "amount", "dt", "h", "m")
 
 
-CHANGE_SCHEMA = "seq bigint, source_db string, source_table string, op string, captured_at timestamp, before string, after string"
+CHANGE_SCHEMA = TABLE_SCHEMAS["db_changes"]
 _HISTORY_COLUMNS = ["team_id", "team_name", "create_time", "update_time", "op", "op_code"]
 
 

@@ -51,3 +51,15 @@ BASKET_SCHEMA = "user_id int, product string, amount int, ts timestamp"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 # Database images carry whole seconds.
 IMAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+# The project's tables as stored.
+TABLE_SCHEMAS = {
+    "order_messages": FRAME_SCHEMA,
+    "changelog_messages": FRAME_SCHEMA,
+    "db_changes": DB_CHANGE_SCHEMA,
+    "users": "user_id string, user_name string, phone string, email string, grade string, updated_at timestamp",
+    "commodities": "commodity_id string, commodity_name string, commodity_colour string, commodity_no string, description string",
+    "user_events": "user_id string, amount double, ts timestamp",
+    "basket_files": "path string, line_no int, line string, modified timestamp",
+    "word_freq": "word string, frequency bigint",
+}
