@@ -201,3 +201,24 @@ def test_real_basket_stream_matches_replay(spark, data_root, scratch, which):
     got = sorted(tuple(r) for r in result.rows.collect())
     want = sorted(tuple(r) for r in jobs.basket_window_stream(spark, odd).collect())
     assert got == want
+
+
+def test_ascending_watermark_with_a_hot_arrival_second(spark):
+    # Made-up arrivals: a third of the rows share one timestamp (a bulk reload).
+    import random
+
+    rnd = random.Random(7)
+    t0 = dt.datetime(2025, 6, 1, 12)
+    rows = []
+    for i in range(300):
+        arrival = t0 if i % 3 == 0 else t0 + dt.timedelta(seconds=rnd.randint(-500, 500))
+        rows.append((arrival, i % 4, i, t0 + dt.timedelta(seconds=rnd.randint(-900, 900))))
+    df = spark.createDataFrame(rows, "timestamp timestamp, partition int, offset bigint, create_time timestamp")
+    got = {
+        (r.partition, r.offset): r._wm
+        for r in windows.ascending_watermark(df, "create_time", "timestamp", ("partition", "offset"), ranges=5).collect()
+    }
+    wm = None
+    for arrival, part, off, ct in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        assert got[(part, off)] == wm
+        wm = ct if wm is None else max(wm, ct)

@@ -8,9 +8,9 @@ effect of a streaming watermark is reproduced exactly from arrival order:
   delay.  Only a per-batch maximum (one row per batch) needs ordering; rows
   are joined back to it.
 * ``ascending_watermark``: a watermark that follows every record is a prefix
-  maximum over arrival order, computed in three levels (minutes, seconds
-  within a minute, rows within a second) so that no task sees more than one
-  arrival second of rows, and only the per-minute table is ordered globally.
+  maximum over arrival order, computed over balanced range partitions of
+  that order with the maximum of earlier ranges carried in, so no task
+  holds more than one range whatever the data's skew.
 """
 
 from __future__ import annotations
@@ -97,43 +97,44 @@ def late_window_totals(flagged: DataFrame, value: str, *, count_name: str = "ord
     )
 
 
-def ascending_watermark(rows: DataFrame, ts: str, arrival: str, tiebreak: tuple[str, ...]) -> DataFrame:
+def ascending_watermark(
+    rows: DataFrame, ts: str, arrival: str, tiebreak: tuple[str, ...], ranges: int | None = None
+) -> DataFrame:
     """Add ``_wm``: the greatest ``ts`` over all rows earlier in arrival order (null for the first).
 
-    Arrival order is ``arrival`` (a timestamp), then ``tiebreak`` columns.
+    Arrival order is ``arrival`` then ``tiebreak`` (together unique), so the
+    rows are range-partitioned on that order: sampled boundaries give ranges
+    of similar size whatever the data, even when a third of all rows share
+    one arrival second.  Inside a range a running maximum over the sorted
+    rows gives the local part; the maximum of all earlier ranges (one row per
+    range, a small ordered table) is carried in.
+
+    Range boundaries come from sampling, so the ranged rows are checkpointed
+    (to the session's checkpoint folder) once: both uses below then see the
+    same ranges.  Pass only the columns needed downstream.
     """
-    minute = F.date_trunc("minute", F.col(arrival))
-    second = F.date_trunc("second", F.col(arrival))
-    keyed = rows.withColumn("_min", minute).withColumn("_sec", second)
-
-    per_minute = keyed.groupBy("_min").agg(F.max(ts).alias("_mmax"))
-    # One row per arrival minute: the only globally ordered table.
-    prev_minutes = per_minute.select(
-        "_min",
-        F.max("_mmax").over(Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)).alias("_w1"),
-    )
-    per_second = keyed.groupBy("_min", "_sec").agg(F.max(ts).alias("_smax"))
-    prev_seconds = per_second.select(
-        "_sec",
-        F.max("_smax")
-        .over(Window.partitionBy("_min").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_w2"),
-    )
-    within = Window.partitionBy("_sec").orderBy(F.col(arrival), *[F.col(c) for c in tiebreak]).rowsBetween(
-        Window.unboundedPreceding, -1
+    order = [F.col(arrival), *[F.col(c) for c in tiebreak]]
+    n = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, *order).withColumn("_rp", F.spark_partition_id()).checkpoint()
+    per_range = ranged.groupBy("_rp").agg(F.max(ts).alias("_rmax"))
+    # One row per range: bounded by the number of ranges, not by the data.
+    carry = per_range.select(
+        "_rp",
+        F.max("_rmax").over(Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
+    inside = Window.partitionBy("_rp").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keyed.withColumn("_w3", F.max(ts).over(within))
-        .join(prev_minutes, "_min", "left")
-        .join(prev_seconds, "_sec", "left")
-        .withColumn("_wm", F.greatest("_w1", "_w2", "_w3"))
-        .drop("_min", "_sec", "_w1", "_w2", "_w3")
+        ranged.withColumn("_local", F.max(ts).over(inside))
+        .join(F.broadcast(carry), "_rp", "left")
+        .withColumn("_wm", F.greatest("_carry", "_local"))
+        .drop("_rp", "_carry", "_local")
     )
 
 
 def ascending_minute_totals(orders: DataFrame, tiebreak: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Per event-time minute under a per-record watermark with no delay: kept rows, amount, dropped rows."""
-    marked = ascending_watermark(orders.where(F.col("create_time").isNotNull()), "create_time", "timestamp", tiebreak)
+    rows = orders.where(F.col("create_time").isNotNull()).select("timestamp", *tiebreak, "create_time", "amount")
+    marked = ascending_watermark(rows, "create_time", "timestamp", tiebreak)
     start, end = window_bounds("create_time", "1 minute")
     flagged = marked.withColumn("window_start", start).withColumn(
         "late", F.coalesce(end <= F.col("_wm"), F.lit(False))
@@ -143,7 +144,8 @@ def ascending_minute_totals(orders: DataFrame, tiebreak: tuple[str, ...] = ("par
 
 def late_partition_rows(orders: DataFrame, delay_seconds: float = 0.0, tiebreak: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Per minute partition: rows arriving after the partition was due (start + delay < watermark)."""
-    marked = ascending_watermark(orders.where(F.col("create_time").isNotNull()), "create_time", "timestamp", tiebreak)
+    rows = orders.where(F.col("create_time").isNotNull()).select("timestamp", *tiebreak, "create_time")
+    marked = ascending_watermark(rows, "create_time", "timestamp", tiebreak)
     start = F.date_trunc("minute", F.col("create_time"))
     late = F.coalesce(start + F.make_dt_interval(secs=F.lit(delay_seconds)) < F.col("_wm"), F.lit(False))
     return (
