@@ -19,6 +19,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -34,6 +35,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -80,6 +82,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a Hadoop glob pattern (empty when nothing matches)."""
     fs, p = _fs(spark, pattern)
     found = fs.globStatus(p)
     return [] if found is None else [s.getPath().toString() for s in found]

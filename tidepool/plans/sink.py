@@ -47,6 +47,13 @@ def _py_format(java_fmt: str) -> str:
 
 @dataclass
 class PartitionPublisher:
+    """``foreachBatch`` sink: append rows to time partitions of ``location`` and publish due partitions.
+
+    ``event_col`` drives the watermark, ``position_cols`` identify a row on
+    replay, ``table`` (if set) receives the partition registrations and
+    ``markers`` adds ``_SUCCESS`` files.  State lives under ``state_dir``.
+    """
+
     spark: SparkSession
     location: str
     state_dir: str
@@ -200,4 +207,5 @@ class PartitionPublisher:
         return self.publish(last_id, state, everything=True)
 
     def watermark(self) -> int | None:
+        """The stored watermark in microseconds since the epoch (None before any row)."""
         return self._load_state()[1]["watermark"]

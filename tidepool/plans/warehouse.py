@@ -82,6 +82,7 @@ def managed_table(
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """The storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
     return rows[0].data_type
 
@@ -115,6 +116,7 @@ def catalog_partitions(spark: SparkSession, table: str, partition_cols: Sequence
 
 
 def partition_folder(location: str, values: Sequence[str], partition_cols: Sequence[str]) -> str:
+    """The ``col=value/...`` folder of one partition under ``location``."""
     return location.rstrip("/") + "/" + "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
 
 
