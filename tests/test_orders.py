@@ -148,3 +148,57 @@ def test_ingest_quality_counts(spark, odd):
         w[3] += f["value"] is None
     got = {(r.topic, r.hour): [r.messages, r.valid, r.rejected, r.null_values] for r in jobs.topic_ingest_quality(spark, odd).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_order_reports_match_python(spark, which, request):
+    from tidepool import jobs
+
+    folder = request.getfixturevalue(which)
+    valid, _ = helpers.csv_orders(helpers.rows(f"{folder}/order_messages.parquet"))
+    # Earliest message per id, with the number of valid copies.
+    first, copies = {}, {}
+    for (p, o), r in valid.items():
+        if r["id"] is None:
+            continue
+        copies[r["id"]] = copies.get(r["id"], 0) + 1
+        key = (r["timestamp"], p, o)
+        if r["id"] not in first or key < first[r["id"]][0]:
+            first[r["id"]] = (key, r)
+    got = {r.id: r for r in jobs.order_message_dedup(spark, folder).collect()}
+    assert set(got) == set(first)
+    for i, (_, r) in first.items():
+        assert got[i].copies == copies[i]
+        assert (got[i].usercode, got[i].create_time, got[i].addr) == (r["usercode"], r["create_time"], r["addr"])
+    # Totals per channel.
+    totals = {}
+    for r in valid.values():
+        t = totals.setdefault(r["order_flag"], [0, None, None])
+        t[0] += 1
+        if r["order_num"] is not None:
+            t[1] = (t[1] or 0) + r["order_num"]
+        if r["amount"] is not None:
+            t[2] = (t[2] or 0.0) + r["amount"]
+    got_totals = {r.order_flag: r for r in jobs.channel_totals(spark, folder).collect()}
+    assert set(got_totals) == set(totals)
+    for k, (n, q, a) in totals.items():
+        assert got_totals[k].orders == n and got_totals[k].quantity == q
+        assert (got_totals[k].amount is None) == (a is None)
+        if a is not None:
+            assert got_totals[k].amount == pytest.approx(a)
+    # Arrival lag per event-time minute.
+    lag = {}
+    for r in valid.values():
+        if r["create_time"] is None:
+            continue
+        m = r["create_time"].replace(second=0, microsecond=0)
+        seconds = (r["timestamp"] - r["create_time"]).total_seconds()
+        v = lag.setdefault(m, [0, None, 0])
+        v[0] += 1
+        v[1] = seconds if v[1] is None else max(v[1], seconds)
+        v[2] += seconds > 60
+    got_lag = {(r.dt, r.h, r.m): (r.rows, r.max_lag_seconds, r.late_rows) for r in jobs.ingest_lag_report(spark, folder).collect()}
+    assert set(got_lag) == {(m.strftime("%Y-%m-%d"), m.strftime("%H"), m.strftime("%M")) for m in lag}
+    for m, (n, mx, late) in lag.items():
+        g = got_lag[(m.strftime("%Y-%m-%d"), m.strftime("%H"), m.strftime("%M"))]
+        assert g[0] == n and g[2] == late and g[1] == pytest.approx(mx)
