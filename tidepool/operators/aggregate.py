@@ -101,18 +101,14 @@ def user_minute_amounts(events: DataFrame) -> DataFrame:
 def cdc_change_counts(changes: DataFrame) -> DataFrame:
     """Distinct change events per source table, operation and capture hour.
 
-    A redelivered event counts once, at its earliest delivery: the first
-    aggregate collapses copies per ``seq`` (partial aggregation removes most
-    before the shuffle), the second counts per hour.
+    A redelivered event counts once, at its earliest delivery: one aggregate
+    per ``seq`` keeps the earliest copy's labels and time (copies collapse
+    map-side before the shuffle), a second counts per hour.
     """
-    first = changes.groupBy("seq", "source_db", "source_table", "op").agg(
-        F.min("captured_at").alias("captured_at")
-    )
-    # A seq is one event; should copies disagree on their labels, keep the earliest.
-    per_seq = first.groupBy("seq").agg(
-        F.min_by(F.struct("source_db", "source_table", "op"), F.col("captured_at")).alias("e"),
-        F.min("captured_at").alias("captured_at"),
+    first = F.min_by(
+        F.struct("source_db", "source_table", "op"), F.struct("captured_at", "source_db", "source_table", "op")
     )
+    per_seq = changes.groupBy("seq").agg(first.alias("e"), F.min("captured_at").alias("captured_at"))
     return (
         per_seq.select("e.*", F.date_trunc("hour", "captured_at").alias("hour"))
         .groupBy("source_db", "source_table", "op", "hour")
