@@ -124,3 +124,24 @@ def test_basket_folder_batch_read(spark, scratch):
     )
     assert [(r.user_id, r.product, r.amount) for r in valid.collect()] == [(1, "beer", 3)]
     assert sorted(r.reject for r in rejects.collect()) == ["bad amount", "field count"]
+
+
+def test_order_window_stream_matches_replay(spark, odd, scratch):
+    from tidepool.operators import windows
+    from tidepool.streaming import windows as swindows
+
+    _split_frames(f"{odd}/order_messages.parquet", f"{scratch}/in", parts=6)
+    stream = topics.stream_frames(spark, f"{scratch}/in", max_files_per_trigger=1)
+    result = swindows.order_window_stream(spark, stream, f"{scratch}/out", f"{scratch}/cp", size="1 hour", delay="3 seconds")
+    # The same files as numbered micro-batches, through the replay rule.
+    frames = spark.read.parquet(f"{scratch}/in").withColumn(
+        "_batch", F.regexp_extract(F.col("_metadata.file_name"), r"frames-([0-9]+)[.]parquet", 1).cast("int")
+    )
+    rows = orders.csv_orders(frames.drop("_batch")).join(
+        frames.select("partition", "offset", "topic", "_batch"), ["topic", "partition", "offset"]
+    ).where("create_time is not null")
+    flagged = windows.micro_batch_late_flags(rows, "create_time", "_batch", "1 hour", 3.0)
+    want = {r.window_start: (r.orders, r.dropped) for r in windows.late_window_totals(flagged, "amount").collect()}
+    got = {r.window_start: r.orders for r in result.rows.where("orders > 0").collect()}
+    assert got == {k: v[0] for k, v in want.items()}
+    assert result.dropped == sum(v[1] for v in want.values())
