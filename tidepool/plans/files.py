@@ -1,6 +1,6 @@
 """Small file-system steps on the cluster's shared storage (Hadoop FileSystem).
 
-Only the driver calls these, and only with a handful of paths per
+Only the Spark driver calls these, and only with a handful of paths per
 micro-batch: partition markers, sink state and folder checks.
 """
 

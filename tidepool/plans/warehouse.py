@@ -5,7 +5,7 @@ A load writes files into partition folders as soon as rows arrive, but a
 catalog.  Publishing registers a partition once the event-time watermark has
 passed its start plus a delay, and may also drop a ``_SUCCESS`` marker into
 its folder for jobs that read files directly.  Only partition keys ever reach
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations
