@@ -3,7 +3,7 @@
 Used as ``writeStream.foreachBatch(sink)``.  Per micro-batch it:
 
 1. reads only partition keys and the batch's greatest event time to the
-   driver (one small aggregate);
+   Spark driver (one small aggregate);
 2. on the first batch after a (re)start, anti-joins the batch on its source
    position against the files of the partitions it touches, so a batch that
    was half written before a failure adds only its missing rows;
