@@ -73,6 +73,16 @@ def touch_many(spark: SparkSession, paths: Iterable[str], threads: int = 16) ->
     return len(paths)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created moments ago (recursive).
+
+    Only for scratch folders a job made itself in the same run, never for a
+    path that came from an argument, a setting or the data.
+    """
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
     fs, p = _fs(spark, folder)

@@ -67,8 +67,13 @@ def run_stream(
 
 
 def quarantine(rejects: DataFrame, location: str, batch_id: int) -> None:
-    """Write a batch's rejects to their own folder (replacing any earlier attempt)."""
-    rejects.write.mode("overwrite").parquet(f"{location.rstrip('/')}/batch_id={batch_id}")
+    """Write a batch's rejects to their own folder (replacing any earlier attempt).
+
+    A batch without rejects writes nothing.  Callers pass a persisted batch,
+    so the emptiness check does not decode the messages again.
+    """
+    if not rejects.isEmpty():
+        rejects.write.mode("overwrite").parquet(f"{location.rstrip('/')}/batch_id={batch_id}")
 
 
 @dataclass

@@ -133,6 +133,8 @@ class MirrorSink:
             if p not in filled:
                 spec = ", ".join(f"{c} = '{v}'" for c, v in zip(PARTS, p))
                 spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
+        # The staged copy was made by this call and is now in the table.
+        files.remove_own(spark, stage)
 
 
 def mirror_load(spark: SparkSession, events: DataFrame, table: str, work: str, checkpoint: str) -> MirrorSink:
