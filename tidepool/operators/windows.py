@@ -114,7 +114,10 @@ def ascending_watermark(
     same ranges.  Pass only the columns needed downstream.
     """
     order = [F.col(arrival), *[F.col(c) for c in tiebreak]]
-    n = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    n = ranges or min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism
+    )
     ranged = rows.repartitionByRange(n, *order).withColumn("_rp", F.spark_partition_id()).checkpoint()
     per_range = ranged.groupBy("_rp").agg(F.max(ts).alias("_rmax"))
     # One row per range: bounded by the number of ranges, not by the data.
