@@ -134,3 +134,23 @@ def test_changelog_history_rows(spark, odd):
         want[(f["partition"], f["offset"])] = (data.get("team_id"), op, label, created.strftime("%Y%m%d"), created.strftime("%H"), created.strftime("%M"))
     got = {(r.partition, r.offset): (r.team_id, r.op_code, r.op, r.ts_date, r.ts_hour, r.ts_minute) for r in jobs.changelog_to_history(spark, odd).collect()}
     assert got == want
+
+
+def test_channel_hourly_totals(spark, odd):
+    valid, _ = helpers.csv_orders(helpers.rows(f"{odd}/order_messages.parquet"))
+    want = {}
+    for r in valid.values():
+        if r["create_time"] is None:
+            continue
+        k = (r["order_flag"], r["create_time"].replace(minute=0, second=0, microsecond=0))
+        w = want.setdefault(k, [0, None, None])
+        w[0] += 1
+        if r["order_num"] is not None:
+            w[1] = (w[1] or 0) + r["order_num"]
+        if r["amount"] is not None:
+            w[2] = (w[2] or 0.0) + r["amount"]
+    got = {(r.order_flag, r.window_start): r for r in jobs.order_channel_hourly(spark, odd).collect()}
+    assert set(got) == set(want)
+    for k, (n, q, a) in want.items():
+        assert (got[k].orders, got[k].quantity) == (n, q)
+        assert got[k].amount == pytest.approx(a) if a is not None else got[k].amount is None

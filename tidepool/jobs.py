@@ -165,6 +165,11 @@ def channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate.channel_totals(valid_csv_orders(spark, folder))
 
 
+def order_channel_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, quantity and amount per channel and event-time hour of the valid CSV orders."""
+    return aggregate.channel_hourly_totals(valid_csv_orders(spark, folder))
+
+
 def ingest_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per event-time minute: rows, greatest arrival lag and rows arriving over a minute late."""
     return aggregate.ingest_lag_report(valid_csv_orders(spark, folder))

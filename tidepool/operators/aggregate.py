@@ -90,6 +90,20 @@ def channel_totals(orders: DataFrame, channel: str = "order_flag") -> DataFrame:
     )
 
 
+def channel_hourly_totals(orders: DataFrame, channel: str = "order_flag") -> DataFrame:
+    """Per channel (exact text, nulls one group) and event-time hour: orders, quantity and amount."""
+    return (
+        orders.where(F.col("create_time").isNotNull())
+        .groupBy(channel, F.window("create_time", "1 hour").start.alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(F.col("order_num").cast("bigint")).alias("quantity"),
+            F.sum("amount").alias("amount"),
+        )
+        .select(channel, "window_start", "orders", "quantity", "amount")
+    )
+
+
 def user_minute_amounts(events: DataFrame) -> DataFrame:
     """Per user and event-time minute: day/hour/minute strings, event count and amount total."""
     keyed = time_partition_keys(events, "ts")
