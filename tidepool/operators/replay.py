@@ -18,6 +18,36 @@ from tidepool.schemas import IMAGE_TIME_FORMAT, ORDER_COLUMNS, ORDER_IMAGE_SCHEM
 from tidepool.sources.changes import changelog_rows, table_events
 
 
+# DuckDB statement of the current team table over ``db_changes``: the last
+# touch of each key in (seq, half) order decides; ``{cut}`` limits the events
+# by their first capture time.
+_TEAM_STATE_SQL = """
+WITH first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at) AS rn
+        FROM db_changes WHERE source_db = 'test' AND source_table = 'team'
+    ) WHERE rn = 1{cut}
+),
+touch AS (
+    SELECT CAST("after"->>'team_id' AS BIGINT) AS k, seq * 2 + CASE WHEN op = 'u' THEN 1 ELSE 0 END AS ord,
+           true AS store, "after" AS img
+    FROM first WHERE op IN ('r', 'c', 'u') AND "after" IS NOT NULL
+    UNION ALL
+    SELECT CAST("before"->>'team_id' AS BIGINT), seq * 2, false, "before"
+    FROM first WHERE op IN ('u', 'd') AND "before" IS NOT NULL
+),
+last AS (
+    SELECT k, arg_max(store, ord) AS store, arg_max(img, ord) AS img FROM touch WHERE k IS NOT NULL GROUP BY k
+)
+SELECT k AS team_id, img->>'team_name' AS team_name,
+       try_strptime(img->>'create_time', '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS create_time,
+       try_strptime(img->>'update_time', '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS update_time
+FROM last WHERE store
+"""
+CURRENT_TEAM_TABLE_SQL = _TEAM_STATE_SQL.format(cut="")
+TEAM_TABLE_AS_OF_CUTOFF_SQL = _TEAM_STATE_SQL.format(cut=" AND captured_at <= TIMESTAMPTZ '2025-06-02 12:00:00+00'")
+
+
 def touches(events: DataFrame, image_schema: str, key: str) -> DataFrame:
     """Touches of captured events: ``key, seq, sub, store, image``.
 
