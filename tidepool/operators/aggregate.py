@@ -47,6 +47,10 @@ FROM user_events
 GROUP BY ALL
 """
 
+EVENTS_WITH_FIXED_CLOCK_SQL = """
+SELECT user_id, amount, ts, TIMESTAMPTZ '2025-06-04 00:00:00+00' AS proctime FROM user_events
+"""
+
 CHANGE_EVENTS_PER_TABLE_OP_HOUR_SQL = """
 WITH first AS (
     SELECT seq, source_db, source_table, op, captured_at,

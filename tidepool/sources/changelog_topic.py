@@ -19,6 +19,24 @@ SELECT "partition", "offset", v->>'op' AS op_code,
 FROM m
 """
 
+CHANGELOG_CURRENT_TEAMS_SQL = """
+WITH m AS (
+    SELECT "partition", "offset", decode(value) AS v FROM changelog_messages
+    WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+),
+touch AS (
+    SELECT CAST(v->'data'->>'team_id' AS BIGINT) AS k, "partition", "offset",
+           coalesce(v->>'op' <> '-D', true) AS store, v->'data' AS d
+    FROM m WHERE coalesce(v->>'op' <> '-U', true)
+),
+last AS (
+    SELECT k, arg_max(store, ("partition", "offset")) AS store, arg_max(d, ("partition", "offset")) AS d
+    FROM touch WHERE k IS NOT NULL GROUP BY k
+)
+SELECT k AS team_id, d->>'team_name' AS team_name, d->>'create_time' AS create_time, d->>'update_time' AS update_time
+FROM last WHERE store
+"""
+
 CHANGELOG_RETRACT_FLAGS_SQL = """
 WITH m AS (
     SELECT "partition", "offset", decode(value) AS v FROM changelog_messages

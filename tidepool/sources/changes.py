@@ -52,6 +52,24 @@ SELECT CAST(img->>'team_id' AS BIGINT) AS team_id, img->>'team_name' AS team_nam
 FROM rows
 """
 
+TEAM_PARTITION_KEYS_SQL = """
+SELECT seq, op, create_time, strftime(create_time, '%Y%m%d') AS ts_date,
+       strftime(create_time, '%H') AS ts_hour, strftime(create_time, '%M') AS ts_minute
+FROM (""" + TEAM_CHANGELOG_SQL + """)
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH ev AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at) AS rn
+        FROM db_changes WHERE source_db = 'test' AND source_table = 'orders'
+    ) WHERE rn = 1 AND op = 'u' AND "before" IS NOT NULL AND "after" IS NOT NULL
+)
+SELECT "before"->>'status' AS from_status, "after"->>'status' AS to_status,
+       COUNT(*)::BIGINT AS transitions, COUNT(DISTINCT CAST("after"->>'id' AS BIGINT))::BIGINT AS orders
+FROM ev GROUP BY ALL
+"""
+
 CHANGE_COLUMNS = ["seq", "source_db", "source_table", "op", "captured_at", "before", "after"]
 
 # Changelog codes (row kinds) and the order of the two halves of an update.

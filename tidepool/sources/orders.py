@@ -21,6 +21,25 @@ from tidepool.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
 POSITION = ["topic", "partition", "offset", "timestamp"]
 
+# DuckDB statement of the quoted-order decoding over ``order_messages``.
+QUOTED_ORDERS_SQL = """
+WITH m AS (
+    SELECT "partition", "offset", decode(value) AS v FROM order_messages
+    WHERE topic = 'order_quoted' AND value IS NOT NULL
+),
+p AS (SELECT "partition", "offset", string_split(v[2:length(v) - 1], '","') AS f FROM m),
+t AS (
+    SELECT "partition", "offset", len(f) AS n, f,
+           TRY_CAST(f[1] AS BIGINT) AS id, TRY_CAST(f[3] AS INTEGER) AS order_num, TRY_CAST(f[6] AS DOUBLE) AS amount,
+           coalesce(try_strptime(f[8], '%Y-%m-%d %H:%M:%S.%f'), try_strptime(f[8], '%Y-%m-%d %H:%M:%S'))::TIMESTAMPTZ AS create_time
+    FROM p
+)
+SELECT "partition", "offset", id, f[2] AS commodity_id, order_num, f[4] AS usercode, f[5] AS status, amount,
+       f[7] AS phone_num, create_time, f[9] AS addr, f[10] AS order_flag
+FROM t
+WHERE n = 10 AND id IS NOT NULL AND order_num IS NOT NULL AND amount IS NOT NULL AND create_time IS NOT NULL
+"""
+
 # A double-quoted CSV field: quotes around, doubled quotes inside.  The
 # possessive quantifiers keep Java's regex engine from recursing per
 # character on very long fields.
