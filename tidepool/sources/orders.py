@@ -21,6 +21,39 @@ from tidepool.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
 POSITION = ["topic", "partition", "offset", "timestamp"]
 
+# DuckDB statements of the JSON-order decoding over ``order_messages``: a
+# valid message is one JSON object whose id is absent, null or a 64-bit
+# integer and whose create_time is absent, null or a parsable time.
+_JSON_MESSAGES = """
+WITH m AS (
+    SELECT "partition", "offset", decode(value) AS v FROM order_messages
+    WHERE topic = 'order_json' AND value IS NOT NULL
+),
+j AS (
+    SELECT "partition", "offset", v FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+),
+t AS (
+    SELECT "partition", "offset", json_type(v, '$.id') AS id_type, v->>'id' AS id_text, v->>'order_flag' AS order_flag,
+           v->>'create_time' AS ct,
+           coalesce(try_strptime(v->>'create_time', '%Y-%m-%d %H:%M:%S.%f'),
+                    try_strptime(v->>'create_time', '%Y-%m-%d %H:%M:%S'))::TIMESTAMPTZ AS create_time
+    FROM j
+)
+"""
+JSON_ORDERS_SQL = _JSON_MESSAGES + """
+SELECT "partition", "offset", TRY_CAST(id_text AS BIGINT) AS id, order_flag, create_time FROM t
+WHERE (id_type IS NULL OR id_type = 'NULL'
+       OR (id_type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL))
+  AND (ct IS NULL OR create_time IS NOT NULL)
+"""
+JSON_ORDERS_PER_CHANNEL_SQL = """
+SELECT order_flag, COUNT(*)::BIGINT AS orders FROM (""" + JSON_ORDERS_SQL + """) GROUP BY order_flag
+"""
+JSON_ORDER_IDS_SQL = _JSON_MESSAGES + """
+SELECT DISTINCT TRY_CAST(id_text AS BIGINT) AS id FROM t
+WHERE id_type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL
+"""
+
 # DuckDB statement of the quoted-order decoding over ``order_messages``.
 QUOTED_ORDERS_SQL = """
 WITH m AS (
