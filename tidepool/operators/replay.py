@@ -45,6 +45,65 @@ SELECT k AS team_id, img->>'team_name' AS team_name,
 FROM last WHERE store
 """
 CURRENT_TEAM_TABLE_SQL = _TEAM_STATE_SQL.format(cut="")
+
+# DuckDB statement of the change audit: presence before a touch is the
+# previous touch of the same key in (seq, half) order.
+TEAM_CHANGE_AUDIT_SQL = """
+WITH first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at) AS rn
+        FROM db_changes WHERE source_db = 'test' AND source_table = 'team'
+    ) WHERE rn = 1
+),
+touch AS (
+    SELECT seq, op, CAST("after"->>'team_id' AS BIGINT) AS k, seq * 2 AS ord, true AS store, '+I' AS code
+    FROM first WHERE op IN ('r', 'c')
+    UNION ALL
+    SELECT seq, op, CAST("before"->>'team_id' AS BIGINT), seq * 2, false, '-U' FROM first WHERE op = 'u'
+    UNION ALL
+    SELECT seq, op, CAST("after"->>'team_id' AS BIGINT), seq * 2 + 1, true, '+U' FROM first WHERE op = 'u'
+    UNION ALL
+    SELECT seq, op, CAST("before"->>'team_id' AS BIGINT), seq * 2, false, '-D' FROM first WHERE op = 'd'
+),
+seen AS (
+    SELECT *, CASE WHEN k IS NULL THEN false
+                   ELSE coalesce(lag(store) OVER (PARTITION BY k ORDER BY ord), false) END AS present
+    FROM touch
+)
+SELECT seq, op, k AS team_id,
+       CASE WHEN code = '+I' AND present THEN 'insert_present'
+            WHEN code = '-U' AND NOT present THEN 'update_absent'
+            WHEN code = '-D' AND NOT present THEN 'delete_absent' END AS problem
+FROM seen
+WHERE (code = '+I' AND present) OR (code = '-U' AND NOT present) OR (code = '-D' AND NOT present)
+UNION ALL
+SELECT seq, op, CAST("before"->>'team_id' AS BIGINT), 'key_changed'
+FROM first
+WHERE op = 'u' AND CAST("before"->>'team_id' AS BIGINT) <> CAST("after"->>'team_id' AS BIGINT)
+"""
+
+# DuckDB statement of the captured orders as a retract stream.
+ORDER_RETRACT_STREAM_SQL = """
+WITH ev AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at) AS rn
+        FROM db_changes WHERE source_db = 'test' AND source_table = 'orders'
+    ) WHERE rn = 1
+),
+rows AS (
+    SELECT seq, '+I' AS op, "after" AS img FROM ev WHERE op IN ('r', 'c')
+    UNION ALL SELECT seq, '-U', "before" FROM ev WHERE op = 'u'
+    UNION ALL SELECT seq, '+U', "after" FROM ev WHERE op = 'u'
+    UNION ALL SELECT seq, '-D', "before" FROM ev WHERE op = 'd'
+)
+SELECT seq, op AS op_code, op IN ('+I', '+U') AS is_add,
+       CAST(img->>'id' AS BIGINT) AS id, img->>'commodity_id' AS commodity_id,
+       CAST(img->>'order_num' AS INTEGER) AS order_num, img->>'usercode' AS usercode, img->>'status' AS status,
+       CAST(img->>'amount' AS DOUBLE) AS amount, img->>'phone_num' AS phone_num,
+       try_strptime(img->>'create_time', '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS create_time,
+       img->>'addr' AS addr, img->>'order_flag' AS order_flag
+FROM rows
+"""
 TEAM_TABLE_AS_OF_CUTOFF_SQL = _TEAM_STATE_SQL.format(cut=" AND captured_at <= TIMESTAMPTZ '2025-06-02 12:00:00+00'")
 
 
