@@ -54,6 +54,75 @@ SELECT DISTINCT TRY_CAST(id_text AS BIGINT) AS id FROM t
 WHERE id_type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL
 """
 
+# DuckDB statement of the CSV-order decoding over ``order_messages``: fields
+# are cut by a regular expression (a quoted field may hold commas and doubled
+# quotes), unquoted, and empty fields become null.
+CSV_ORDERS_SQL = """
+WITH m AS (
+    SELECT "partition", "offset", "timestamp", decode(value) AS v FROM order_messages
+    WHERE topic = 'order_csv' AND value IS NOT NULL
+),
+raw AS (
+    SELECT "partition", "offset", "timestamp",
+           regexp_extract_all(v || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS r
+    FROM m
+),
+f AS (
+    SELECT "partition", "offset", "timestamp", len(r) AS n,
+           list_transform(r, lambda x: nullif(
+               CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                    THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END, '')) AS f
+    FROM raw
+),
+t AS (
+    SELECT *, TRY_CAST(f[1] AS BIGINT) AS id, TRY_CAST(f[3] AS INTEGER) AS order_num,
+           TRY_CAST(f[6] AS DOUBLE) AS amount,
+           coalesce(try_strptime(f[8], '%Y-%m-%d %H:%M:%S.%f'), try_strptime(f[8], '%Y-%m-%d %H:%M:%S'))::TIMESTAMPTZ AS create_time
+    FROM f
+)
+SELECT "partition", "offset", "timestamp", id, f[2] AS commodity_id, order_num, f[4] AS usercode, f[5] AS status,
+       amount, f[7] AS phone_num, create_time, f[9] AS addr, f[10] AS order_flag
+FROM t
+WHERE n = 10 AND (f[1] IS NULL OR id IS NOT NULL) AND (f[3] IS NULL OR order_num IS NOT NULL)
+  AND (f[6] IS NULL OR amount IS NOT NULL) AND (f[8] IS NULL OR create_time IS NOT NULL)
+"""
+_CSV_VALID = "(" + CSV_ORDERS_SQL + ")"
+TYPED_CSV_ORDERS_SQL = f"""
+SELECT "partition", "offset", id, commodity_id, order_num, usercode, status, amount, phone_num, create_time, addr, order_flag
+FROM {_CSV_VALID}
+"""
+CHANNEL_TOTALS_SQL = f"""
+SELECT order_flag, COUNT(*)::BIGINT AS orders, SUM(order_num)::BIGINT AS quantity, SUM(amount) AS amount
+FROM {_CSV_VALID} GROUP BY order_flag
+"""
+HOURLY_ORDER_TOTALS_SQL = f"""
+SELECT date_trunc('hour', create_time) AS window_start, COUNT(*)::BIGINT AS orders, SUM(order_num)::BIGINT AS quantity,
+       SUM(amount) AS amount, COUNT(DISTINCT status)::BIGINT AS statuses, COUNT(DISTINCT usercode)::BIGINT AS users
+FROM {_CSV_VALID} WHERE create_time IS NOT NULL GROUP BY 1
+"""
+FIRST_MESSAGE_PER_ORDER_SQL = f"""
+SELECT id, commodity_id, order_num, usercode, status, amount, phone_num, create_time, addr, order_flag, copies
+FROM (
+    SELECT *, COUNT(*) OVER (PARTITION BY id)::BIGINT AS copies,
+           row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn
+    FROM {_CSV_VALID} WHERE id IS NOT NULL
+) WHERE rn = 1
+"""
+CHANNEL_RETRACT_VIEW_SQL = f"""
+SELECT "partition", "offset", usercode, order_flag, true AS is_add FROM {_CSV_VALID}
+"""
+ARRIVAL_LAG_PER_MINUTE_SQL = f"""
+SELECT strftime(create_time, '%Y-%m-%d') AS dt, strftime(create_time, '%H') AS h, strftime(create_time, '%M') AS m,
+       COUNT(*)::BIGINT AS "rows", MAX((epoch_us("timestamp") - epoch_us(create_time)) / 1e6) AS max_lag_seconds,
+       COUNT(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(create_time)) / 1e6 > 60)::BIGINT AS late_rows
+FROM {_CSV_VALID} WHERE create_time IS NOT NULL GROUP BY ALL
+"""
+MINUTE_PARTITION_STARTS_SQL = f"""
+SELECT DISTINCT strftime(create_time, '%Y-%m-%d') AS dt, strftime(create_time, '%H') AS h,
+       strftime(create_time, '%M') AS m, date_trunc('minute', create_time) AS partition_start
+FROM {_CSV_VALID} WHERE create_time IS NOT NULL
+"""
+
 # DuckDB statement of the quoted-order decoding over ``order_messages``.
 QUOTED_ORDERS_SQL = """
 WITH m AS (
