@@ -19,6 +19,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefmt import timestamp_label
+from tidepool.sources.orders import CSV_ORDERS_SUBQUERY
+
+
+# DuckDB statements of the watermark replays over the valid CSV orders.
+ARRIVAL_ORDER_WATERMARK_SQL = """
+WITH r AS (SELECT * FROM {valid} WHERE create_time IS NOT NULL),
+wm AS (
+    SELECT *, MAX(create_time) OVER (
+        ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS wm
+    FROM r
+)
+"""
+MINUTE_TOTALS_UNDER_ASCENDING_WATERMARK_SQL = ARRIVAL_ORDER_WATERMARK_SQL + """
+SELECT window_start, COUNT(*) FILTER (WHERE NOT late)::BIGINT AS orders,
+       SUM(amount) FILTER (WHERE NOT late) AS amount, COUNT(*) FILTER (WHERE late)::BIGINT AS dropped
+FROM (
+    SELECT date_trunc('minute', create_time) AS window_start, amount,
+           coalesce(date_trunc('minute', create_time) + INTERVAL 1 MINUTE <= wm, false) AS late
+    FROM wm
+) GROUP BY window_start HAVING COUNT(*) FILTER (WHERE NOT late) > 0
+"""
+LATE_ROWS_PER_PARTITION_SQL = ARRIVAL_ORDER_WATERMARK_SQL + """
+SELECT strftime(create_time, '%Y-%m-%d') AS dt, strftime(create_time, '%H') AS h, strftime(create_time, '%M') AS m,
+       COUNT(*) FILTER (WHERE coalesce(date_trunc('minute', create_time) < wm, false))::BIGINT AS late_rows,
+       COUNT(*)::BIGINT AS "rows"
+FROM wm GROUP BY ALL
+HAVING COUNT(*) FILTER (WHERE coalesce(date_trunc('minute', create_time) < wm, false)) > 0
+"""
+HOURLY_TOTALS_WITH_MINUTE_BATCHES_SQL = """
+WITH r AS (
+    SELECT *, floor(epoch("timestamp") / 60) AS b FROM {valid} WHERE create_time IS NOT NULL
+),
+per AS (SELECT b, MAX(create_time) AS mx FROM r GROUP BY b),
+th AS (
+    SELECT b, MAX(mx) OVER (ORDER BY b RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 3 SECOND AS wm
+    FROM per
+),
+f AS (
+    SELECT date_trunc('hour', create_time) AS window_start, amount,
+           coalesce(date_trunc('hour', create_time) + INTERVAL 1 HOUR <= wm, false) AS late
+    FROM r JOIN th USING (b)
+)
+SELECT window_start, COUNT(*) FILTER (WHERE NOT late)::BIGINT AS orders,
+       SUM(amount) FILTER (WHERE NOT late) AS amount, COUNT(*) FILTER (WHERE late)::BIGINT AS dropped
+FROM f GROUP BY window_start HAVING COUNT(*) FILTER (WHERE NOT late) > 0
+"""
+MINUTE_TOTALS_UNDER_ASCENDING_WATERMARK_SQL = MINUTE_TOTALS_UNDER_ASCENDING_WATERMARK_SQL.replace("{valid}", CSV_ORDERS_SUBQUERY)
+LATE_ROWS_PER_PARTITION_SQL = LATE_ROWS_PER_PARTITION_SQL.replace("{valid}", CSV_ORDERS_SUBQUERY)
+HOURLY_TOTALS_WITH_MINUTE_BATCHES_SQL = HOURLY_TOTALS_WITH_MINUTE_BATCHES_SQL.replace("{valid}", CSV_ORDERS_SUBQUERY)
 
 
 def window_bounds(ts: str, size: str) -> tuple[Column, Column]:

@@ -23,6 +23,58 @@ from tidepool.schemas import ORDER_COLUMNS, ORDER_FIELDS
 from tidepool.sources import orders
 from tidepool.sources.catalog import catalog_table_scan
 
+from tidepool.sources.orders import QUOTED_ORDERS_SQL, CSV_ORDERS_SUBQUERY
+
+# DuckDB statements of what a reader of each loaded table sees (UTC session).
+_MINUTE_KEYS = "strftime({t}, '%Y-%m-%d') AS dt, strftime({t}, '%H') AS h, strftime({t}, '%M') AS m"
+TYPED_ORDER_TABLE_SQL = f"""
+SELECT id, commodity_id, order_num, usercode, status, amount, phone_num, create_time, addr, order_flag,
+       {_MINUTE_KEYS.format(t='create_time')}
+FROM {CSV_ORDERS_SUBQUERY} WHERE create_time IS NOT NULL
+"""
+NARROW_ORDER_TABLE_SQL = f"""
+SELECT usercode, order_flag, {_MINUTE_KEYS.format(t='create_time')} FROM {CSV_ORDERS_SUBQUERY} WHERE create_time IS NOT NULL
+"""
+RAW_ORDER_TABLE_SQL = f"""
+WITH q AS (""" + QUOTED_ORDERS_SQL + """),
+s AS (
+    SELECT q.*, o."timestamp" AS arrival FROM q
+    JOIN order_messages o ON o.topic = 'order_quoted' AND o."partition" = q."partition" AND o."offset" = q."offset"
+)
+SELECT id, commodity_id, order_num, usercode, status, amount, phone_num, arrival AS create_time, addr, order_flag,
+       """ + _MINUTE_KEYS.format(t="arrival") + """
+FROM s
+"""
+USER_AMOUNT_TABLE_SQL = f"""
+SELECT user_id, amount AS order_amount, {_MINUTE_KEYS.format(t='ts')} FROM user_events
+"""
+USER_EVENT_PARTITIONS_SQL = f"""
+SELECT user_id, amount, {_MINUTE_KEYS.format(t='ts')} FROM user_events
+"""
+_LOADED_BY_CUTOFF = f"""
+WITH loaded AS (
+    SELECT * FROM {CSV_ORDERS_SUBQUERY}
+    WHERE create_time IS NOT NULL AND "timestamp" <= TIMESTAMPTZ '2025-06-02 12:00:00+00'
+),
+w AS (SELECT MAX(create_time) AS w FROM loaded)
+"""
+PUBLISHED_ORDER_PARTITIONS_SQL = _LOADED_BY_CUTOFF + f"""
+SELECT DISTINCT {_MINUTE_KEYS.format(t='create_time')} FROM loaded, w WHERE w.w > date_trunc('minute', create_time)
+"""
+PUBLISHED_ORDER_ROWS_SQL = _LOADED_BY_CUTOFF + f"""
+SELECT id, commodity_id, order_num, usercode, status, amount, phone_num, create_time, addr, order_flag,
+       {_MINUTE_KEYS.format(t='create_time')}
+FROM loaded, w WHERE w.w > date_trunc('minute', create_time)
+"""
+PARTITIONS_DUE_SQL = f"""
+WITH parts AS (
+    SELECT DISTINCT {_MINUTE_KEYS.format(t='create_time')}, date_trunc('minute', create_time) AS partition_start
+    FROM {CSV_ORDERS_SUBQUERY} WHERE create_time IS NOT NULL
+),
+w AS (SELECT MAX(create_time) AS w FROM {CSV_ORDERS_SUBQUERY} WHERE "timestamp" <= TIMESTAMPTZ '2025-06-02 12:00:00+00')
+SELECT dt, h, m, partition_start FROM parts, w WHERE w.w > partition_start
+"""
+
 ORDER_DDL = ", ".join(f"{n} {t}" for n, t in ORDER_FIELDS)
 POSITION_DDL = "src_partition int, src_offset bigint"
 POSITIONS = ["src_partition", "src_offset"]

@@ -86,41 +86,41 @@ FROM t
 WHERE n = 10 AND (f[1] IS NULL OR id IS NOT NULL) AND (f[3] IS NULL OR order_num IS NOT NULL)
   AND (f[6] IS NULL OR amount IS NOT NULL) AND (f[8] IS NULL OR create_time IS NOT NULL)
 """
-_CSV_VALID = "(" + CSV_ORDERS_SQL + ")"
+CSV_ORDERS_SUBQUERY = "(" + CSV_ORDERS_SQL + ")"
 TYPED_CSV_ORDERS_SQL = f"""
 SELECT "partition", "offset", id, commodity_id, order_num, usercode, status, amount, phone_num, create_time, addr, order_flag
-FROM {_CSV_VALID}
+FROM {CSV_ORDERS_SUBQUERY}
 """
 CHANNEL_TOTALS_SQL = f"""
 SELECT order_flag, COUNT(*)::BIGINT AS orders, SUM(order_num)::BIGINT AS quantity, SUM(amount) AS amount
-FROM {_CSV_VALID} GROUP BY order_flag
+FROM {CSV_ORDERS_SUBQUERY} GROUP BY order_flag
 """
 HOURLY_ORDER_TOTALS_SQL = f"""
 SELECT date_trunc('hour', create_time) AS window_start, COUNT(*)::BIGINT AS orders, SUM(order_num)::BIGINT AS quantity,
        SUM(amount) AS amount, COUNT(DISTINCT status)::BIGINT AS statuses, COUNT(DISTINCT usercode)::BIGINT AS users
-FROM {_CSV_VALID} WHERE create_time IS NOT NULL GROUP BY 1
+FROM {CSV_ORDERS_SUBQUERY} WHERE create_time IS NOT NULL GROUP BY 1
 """
 FIRST_MESSAGE_PER_ORDER_SQL = f"""
 SELECT id, commodity_id, order_num, usercode, status, amount, phone_num, create_time, addr, order_flag, copies
 FROM (
     SELECT *, COUNT(*) OVER (PARTITION BY id)::BIGINT AS copies,
            row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn
-    FROM {_CSV_VALID} WHERE id IS NOT NULL
+    FROM {CSV_ORDERS_SUBQUERY} WHERE id IS NOT NULL
 ) WHERE rn = 1
 """
 CHANNEL_RETRACT_VIEW_SQL = f"""
-SELECT "partition", "offset", usercode, order_flag, true AS is_add FROM {_CSV_VALID}
+SELECT "partition", "offset", usercode, order_flag, true AS is_add FROM {CSV_ORDERS_SUBQUERY}
 """
 ARRIVAL_LAG_PER_MINUTE_SQL = f"""
 SELECT strftime(create_time, '%Y-%m-%d') AS dt, strftime(create_time, '%H') AS h, strftime(create_time, '%M') AS m,
        COUNT(*)::BIGINT AS "rows", MAX((epoch_us("timestamp") - epoch_us(create_time)) / 1e6) AS max_lag_seconds,
        COUNT(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(create_time)) / 1e6 > 60)::BIGINT AS late_rows
-FROM {_CSV_VALID} WHERE create_time IS NOT NULL GROUP BY ALL
+FROM {CSV_ORDERS_SUBQUERY} WHERE create_time IS NOT NULL GROUP BY ALL
 """
 MINUTE_PARTITION_STARTS_SQL = f"""
 SELECT DISTINCT strftime(create_time, '%Y-%m-%d') AS dt, strftime(create_time, '%H') AS h,
        strftime(create_time, '%M') AS m, date_trunc('minute', create_time) AS partition_start
-FROM {_CSV_VALID} WHERE create_time IS NOT NULL
+FROM {CSV_ORDERS_SUBQUERY} WHERE create_time IS NOT NULL
 """
 
 # DuckDB statement of the quoted-order decoding over ``order_messages``.
