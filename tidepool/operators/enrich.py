@@ -7,6 +7,49 @@ from pyspark.sql import functions as F
 
 from tidepool.schemas import ORDER_COLUMNS
 
+# DuckDB statements of the wide order and its unmatched report: CSV orders
+# with exactly ten fields kept as text, the newest user row, the commodity.
+_TEXT_ORDERS = """
+WITH m AS (
+    SELECT "partition", "offset", decode(value) AS v FROM order_messages
+    WHERE topic = 'order_csv' AND value IS NOT NULL
+),
+raw AS (
+    SELECT "partition", "offset", regexp_extract_all(v || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS r FROM m
+),
+o AS (
+    SELECT "partition", "offset",
+           list_transform(r, lambda x: nullif(
+               CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                    THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END, '')) AS f
+    FROM raw WHERE len(r) = 10
+),
+u AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id
+            ORDER BY updated_at DESC, user_name DESC NULLS LAST, phone DESC NULLS LAST,
+                     email DESC NULLS LAST, grade DESC NULLS LAST
+        ) AS rn FROM users
+    ) WHERE rn = 1
+)
+"""
+WIDE_ORDERS_SQL = _TEXT_ORDERS + """
+SELECT o."partition", o."offset", f[1] AS id, f[2] AS commodity_id, f[3] AS order_num, f[4] AS usercode,
+       f[5] AS status, f[6] AS amount, f[7] AS phone_num, f[8] AS create_time, f[9] AS addr, f[10] AS order_flag,
+       u.user_name, u.user_id, u.phone, u.email, u.grade,
+       c.commodity_name, c.commodity_colour, c.commodity_no, c.description
+FROM o LEFT JOIN u ON u.user_id = o.f[4] LEFT JOIN commodities c ON c.commodity_id = o.f[2]
+"""
+UNMATCHED_WIDE_ORDERS_SQL = _TEXT_ORDERS + """
+SELECT "partition", "offset", f[4] AS usercode, f[2] AS commodity_id,
+       f[4] IS NULL OR f[4] NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) AS user_missing,
+       f[2] IS NULL OR f[2] NOT IN (SELECT commodity_id FROM commodities WHERE commodity_id IS NOT NULL) AS commodity_missing
+FROM o
+WHERE f[4] IS NULL OR f[4] NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+   OR f[2] IS NULL OR f[2] NOT IN (SELECT commodity_id FROM commodities WHERE commodity_id IS NOT NULL)
+"""
+
 # Rows up to which a dimension is shipped to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 1_000_000
 
