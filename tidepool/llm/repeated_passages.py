@@ -163,6 +163,9 @@ def stretches(before: list[bytes], after: list[bytes]) -> Iterator[tuple[int, in
             if len(held[id(at)]) > 1:
                 yield from compare(held[id(at)], at.depth if isinstance(at, Branch) else len(after[at[0]]))
 
+    if len(after) == 2 or len(set(after)) == 1:
+        yield from compare(list(range(len(after))), agreeing(after[0], after[-1]))
+        return
     shallow = ANCHOR + SHALLOW
     groups = list(quicksorted(list(range(len(after))), after, ANCHOR, shallow))
     if len(groups) > 1:
@@ -221,7 +224,12 @@ def compare_anchors(rows: pa.Table) -> pa.Table:
     before, after, place = rows["before"].to_pylist(), rows["after"].to_pylist(), rows["place"].to_pylist()
     at, start, end = [], [], []
     for a, b in zip(cuts, cuts[1:]):
-        for member, left, right in set(stretches(before[a:b], after[a:b])):
+        # All stretches of a member hold its anchor, so together they are one.
+        reach: dict[int, tuple[int, int]] = {}
+        for member, left, right in stretches(before[a:b], after[a:b]):
+            most = reach.get(member, (0, 0))
+            reach[member] = max(most[0], left), max(most[1], right)
+        for member, (left, right) in reach.items():
             at.append(a + member)
             start.append(place[a + member] - left)
             end.append(place[a + member] + right)
