@@ -1,30 +1,22 @@
 """A minute-partitioned ORC mirror holding the current state of a captured table.
 
-A micro-batch of captured events changes only the partitions its row images
-name: the before image holds a changed row's old ``create_time`` (its old
-partition) and the after image its new one.  Per micro-batch:
-
-1. events already applied are dropped: a change log is delivered in log
-   order, so an event at or below the highest log position of the earlier
-   batches is a redelivery (the mark is stored per batch id, so a replayed
-   batch re-applies against the same mark);
-2. the partitions named by the batch's images are collected (partition keys
-   only) and exactly those partitions of the mirror are read;
-3. each touched key's new state is the last of its current row (which
-   carries the log position that stored it) and the batch's touches, a
-   grouped ``max_by``, so the batch's own events may arrive in any order;
-4. those partitions are rebuilt from their untouched rows plus the new
-   states, staged, and written with dynamic partition overwrite; partitions
-   left empty are dropped.
-
-Work per batch grows with the partitions the batch touches, not with the
-table or its history, and replaying a batch changes nothing.
+A log beside the table keeps, for each micro-batch, the keys that it changed:
+the position of the change, the new row and its partition.  Per micro-batch:
+
+1. each key's last touch in the batch is compared with its last one in the
+   log, so events may arrive in any order and any number of times;
+2. the changed keys are added to the log;
+3. the partitions that held these keys, by the log, and those that hold them now
+   are read, rebuilt and staged; only they are overwritten, and those left empty
+   are dropped.
+
+A batch that was stopped goes on from the files that it had finished: its part
+of the log, then the staged copy.  A finished batch changes nothing when it is
+replayed.  The log is read for its narrow columns only.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +25,12 @@ from tidepool.operators.replay import touches
 from tidepool.plans import files, warehouse
 from tidepool.plans.loads import run_stream
 from tidepool.schemas import IMAGE_TIME_FORMAT, ORDER_COLUMNS, ORDER_FIELDS, ORDER_IMAGE_SCHEMA
-from tidepool.sources.changes import dedup_changes
 
-MIRROR_DDL = ", ".join(f"{n} {t}" for n, t in ORDER_FIELDS) + ", change_position bigint"
+MIRROR_DDL = ", ".join(f"{n} {t}" for n, t in ORDER_FIELDS)
 PARTS = list(warehouse.MINUTE_PARTITIONS)
+OLD_SCHEMA = f"struct<{', '.join(f'{c}: string' for c in PARTS)}>"
+ROW_SCHEMA = f"struct<{', '.join(f'{n}: {t}' for n, t in ORDER_FIELDS)}>"
+LOG_SCHEMA = f"key bigint, position bigint, store boolean, row {ROW_SCHEMA}, {', '.join(f'{c} string' for c in PARTS)}, old {OLD_SCHEMA}"
 
 
 def mirror_table(spark: SparkSession, database: str, name: str, db_location: str) -> str:
@@ -59,82 +53,75 @@ class MirrorSink:
         self.spark = spark
         self.table = table
         self.key = key
+        self.log = f"{work}/log"
         self.stage = f"{work}/stage"
-        self.marks = f"{work}/marks"
-        self._last: tuple[int, int | None] | None = None
-        self._stages = 0
-
-    def _mark_before(self, batch_id: int) -> int | None:
-        if self._last is not None and self._last[0] < batch_id:
-            return self._last[1]
-        ids = sorted(int(n[:-5]) for n in files.list_names(self.spark, self.marks) if n.endswith(".json"))
-        earlier = [i for i in ids if i < batch_id]
-        if not earlier:
+        self.done = f"{work}/done"
+
+    def _logged(self, batch_id: int) -> DataFrame | None:
+        """Each key's last change in the batches before ``batch_id``."""
+        names = [n for n in files.list_names(self.spark, self.log) if n.isdigit() and int(n) < batch_id]
+        if not names:
             return None
-        return json.loads(files.read_text(self.spark, f"{self.marks}/{earlier[-1]:020d}.json"))["seq"]
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(*[f"{self.log}/{n}" for n in names])
+        last = F.max_by(F.struct("position", *PARTS), F.col("position")).alias("old")
+        return log.groupBy("key").agg(last)
+
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's last touch of each key, where it is newer than the log's."""
+        t = touches(batch, ORDER_IMAGE_SCHEMA, self.key).where(F.col("_key").isNotNull())
+        position = F.col("seq") * 2 + F.col("sub")
+        last = t.groupBy(F.col("_key").cast("bigint").alias("key")).agg(F.max_by(F.struct(position.alias("position"), "store", "image"), position).alias("new"))
+        rows = last.select("key", "new.position", "new.store", F.struct(*_typed("new.image")).alias("row"))
+        rows = time_partition_keys(rows.withColumn("_at", F.when(F.col("store"), F.col("row.create_time"))), "_at").drop("_at")
+        logged = self._logged(batch_id)
+        if logged is None:
+            return rows.withColumn("old", F.lit(None).cast(OLD_SCHEMA))
+        known = rows.join(logged, "key", "left")
+        return known.where(F.col("old").isNull() | (F.col("position") > F.col("old.position"))).withColumn("old", F.struct(*[F.col(f"old.{c}") for c in PARTS]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, name = self.spark, f"{batch_id:020d}"
+        if files.exists(spark, f"{self.done}/{name}"):
+            return
+        log, stage = f"{self.log}/{name}", f"{self.stage}/{name}"
+        if not files.exists(spark, f"{log}/_SUCCESS"):
+            self._changes(batch, batch_id).write.mode("overwrite").parquet(log)
+        changes = spark.read.schema(LOG_SCHEMA).parquet(log)
+        places = changes.select(*PARTS).union(changes.select(*[F.col(f"old.{c}") for c in PARTS]))
+        parts = [tuple(r) for r in places.where(F.col(PARTS[0]).isNotNull()).distinct().collect()]
+        if parts:
+            if not files.exists(spark, f"{stage}/_SUCCESS"):
+                self._rebuilt(changes, parts).write.mode("overwrite").orc(stage)
+            self._replace(stage, parts)
+        files.touch(spark, f"{self.done}/{name}")
+        if parts:
+            # The staged copy was made by this sink and is now in the table.
+            files.remove_own(spark, stage)
+
+    def _rebuilt(self, changes: DataFrame, parts: list[tuple]) -> DataFrame:
+        """All rows that the given partitions hold after the changes."""
+        current = self.spark.table(self.table)
+        old = current.where(F.struct(*PARTS).isin([F.struct(*[F.lit(v) for v in p]) for p in parts]))
+        kept = old.join(changes.select(F.col("key").alias(self.key)), self.key, "left_anti")
+        new = changes.where(F.col(PARTS[0]).isNotNull()).select("row.*", *PARTS)
+        return kept.select(*current.columns).unionByName(new.select(*current.columns))
+
+    def _replace(self, stage: str, parts: list[tuple]) -> None:
+        """Overwrite the partitions with their staged rows and drop those without any."""
         spark = self.spark
-        mark = self._mark_before(batch_id)
-        events = dedup_changes(batch)
-        if mark is not None:
-            events = events.where(F.col("seq") > F.lit(mark))
-        events = events.persist()
+        staged = spark.read.schema(spark.table(self.table).schema).orc(stage)
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(mode)
+        # Inserting into a table follows this setting; the writer's option of that name has no effect there.
+        spark.conf.set(mode, "dynamic")
         try:
-            self._apply(events)
-            top = events.agg(F.max("seq").alias("s")).collect()[0].s
-            new_mark = max(x for x in (mark, top) if x is not None) if (mark is not None or top is not None) else None
-            files.write_text(spark, f"{self.marks}/{batch_id:020d}.json", json.dumps({"seq": new_mark}))
-            self._last = (batch_id, new_mark)
+            staged.write.insertInto(self.table, overwrite=True)
         finally:
-            events.unpersist()
-
-    def _apply(self, events: DataFrame) -> None:
-        spark = self.spark
-        images = events.select(
-            F.explode(F.array(F.from_json("before", ORDER_IMAGE_SCHEMA), F.from_json("after", ORDER_IMAGE_SCHEMA))).alias("img")
-        ).where(F.col("img").isNotNull())
-        keyed = time_partition_keys(images.select(_typed("img")[ORDER_COLUMNS.index("create_time")]), "create_time")
-        parts = [tuple(r) for r in keyed.where(F.col("create_time").isNotNull()).select(*PARTS).distinct().collect()]
-        t = touches(events, ORDER_IMAGE_SCHEMA, self.key).where(F.col("_key").isNotNull())
-        batch_touches = t.select(
-            "_key", (F.col("seq") * 2 + F.col("sub")).alias("_ord"), "store", F.struct(*_typed("image")).alias("row")
-        )
-        current = spark.table(self.table)
-        if parts:
-            in_parts = F.struct(*[F.col(c) for c in PARTS]).isin([F.struct(*[F.lit(v) for v in p]) for p in parts])
-            old = current.where(in_parts)
-        else:
-            old = current.where(F.lit(False))
-        keys = batch_touches.select("_key").distinct()
-        prior = old.join(keys, old[self.key] == keys["_key"], "left_semi").select(
-            F.col(self.key).alias("_key"), F.col("change_position").alias("_ord"), F.lit(True).alias("store"),
-            F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("row"),
-        )
-        last = (
-            batch_touches.unionByName(prior)
-            .groupBy("_key")
-            .agg(F.max_by(F.struct("store", "_ord", "row"), F.col("_ord")).alias("_s"))
-            .where(F.col("_s.store") & F.col("_s.row.create_time").isNotNull())
-            .select("_s.row.*", F.col("_s._ord").alias("change_position"))
-        )
-        new_rows = time_partition_keys(last, "create_time").select(*current.columns)
-        kept = old.join(keys, old[self.key] == keys["_key"], "left_anti")
-        content = kept.unionByName(new_rows)
-        if self._stages == 0:
-            self._stages = len(files.list_names(spark, self.stage))
-        self._stages += 1
-        stage = f"{self.stage}/{self._stages:08d}"
-        content.write.mode("overwrite").orc(stage)
-        staged = spark.read.schema(current.schema).orc(stage)
-        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True)
+            spark.conf.set(mode, before)
         filled = {tuple(r) for r in staged.select(*PARTS).distinct().collect()}
-        for p in parts:
-            if p not in filled:
-                spec = ", ".join(f"{c} = '{v}'" for c, v in zip(PARTS, p))
-                spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
-        # The staged copy was made by this call and is now in the table.
-        files.remove_own(spark, stage)
+        for p in set(parts) - filled:
+            spec = ", ".join(f"{c} = '{v}'" for c, v in zip(PARTS, p))
+            spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
 
 
 def mirror_load(spark: SparkSession, events: DataFrame, table: str, work: str, checkpoint: str) -> MirrorSink:
