@@ -404,9 +404,9 @@ def run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """A table file of ``folder`` read as a stream (each file of the folder is one arrival)."""
+    """A table of ``folder`` read as a stream; if it is a folder, each of its files is one arrival."""
     configure(spark)
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return topics.stream_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet", schema)
 
 
 def order_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,14 +24,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file (written whole, then closed)."""
+    """Create or replace a small text file.
+
+    The text goes to a temporary name, which then replaces ``path`` in one
+    step, so a reader finds the old text or the new one, never a part.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    part = jvm.org.apache.hadoop.fs.Path(f"{path}.part")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(part), fs.makeQualified(p), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

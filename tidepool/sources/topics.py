@@ -7,12 +7,12 @@ can sit in Parquet, so one set of jobs serves both.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.plans.files import is_folder
 from tidepool.schemas import FRAME_SCHEMA
 
 LATEST = "latest"
@@ -60,6 +60,22 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FRAME_SCHEMA).parquet(path)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: a folder of files, each one arrival, or a single file.
+
+    The file source lists folders, so a single file is read through its folder
+    with a name filter.  The table's own file system says which of the two it is.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = path.rstrip("/")
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or ".")
+
+
 def stream_frames(
     spark: SparkSession,
     path: str | None = None,
@@ -72,8 +88,7 @@ def stream_frames(
     With ``kafka`` options (``kafka.bootstrap.servers``, ``subscribe``,
     ``startingOffsets`` ...) this is Spark's Kafka source.  Otherwise ``path``
     is Parquet frames: a folder of files, each file one arrival, or a single
-    file (read through its folder with a glob filter, since the file source
-    lists folders).
+    file.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka")
@@ -82,13 +97,7 @@ def stream_frames(
         return reader.load().select(*[c.split(" ")[0] for c in FRAME_SCHEMA.split(", ")])
     if path is None:
         raise ValueError("either a path or kafka options are required")
-    reader = spark.readStream.schema(FRAME_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder or ".")
-    return reader.parquet(path)
+    return stream_parquet(spark, path, FRAME_SCHEMA, max_files_per_trigger)
 
 
 def topic_text_scan(frames: DataFrame, topic: str = "order_csv") -> DataFrame:
