@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.jsontext import is_one_object
 from tidepool.functions.codes import change_label
 from tidepool.functions.timefmt import DAY_COMPACT, parse_event_time, time_partition_keys
 from tidepool.plans import warehouse
@@ -69,11 +70,19 @@ def changelog_messages(
     )
 
 
+def in_change_order(messages: DataFrame) -> DataFrame:
+    """Messages with each key's in one task, sorted by their ``offset``."""
+    return messages.repartition("key").sortWithinPartitions("key", "offset")
+
+
 def write_topic(messages: DataFrame, kafka: dict[str, str], checkpoint: str | None = None):
     """Send messages (``key``, ``value`` text) to a Kafka topic; a stream needs a checkpoint.
 
     ``kafka`` holds the sink options (``kafka.bootstrap.servers``, ``topic``).
+    A bounded set of messages is sent in change order for each key.
     """
+    if not messages.isStreaming:
+        messages = in_change_order(messages)
     out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if out.isStreaming:
         writer = out.writeStream.format("kafka").option("checkpointLocation", checkpoint)
@@ -101,13 +110,13 @@ def team_changelog_messages(events: DataFrame, topic_partitions: int = TOPIC_PAR
     return changelog_messages(rows, ["team_id"], TEAM_COLUMNS, CHANGELOG_TOPIC, topic_partitions)
 
 
-def publish_changelog(spark: SparkSession, events: DataFrame, topic_location: str, checkpoint: str, dedup_delay: str = "1 hour") -> None:
+def publish_changelog(spark: SparkSession, events: DataFrame, topic_location: str, checkpoint: str) -> None:
     """Query 1: captured team events (a stream) to changelog messages in the topic stand-in.
 
-    A redelivered event (same seq) is dropped by streaming de-duplication
-    whose state is bounded by a watermark on the capture time.
+    A redelivered event (same seq) is dropped however late it comes, and an
+    event captured long ago is kept.  The state is one log position per event.
     """
-    deduped = events.withWatermark("captured_at", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
+    deduped = events.dropDuplicates(["seq"])
     msgs = team_changelog_messages(deduped).select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -142,7 +151,7 @@ def decode_history_rows(msgs: DataFrame) -> DataFrame:
         *[parsed["data"][c].alias(c) for c in TEAM_COLUMNS],
         parsed["op"].alias("op_code"),
         F.when(text.isNull(), F.lit("null value"))
-        .when(parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("malformed json"))
+        .when(parsed.isNull() | parsed["_corrupt"].isNotNull() | ~is_one_object(text), F.lit("malformed json"))
         .alias("_bad"),
     )
     created = parse_event_time(F.col("create_time"), IMAGE_TIME_FORMAT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.jsontext import is_one_object
 from tidepool.schemas import CHANGELOG_MESSAGE_SCHEMA, TEAM_COLUMNS
 from tidepool.sources.orders import decode_once
 
@@ -64,7 +65,7 @@ def decode_changelog(frames: DataFrame) -> DataFrame:
     )
     reject = (
         F.when(text.isNull(), F.lit("null value"))
-        .when(parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("malformed json"))
+        .when(parsed.isNull() | parsed["_corrupt"].isNotNull() | ~is_one_object(text), F.lit("malformed json"))
     )
     return decode_once(
         frames.select(

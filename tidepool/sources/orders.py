@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.jsontext import is_one_object
 from tidepool.functions.timefmt import parse_event_time
 from tidepool.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
@@ -301,7 +302,7 @@ def _json_parts(text: Column, schema: str = JSON_ORDER_SCHEMA) -> tuple[list[Col
     )
     reject = (
         F.when(text.isNull(), F.lit("null value"))
-        .when(parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("malformed json"))
+        .when(parsed.isNull() | parsed["_corrupt"].isNotNull() | ~is_one_object(text), F.lit("malformed json"))
         .when(time_bad, F.lit("bad create_time"))
     )
     return out, reject
