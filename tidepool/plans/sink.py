@@ -152,22 +152,26 @@ class PartitionPublisher:
         return state
 
     def _layout(self, rows: DataFrame, stats: list) -> DataFrame:
-        """Hash-partition on the partition keys, splitting hot partitions by a position salt."""
-        hot = []
-        pieces = 0
-        for r in stats:
-            k = max(1, -(-r["_n"] // self.rows_per_file))
-            pieces += k
-            if k > 1:
-                hot.append(([r[c] for c in self.partition_cols], k))
-        salt = F.lit(0)
-        for values, k in hot:
-            match = F.lit(True)
-            for c, v in zip(self.partition_cols, values):
-                match = match & F.col(c).eqNullSafe(F.lit(v))
-            salt = F.when(match, F.pmod(F.xxhash64(*self.position_cols), F.lit(k))).otherwise(salt)
-        tasks = max(1, min(pieces, 4 * self.spark.sparkContext.defaultParallelism))
-        return rows.repartition(tasks, *[F.col(c) for c in self.partition_cols], salt)
+        """Hash-partition on the partition keys, splitting hot partitions by a position salt.
+
+        The pieces of each hot partition come from a small table, one row per
+        hot partition.  The number of tasks grows with the batch's rows.
+        """
+        pieces = [(*[r[c] for c in self.partition_cols], -(-r["_n"] // self.rows_per_file)) for r in stats]
+        hot = [p for p in pieces if p[-1] > 1]
+        total = sum(p[-1] for p in pieces)
+        spread = min(total, 4 * self.spark.sparkContext.defaultParallelism)
+        tasks = max(1, spread, 2 * sum(r["_n"] for r in stats) // self.rows_per_file)
+        keys = [F.col(c) for c in self.partition_cols]
+        if not hot:
+            return rows.repartition(tasks, *keys)
+        names = [f"_hot_{c}" for c in self.partition_cols]
+        # Built in the batch's own session: a stream's batches have one.
+        table = rows.sparkSession.createDataFrame(hot, ", ".join([*[f"{n} string" for n in names], "_pieces bigint"]))
+        match = [F.col(c).cast("string").eqNullSafe(F.col(n)) for c, n in zip(self.partition_cols, names)]
+        joined = rows.join(F.broadcast(table), match, "left")
+        salt = F.pmod(F.xxhash64(*self.position_cols), F.coalesce("_pieces", F.lit(1)))
+        return joined.withColumn("_salt", salt).repartition(tasks, *keys, "_salt").drop("_salt", "_pieces", *names)
 
     def _missing_rows(self, batch: DataFrame, touched: list[list[str]]) -> DataFrame:
         keys = ["/".join("" if v is None else str(v) for v in p) for p in touched]
