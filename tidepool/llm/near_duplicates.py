@@ -162,8 +162,10 @@ def similar_pairs(texts: DataFrame, least: float) -> DataFrame:
 def with_class(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """``key`` and ``class_id``, the smallest key among a row's direct and indirect near-duplicates.
 
-    Equal texts share one sketch and are never compared.  Rows with a null key
-    or without words are in no class but their own: their ``class_id`` is ``key``.
+    Equal texts share one sketch and are never compared.  Rows without words
+    are in no class but their own: their ``class_id`` is ``key``.  A row with a
+    null key only joins the class of an equal text.  Rows with one key are taken
+    for one document, and one of their texts is compared.
     """
     sketch = F.arrow_udf(sketches, SKETCH).asNondeterministic()
     keyed = docs.select(F.col(key).alias("id"), F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.md5(F.col(text).cast("binary"))).alias("same"), F.col(text).alias("whole"))
