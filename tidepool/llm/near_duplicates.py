@@ -19,7 +19,8 @@ from tidepool.llm.word_arrays import FACTOR, mixed, spans, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares a band with a chance of 0.99995
-SKETCH = "struct<bands:array<bigint>,shingles:binary>"
+FURTHER = 2  # registers that split a bucket's rest in each round
+SKETCH = "struct<bands:array<bigint>,marks:binary,shingles:binary>"
 CHUNK_CHARS = 2_000_000
 
 
@@ -63,8 +64,8 @@ def registers(keys: np.ndarray, owner: np.ndarray, counts: np.ndarray, texts: in
 
 
 def sketches(texts: pa.Array) -> pa.Array:
-    """Band keys and packed sorted shingles of each text; null without words."""
-    values, bands, packed = texts.to_pylist(), [], []
+    """Band keys, a byte of each register and packed sorted shingles of each text; null without words."""
+    values, bands, marks, packed = texts.to_pylist(), [], [], []
     for start, stop in spans((len(text or "") for text in values), CHUNK_CHARS):
         keys, owner = shingles(values[start:stop])
         order = np.lexsort((keys, owner))
@@ -72,6 +73,7 @@ def sketches(texts: pa.Array) -> pa.Array:
         new = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])))[: len(keys)])
         counts = np.diff(np.concatenate((new, [len(keys)]))).astype(np.float64)
         arrived = registers(keys[new], owner[new], counts, stop - start)
+        marks += [row.tobytes() for row in arrived.astype(np.uint8)]
         band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), arrived.shape[:2])
         for row in range(ROWS):
             band = mixed(band * FACTOR + arrived[:, :, row])
@@ -80,7 +82,7 @@ def sketches(texts: pa.Array) -> pa.Array:
         bands += [row.tolist() if a < b else None for row, a, b in zip(band.view(np.int64), ends, ends[1:])]
         packed += [short[a:b].tobytes() if a < b else None for a, b in zip(ends, ends[1:])]
     mask = pa.array([row is None for row in bands], pa.bool_())
-    return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary())], ["bands", "shingles"], mask=mask)
+    return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(packed, pa.binary())], ["bands", "marks", "shingles"], mask=mask)
 
 
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -130,21 +132,25 @@ def similar_pairs(texts: DataFrame, least: float) -> DataFrame:
 
     Pairs are not formed within a band's bucket.  Its most central text, the
     one that shares buckets with the most others, is compared with all of them.
-    Those that don't match it form the next round's buckets, until none has two.
+    Those that don't match it are split by two further registers and form the
+    next round's buckets, until none has two.  Texts that share only a passage
+    part within a few rounds; a similar pair stays together with a chance of
+    0.64 a round in each of its buckets.
     """
     rows = cut(texts, "sketches")
-    members = rows.select("id", F.explode("sketch.bands").alias("bucket"))
+    members = rows.select("id", F.posexplode("sketch.bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = cut(members.join(shared, "bucket"), "buckets")
     weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    members = cut(members.join(weights, "id").select("bucket", "id", "weight"), "buckets")
+    members = cut(members.join(weights, "id").select("bucket", "band", "id", "weight"), "buckets")
     packed = rows.select("id", F.col("sketch.shingles").alias("shingles"))
     alike = F.arrow_udf(similarity, "double")
-    links = None
+    marks = rows.select("id", F.concat("sketch.marks", "sketch.marks").alias("marks"))
+    links, used = None, ROWS
     while not members.isEmpty():
         centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"), F.count("*").alias("size"))
         pairs = members.join(centres.where("size > 1"), "bucket").where("id != centre")
-        pairs = cut(pairs.select("bucket", "id", "weight", "centre"), "pairs")
+        pairs = cut(pairs.select("bucket", "band", "id", "weight", "centre"), "pairs")
         compared = (
             pairs.select("id", "centre").distinct().join(packed, "id")
             .join(packed.toDF("centre", "others"), "centre")
@@ -154,7 +160,10 @@ def similar_pairs(texts: DataFrame, least: float) -> DataFrame:
         )
         matched = cut(compared.select("id", "centre"), "matched")
         links = matched if links is None else links.unionByName(matched)
-        members = cut(pairs.join(matched, ["id", "centre"], "left_anti").select("bucket", "id", "weight"), "buckets")
+        rest = pairs.join(matched, ["id", "centre"], "left_anti").join(marks, "id")
+        further = F.substring("marks", (F.col("band") * ROWS + used) % (BANDS * ROWS) + 1, F.lit(FURTHER))
+        members = cut(rest.select(F.xxhash64("bucket", further).alias("bucket"), "band", "id", "weight"), "buckets")
+        used += FURTHER
     ids = (F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high"))
     return links.select(*ids) if links is not None else rows.select(F.col("id").alias("low"), F.col("id").alias("high")).where("false")
 
