@@ -14,6 +14,11 @@ Every byte within a 400-byte string that also starts elsewhere is removed.
 
 Texts are dealt into blocks of bounded size, copies collapsed.  Only anchors and
 their surroundings travel between blocks.
+
+An anchor in very many places, as in a licence or a line repeated without end,
+would make one group too large to sort.  There, each block sends one hash for
+each different 400-byte string around the anchor, and gets back those that
+occur twice.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +39,7 @@ LENGTH = 400
 ANCHOR = 128
 SHALLOW = 16  # bytes after the anchor that the quicksort looks at
 BLOCK_BYTES = 8_000_000
+FREQUENT = 10_000  # places of one anchor that are sorted together at most
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -44,13 +51,26 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
+def string_hashes(text: bytes, length: int) -> np.ndarray:
+    """A hash of the string of ``length`` bytes at each place of a text that has as many or more.
+
+    Hashes of strings of 1, 2, 4... bytes are joined as the binary digits of ``length`` say.
+    """
+    part, factor, size = CODES[np.frombuffer(text, np.uint8)], np.array([FACTOR]), 1
+    whole, scale = None, np.ones(1, np.uint64)
+    while True:
+        if length & size:
+            whole = part if whole is None else part[: len(whole) - size] * scale + whole[size:]
+            scale = scale * factor
+        if size * 2 > length:
+            return mixed(whole)
+        part = part[:-size] * factor + part[size:]
+        factor, size = factor * factor, size * 2
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of a text of LENGTH bytes or more."""
-    hashes, factor, size = CODES[np.frombuffer(text, np.uint8)], FACTOR, 1
-    while size < ANCHOR:
-        hashes = hashes[:-size] * factor + hashes[size:]
-        factor, size = factor * factor, size * 2
-    hashes = mixed(hashes)
+    hashes = string_hashes(text, ANCHOR)
     width = LENGTH - ANCHOR + 1
     lowest = sliding(hashes, width, np.minimum)
     # A hash is the lowest of some window that holds it if the highest of these windows' lowest hashes is its own.
@@ -207,18 +227,53 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pydict({"anchor": hashes, "block": np.full(size, block), "same": [same] * size, "place": places.astype(np.int64)})
 
 
+def strings_around(texts: dict[str, bytes], places: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different LENGTH-byte strings that hold an anchor, and how often each occurs."""
+    held: dict[str, list[int]] = {}
+    for same, place in zip(places["same"].to_pylist(), places["place"].to_pylist()):
+        held.setdefault(same, []).append(place)
+    found = [np.zeros(0, np.uint64)]
+    for same, at in held.items():
+        hashes, at = string_hashes(texts[same], LENGTH), np.array(at)
+        change = np.zeros(len(hashes) + 1, np.int64)
+        np.add.at(change, np.maximum(at - LENGTH + ANCHOR, 0), 1)
+        np.add.at(change, np.minimum(at + 1, len(hashes)), -1)
+        found.append(hashes[change[:-1].cumsum() > 0])
+    return np.unique(np.concatenate(found), return_counts=True)
+
+
 def surroundings(blocks: pa.Table, places: pa.Table) -> pa.Table:
-    """What precedes and follows each anchor of a block's texts."""
+    """What precedes and follows each anchor of a block's texts.
+
+    For frequent anchors there is a row without a text for each different
+    string around them: its hash as ``anchor`` and its count as ``place``.
+    """
     texts = by_hash([text for row in blocks["texts"].to_pylist() for text in row]) if places.num_rows else {}
+    frequent = places.filter(places["frequent"])
+    places = places.filter(pc.invert(places["frequent"]))
     rows = list(zip(places["same"].to_pylist(), places["place"].to_pylist()))
     before = [texts[same][max(0, place - LENGTH + ANCHOR) : place][::-1] for same, place in rows]
     after = [texts[same][place : place + LENGTH] for same, place in rows]
-    return places.select(["anchor", "block", "same", "place"]).append_column("before", pa.array(before, pa.binary())).append_column("after", pa.array(after, pa.binary()))
+    sorted_later = places.select(["anchor", "block", "same", "place"]).append_column("before", pa.array(before, pa.binary())).append_column("after", pa.array(after, pa.binary()))
+    if not frequent.num_rows:
+        return sorted_later
+    hashes, counts = strings_around(texts, frequent)
+    counted = {"anchor": hashes.view(np.int64), "block": np.full(len(hashes), frequent["block"][0].as_py()), "place": counts}
+    nothing = {name: pa.nulls(len(hashes), sorted_later.schema.field(name).type) for name in ("same", "before", "after")}
+    return pa.concat_tables([sorted_later, pa.table(counted | nothing).select(sorted_later.column_names).cast(sorted_later.schema)])
+
+
+def repeated_strings(rows: pa.Table) -> pa.Table:
+    """The strings that occur twice or more over all blocks: a row without a text for each block, with the hash as ``start``."""
+    _, group = np.unique(rows["anchor"].to_numpy(), return_inverse=True)
+    twice = rows.filter(pa.array(np.bincount(group, rows["place"].to_numpy())[group] > 1))
+    return twice.select(["block", "same", "anchor"]).rename_columns(["block", "same", "start"]).append_column("end", pa.nulls(twice.num_rows, pa.int64()))
 
 
 def compare_anchors(rows: pa.Table) -> pa.Table:
-    """The repeated stretches around the anchors of one part of all hashes."""
-    rows = rows.sort_by("anchor")
+    """The repeated stretches around the anchors of one part of all hashes, and the part's repeated strings."""
+    strings = repeated_strings(rows.filter(pc.is_null(rows["same"])))
+    rows = rows.filter(pc.is_valid(rows["same"])).sort_by("anchor")
     hashes = rows["anchor"].to_numpy()
     cuts = [0, *(np.flatnonzero(hashes[1:] != hashes[:-1]) + 1).tolist(), len(hashes)]
     before, after, place = rows["before"].to_pylist(), rows["after"].to_pylist(), rows["place"].to_pylist()
@@ -234,14 +289,28 @@ def compare_anchors(rows: pa.Table) -> pa.Table:
             start.append(place[a + member] - left)
             end.append(place[a + member] + right)
     found = rows.select(["block", "same"]).take(pa.array(at, pa.int64()))
-    return found.append_column("start", pa.array(start, pa.int64())).append_column("end", pa.array(end, pa.int64()))
+    return pa.concat_tables([found.append_column("start", pa.array(start, pa.int64())).append_column("end", pa.array(end, pa.int64())), strings])
+
+
+def places_of(strings: np.ndarray, text: bytes) -> Iterator[tuple[int, int]]:
+    """The stretches of a text covered by strings with the given sorted hashes."""
+    hashes = string_hashes(text, LENGTH)
+    at = np.flatnonzero(strings[np.minimum(np.searchsorted(strings, hashes), len(strings) - 1)] == hashes)
+    if len(at):
+        gaps = np.flatnonzero(np.diff(at) > 1)
+        yield from zip(at[np.concatenate(([0], gaps + 1))].tolist(), (at[np.concatenate((gaps, [len(at) - 1]))] + LENGTH).tolist())
 
 
 def cleaned(blocks: pa.Table, found: pa.Table) -> pa.Table:
     """Sizes and digest of what is left of each text of a block that has repeated stretches."""
     texts = by_hash([text for row in blocks["texts"].to_pylist() for text in row]) if found.num_rows else {}
+    strings = np.sort(found.filter(pc.is_null(found["same"]))["start"].to_numpy().view(np.uint64))
+    found = found.filter(pc.is_valid(found["same"]))
+    stretched = list(zip(*(found[name].to_pylist() for name in ("same", "start", "end"))))
+    if len(strings):
+        stretched += [(same, *place) for same, text in texts.items() for place in places_of(strings, text)]
     out, spans = [], {}
-    for same, start, end in sorted(zip(*(found[name].to_pylist() for name in ("same", "start", "end")))):
+    for same, start, end in sorted(stretched):
         own = spans.setdefault(same, [])
         if own and start <= own[-1][1]:
             own[-1][1] = max(own[-1][1], end)
@@ -254,7 +323,7 @@ def cleaned(blocks: pa.Table, found: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(out, pa.schema([("same", pa.string()), ("removed", pa.int64()), ("spans", pa.int64()), ("kept", pa.string())]))
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """Per row: ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept_sha256``.
 
     A null text is empty.  Texts under 400 bytes lose nothing; longer texts that
@@ -268,8 +337,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", bl
     dealt = long_rows.groupBy(F.pmod(F.xxhash64("same"), F.lit(blocks)).alias("block")).agg(F.collect_set("text").alias("texts"))
     found = dealt.mapInArrow(find_anchors, "anchor long, block long, same string, place long")
     place = F.xxhash64("same", "place")
-    repeated = found.groupBy("anchor").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other").select("anchor")
-    around = dealt.groupBy("block").cogroup(found.join(repeated, "anchor", "left_semi").groupBy("block"))
+    repeated = found.groupBy("anchor").agg(F.min(place).alias("one"), F.max(place).alias("other"), (F.count("*") > frequent).alias("frequent")).where("one != other")
+    around = dealt.groupBy("block").cogroup(found.join(repeated.select("anchor", "frequent"), "anchor").groupBy("block"))
     around = around.applyInArrow(surroundings, "anchor long, block long, same string, place long, before binary, after binary")
     part = F.pmod(F.col("anchor"), F.lit(blocks)).alias("part")
     stretched = around.groupBy(part).applyInArrow(compare_anchors, "block long, same string, start long, end long")
