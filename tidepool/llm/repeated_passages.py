@@ -153,6 +153,17 @@ def blind_trie(members: list[int], texts: list[bytes]) -> Branch | list[int]:
     return root
 
 
+def agreeing_before(members: list[int], before: list[bytes], depth: int) -> Iterator[tuple[int, int, int]]:
+    """The stretches of members that agree on ``depth`` bytes from the anchor on, as `stretches` gives them."""
+    order, need = sorted(members, key=before.__getitem__), LENGTH - depth
+    texts = [before[member] for member in order]
+    # Most neighbours part too soon to matter, which one comparison shows.
+    shared = [0, *(agreeing(a, b) if a[:need] == b[:need] else 0 for a, b in zip(texts, texts[1:])), 0]
+    for member, left, right in zip(order, shared, shared[1:]):
+        if max(left, right) >= need:
+            yield member, max(left, right), depth
+
+
 def stretches(before: list[bytes], after: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """``(member, left, right)``: bytes on both sides of an anchor that a member shares with another, LENGTH or more.
 
@@ -160,13 +171,6 @@ def stretches(before: list[bytes], after: list[bytes]) -> Iterator[tuple[int, in
     from the anchor on.
     """
 
-    def compare(members: list[int], depth: int) -> Iterator[tuple[int, int, int]]:
-        order = sorted(members, key=before.__getitem__)
-        shared = [0, *(agreeing(before[a], before[b]) for a, b in zip(order, order[1:])), 0]
-        for member, left, right in zip(order, shared, shared[1:]):
-            if max(left, right) + depth >= LENGTH:
-                yield member, max(left, right), depth
-
     def visit(node: Branch | list[int]) -> Iterator[tuple[int, int, int]]:
         waiting, branches = [node], []
         while waiting:
@@ -181,10 +185,17 @@ def stretches(before: list[bytes], after: list[bytes]) -> Iterator[tuple[int, in
             else:
                 held[id(at)] = at
             if len(held[id(at)]) > 1:
-                yield from compare(held[id(at)], at.depth if isinstance(at, Branch) else len(after[at[0]]))
-
-    if len(after) == 2 or len(set(after)) == 1:
-        yield from compare(list(range(len(after))), agreeing(after[0], after[-1]))
+                yield from agreeing_before(held[id(at)], before, at.depth if isinstance(at, Branch) else len(after[at[0]]))
+                # Of members with the same bytes before, one is enough to compare with others further up: none of them can gain there.
+                held[id(at)] = list({before[member]: member for member in held[id(at)]}.values())
+
+    if len(after) == 2:
+        left, right = agreeing(*before), agreeing(*after)
+        if left + right >= LENGTH:
+            yield from ((0, left, right), (1, left, right))
+        return
+    if len(set(after)) == 1:
+        yield from agreeing_before(list(range(len(after))), before, len(after[0]))
         return
     shallow = ANCHOR + SHALLOW
     groups = list(quicksorted(list(range(len(after))), after, ANCHOR, shallow))
@@ -206,9 +217,7 @@ def shallow_stretches(before: list[bytes], after: list[bytes], most: int) -> Ite
                 groups.setdefault(text[ANCHOR:depth] + before[member][: LENGTH - depth], []).append(member)
         for members in groups.values():
             if len(members) > 1 and len({after[member][depth : depth + 1] for member in members}) > 1:
-                order = sorted(members, key=before.__getitem__)
-                shared = [0, *(agreeing(before[a], before[b]) for a, b in zip(order, order[1:])), 0]
-                yield from ((member, max(a, b), depth) for member, a, b in zip(order, shared, shared[1:]))
+                yield from agreeing_before(members, before, depth)
 
 
 def by_hash(texts: list[str]) -> dict[str, bytes]:
@@ -218,49 +227,53 @@ def by_hash(texts: list[str]) -> dict[str, bytes]:
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of the texts of each block."""
+    """The different anchors of each block, and how many places each has there."""
     for batch in batches:
         for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-            for same, text in by_hash(texts.as_py()).items():
-                places, hashes = anchors(text)
-                size = len(places)
-                yield pa.RecordBatch.from_pydict({"anchor": hashes, "block": np.full(size, block), "same": [same] * size, "place": places.astype(np.int64)})
-
-
-def strings_around(texts: dict[str, bytes], places: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the different LENGTH-byte strings that hold an anchor, and how often each occurs."""
-    held: dict[str, list[int]] = {}
-    for same, place in zip(places["same"].to_pylist(), places["place"].to_pylist()):
-        held.setdefault(same, []).append(place)
-    found = [np.zeros(0, np.uint64)]
-    for same, at in held.items():
-        hashes, at = string_hashes(texts[same], LENGTH), np.array(at)
-        change = np.zeros(len(hashes) + 1, np.int64)
-        np.add.at(change, np.maximum(at - LENGTH + ANCHOR, 0), 1)
-        np.add.at(change, np.minimum(at + 1, len(hashes)), -1)
-        found.append(hashes[change[:-1].cumsum() > 0])
-    return np.unique(np.concatenate(found), return_counts=True)
-
-
-def surroundings(blocks: pa.Table, places: pa.Table) -> pa.Table:
-    """What precedes and follows each anchor of a block's texts.
+            hashes, times = np.unique(np.concatenate([anchors(text.encode("utf-8"))[1] for text in texts.as_py()]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"anchor": hashes, "block": np.full(len(hashes), block), "times": times})
+
+
+def strings_around(text: bytes, places: np.ndarray) -> np.ndarray:
+    """Hashes of the LENGTH-byte strings of a text that hold one of the anchors at ``places``."""
+    if not len(places):
+        return np.zeros(0, np.uint64)
+    hashes = string_hashes(text, LENGTH)
+    change = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(change, np.maximum(places - LENGTH + ANCHOR, 0), 1)
+    np.add.at(change, np.minimum(places + 1, len(hashes)), -1)
+    return hashes[change[:-1].cumsum() > 0]
+
+
+def surroundings(blocks: pa.Table, repeated: pa.Table) -> pa.Table:
+    """What precedes and follows each repeated anchor in a block's texts.
 
     For frequent anchors there is a row without a text for each different
     string around them: its hash as ``anchor`` and its count as ``place``.
     """
-    texts = by_hash([text for row in blocks["texts"].to_pylist() for text in row]) if places.num_rows else {}
-    frequent = places.filter(places["frequent"])
-    places = places.filter(pc.invert(places["frequent"]))
-    rows = list(zip(places["same"].to_pylist(), places["place"].to_pylist()))
-    before = [texts[same][max(0, place - LENGTH + ANCHOR) : place][::-1] for same, place in rows]
-    after = [texts[same][place : place + LENGTH] for same, place in rows]
-    sorted_later = places.select(["anchor", "block", "same", "place"]).append_column("before", pa.array(before, pa.binary())).append_column("after", pa.array(after, pa.binary()))
-    if not frequent.num_rows:
-        return sorted_later
-    hashes, counts = strings_around(texts, frequent)
-    counted = {"anchor": hashes.view(np.int64), "block": np.full(len(hashes), frequent["block"][0].as_py()), "place": counts}
-    nothing = {name: pa.nulls(len(hashes), sorted_later.schema.field(name).type) for name in ("same", "before", "after")}
-    return pa.concat_tables([sorted_later, pa.table(counted | nothing).select(sorted_later.column_names).cast(sorted_later.schema)])
+    repeated = repeated.sort_by("anchor")
+    known, frequent = repeated["anchor"].to_numpy(), repeated["frequent"].to_numpy()
+    texts = by_hash([text for row in blocks["texts"].to_pylist() for text in row]) if len(known) else {}
+    anchor, same, place, before, after, strings = [], [], [], [], [], [np.zeros(0, np.uint64)]
+    for name, text in texts.items():
+        places, hashes = anchors(text)
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        found = known[at] == hashes
+        strings.append(strings_around(text, places[found & frequent[at]]))
+        sorted_later = found & ~frequent[at]
+        own = places[sorted_later].tolist()
+        anchor += hashes[sorted_later].tolist()
+        same += [name] * len(own)
+        place += own
+        before += [text[max(0, start - LENGTH + ANCHOR) : start][::-1] for start in own]
+        after += [text[start : start + LENGTH] for start in own]
+    hashes, counts = np.unique(np.concatenate(strings), return_counts=True)
+    nothing = [None] * len(hashes)
+    columns = [anchor + hashes.view(np.int64).tolist(), same + nothing, place + counts.tolist(), before + nothing, after + nothing]
+    kinds = [("anchor", pa.int64()), ("same", pa.string()), ("place", pa.int64()), ("before", pa.binary()), ("after", pa.binary())]
+    out = pa.table(columns, pa.schema(kinds))
+    block = blocks["block"][0].as_py() if blocks.num_rows else None
+    return out.add_column(1, "block", pa.array([block] * len(out), pa.int64()))
 
 
 def repeated_strings(rows: pa.Table) -> pa.Table:
@@ -335,10 +348,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", bl
     blocks = (long_rows.agg(F.sum("n_bytes")).first()[0] or 0) // block_bytes + 1
     # Collecting sets joins the copies of a text before they are shuffled.
     dealt = long_rows.groupBy(F.pmod(F.xxhash64("same"), F.lit(blocks)).alias("block")).agg(F.collect_set("text").alias("texts"))
-    found = dealt.mapInArrow(find_anchors, "anchor long, block long, same string, place long")
-    place = F.xxhash64("same", "place")
-    repeated = found.groupBy("anchor").agg(F.min(place).alias("one"), F.max(place).alias("other"), (F.count("*") > frequent).alias("frequent")).where("one != other")
-    around = dealt.groupBy("block").cogroup(found.join(repeated.select("anchor", "frequent"), "anchor").groupBy("block"))
+    # Both uses of the anchors read all columns, so that Spark finds and shuffles them once.
+    found = dealt.mapInArrow(find_anchors, "anchor long, block long, times long").repartition("anchor")
+    places = found.groupBy("anchor").agg(F.sum(F.when(F.col("block").isNotNull(), F.col("times"))).alias("places")).where("places > 1")
+    repeated = found.join(places.select("anchor", (F.col("places") > frequent).alias("frequent")), "anchor")
+    around = dealt.groupBy("block").cogroup(repeated.groupBy("block"))
     around = around.applyInArrow(surroundings, "anchor long, block long, same string, place long, before binary, after binary")
     part = F.pmod(F.col("anchor"), F.lit(blocks)).alias("part")
     stretched = around.groupBy(part).applyInArrow(compare_anchors, "block long, same string, start long, end long")
