@@ -20,6 +20,7 @@ from tidepool.llm.tables import table
 MATCH = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 CHARS_PER_EDIT = 10
 ITEM_BLOCK_CHARS = 4_000_000
+FRAGMENT = 4  # characters
 
 
 def plain(text: str | None) -> str:
@@ -66,6 +67,14 @@ class _Items:
         for piece, found in places.items():
             self.pieces.add_word(piece, (len(piece), found))
         self.pieces.make_automaton()
+        # An edit spoils one fragment at most, so a match holds all others.
+        self.fragments = [[text[i : i + FRAGMENT] for i in range(0, len(text) - FRAGMENT + 1, FRAGMENT)] for _, text, _ in self.items]
+
+    def nearest(self, n: int, text: str) -> tuple[int, int] | None:
+        """`nearest` for an item, unless too few of its fragments are in ``text`` for a match."""
+        _, item, most = self.items[n]
+        fragments = self.fragments[n]
+        return nearest(item, text, most) if sum(map(text.__contains__, fragments)) >= len(fragments) - most else None
 
     def matches(self, text: str) -> list[dict]:
         """The best match of each item in ``text``."""
@@ -76,7 +85,7 @@ class _Items:
         out = []
         for n, begun in starts.items():
             key, item, most = self.items[n]
-            hits = [(found[0], low + found[1]) for low, high in _stretches(sorted(begun), len(item), most) if (found := nearest(item, text[low:high], most))]
+            hits = [(found[0], low + found[1]) for low, high in _stretches(sorted(begun), len(item), most) if (found := self.nearest(n, text[low:high]))]
             if hits:
                 edits, end = min(hits)
                 out.append({"item_id": key, "start": max(0, end - len(item)), "end": end, "edits": edits})
