@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,19 +117,21 @@ def coders(spark: SparkSession, rank_path: str, pattern: str = PATTERN) -> tuple
     state: dict = {}
 
     def encode(texts: pa.Array) -> pa.Array:
-        if not state:
+        if "words" not in state:
             state.update(words=_Words(shared.value), split=regex.compile(pattern).findall)
         words, split = state["words"].__getitem__, state["split"]
-        packed = [b"".join(map(words, split(text.as_py() or ""))) for text in texts]
+        packed = [b"".join(map(words, split(text or ""))) for text in texts.to_pylist()]
         offsets = np.zeros(len(packed) + 1, np.int64)
         np.cumsum([len(ids) // 4 for ids in packed], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     def decode(ids: pa.Array) -> pa.Array:
         if "pieces" not in state:
-            state["pieces"] = {rank: word for word, rank in shared.value.items()}
-        piece = state["pieces"].__getitem__
-        return pa.array([b"".join(map(piece, row.values.tolist())) if row.is_valid else b"" for row in ids], pa.binary())
+            pieces = {rank: word for word, rank in shared.value.items()}
+            state["pieces"] = pa.array(map(pieces.get, range(max(pieces) + 1)), pa.binary())
+        ends = np.cumsum(pc.list_value_length(ids).fill_null(0))
+        pieces = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), state["pieces"].take(ids.flatten()))
+        return pc.binary_join(pieces, b"")
 
     # Marked non-deterministic so that the ids are computed once, not again for each column made from them.
     return F.arrow_udf(encode, "array<int>").asNondeterministic(), F.arrow_udf(decode, "binary").asNondeterministic()
