@@ -134,29 +134,6 @@ def test_ascending_watermark_matches_brute_force(spark, which, request):
     }
 
 
-def test_basket_stream_replay_matches_brute_force(spark, odd):
-    lines = helpers.rows(f"{odd}/basket_files.parquet")
-    files = sorted({(l["modified"], l["path"]) for l in lines})
-    rank = {f: i + 1 for i, f in enumerate(files)}
-    rows = []
-    for l in lines:
-        parts = l["line"].split(",") if l["line"] != "" else None
-        if parts is None or len(parts) != 4:
-            continue
-        uid, prod, amt, ts = [p if p != "" else None for p in parts]
-        if uid is not None and helpers.parse_int(uid, 32) is None:
-            continue
-        if amt is not None and helpers.parse_int(amt, 32) is None:
-            continue
-        t = helpers.parse_time(ts) if ts is not None else None
-        if ts is not None and t is None or t is None:
-            continue
-        rows.append({"amount": None if amt is None else int(amt), "ts": t, "b": rank[(l["modified"], l["path"])]})
-    want = _batch_drop_oracle(rows, lambda r: r["b"], lambda r: r["ts"], 5, 3)
-    got = {r.window_start: (r.order_num, r.total_amount) for r in jobs.basket_window_stream(spark, odd).collect()}
-    assert got == {k.strftime("%Y-%m-%d %H:%M:%S.000"): (v[0], None if v[1] is None else int(v[1])) for k, v in want.items()}
-
-
 def test_streaming_window_agrees_with_replay(spark, scratch, small):
     """A real watermarked stream over several files keeps and drops what the replay says."""
     folder = os.path.join(scratch, "in")
@@ -182,8 +159,8 @@ def test_streaming_window_agrees_with_replay(spark, scratch, small):
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.1"])
-def test_real_basket_stream_matches_replay(spark, data_root, scratch, which):
-    """The basket files as real files, one per micro-batch: the stream keeps what the replay keeps."""
+def test_basket_stream_matches_brute_force(spark, data_root, scratch, which):
+    """The basket files as real files, one per micro-batch, against a walk over the files in order."""
     odd = os.path.join(data_root, which)
     lines = helpers.rows(f"{odd}/basket_files.parquet")
     folder = os.path.join(scratch, "baskets")
@@ -198,9 +175,25 @@ def test_real_basket_stream_matches_replay(spark, data_root, scratch, which):
                 fh.write(l["line"] + "\n")
         os.utime(path, (8_000_000 + i, 8_000_000 + i))
     result = swindows.basket_window_stream(spark, folder, f"{scratch}/cp")
-    got = sorted(tuple(r) for r in result.rows.collect())
-    want = sorted(tuple(r) for r in jobs.basket_window_stream(spark, odd).collect())
-    assert got == want
+    rank = {f: i + 1 for i, f in enumerate(sorted(by_file))}
+    rows = []
+    for l in lines:
+        parts = l["line"].split(",") if l["line"] != "" else None
+        if parts is None or len(parts) != 4:
+            continue
+        uid, prod, amt, ts = [p if p != "" else None for p in parts]
+        if uid is not None and helpers.parse_int(uid, 32) is None:
+            continue
+        if amt is not None and helpers.parse_int(amt, 32) is None:
+            continue
+        t = helpers.parse_time(ts) if ts is not None else None
+        if ts is not None and t is None or t is None:
+            continue
+        rows.append({"amount": None if amt is None else int(amt), "ts": t, "b": rank[(l["modified"], l["path"])]})
+    want = _batch_drop_oracle(rows, lambda r: r["b"], lambda r: r["ts"], 5, 3)
+    got = {r.window_start: (r.order_num, r.total_amount) for r in result.rows.collect()}
+    assert got == {k.strftime("%Y-%m-%d %H:%M:%S.000"): (v[0], None if v[1] is None else int(v[1])) for k, v in want.items()}
+    assert result.dropped == len(rows) - sum(v[0] for v in want.values())
 
 
 def test_ascending_watermark_with_a_hot_arrival_second(spark):
