@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import helpers
+from tidepool import jobs
 from tidepool.sources import orders, topics
 from tidepool.schemas import FRAME_SCHEMA
 
@@ -202,3 +204,15 @@ def test_order_reports_match_python(spark, which, request):
     for m, (n, mx, late) in lag.items():
         g = got_lag[(m.strftime("%Y-%m-%d"), m.strftime("%H"), m.strftime("%M"))]
         assert g[0] == n and g[2] == late and g[1] == pytest.approx(mx)
+
+
+@pytest.mark.parametrize("job, topic", [("topic_csv_ingest", "order_csv"), ("quoted_order_ingest", "order_quoted"), ("topic_json_ingest", "order_json")])
+def test_ingest_jobs_keep_their_rejects_or_stop(spark, odd, scratch, job, topic):
+    ingest = getattr(jobs, job)
+    ingest(spark, odd, rejects_to=f"{scratch}/rejects")
+    fields = ["topic", "partition", "offset", "value"]
+    kept = spark.read.parquet(f"{scratch}/rejects").select(*fields, "reject").collect()
+    want = jobs.ingest_rejects(spark, odd).where(F.col("topic") == topic).select(*fields, "reason").collect()
+    assert kept and sorted(map(str, map(tuple, kept))) == sorted(map(str, map(tuple, want)))
+    with pytest.raises(ValueError, match=f"reject at {topic}/"):
+        ingest(spark, odd, on_error="fail")

@@ -128,20 +128,38 @@ def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
 _POS_FIELDS = ["partition", "offset", *ORDER_COLUMNS]
 
 
-def topic_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed CSV orders with their position; rejects are quarantined (see ``ingest_rejects``)."""
-    return valid_csv_orders(spark, folder).select(*_POS_FIELDS)
+def _accepted(decoded: DataFrame, on_error: str, rejects_to: str | None) -> DataFrame:
+    """The valid rows of decoded messages.
+
+    Rejects, with their position, text and reason, are written as Parquet to
+    the new folder ``rejects_to`` if it is given.  With ``on_error="fail"`` the
+    first one stops the job instead.
+    """
+    valid, rejects = orders.split_rejects(decoded, on_error)
+    if rejects_to is not None:
+        rejects.write.parquet(rejects_to)
+    return valid
+
+
+def topic_csv_ingest(
+    spark: SparkSession, folder: str, on_error: str = "quarantine", rejects_to: str | None = None
+) -> DataFrame:
+    """Typed CSV orders with their position; rejects go to ``rejects_to`` or, with ``on_error="fail"``, stop the job."""
+    return _accepted(orders.decode_csv_orders(frames(spark, folder)), on_error, rejects_to).select(*_POS_FIELDS)
 
 
-def quoted_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid orders of the fully quoted topic with their position; text parts kept as sent."""
-    valid, _ = orders.split_rejects(orders.decode_quoted_orders(frames(spark, folder)))
-    return valid.select(*_POS_FIELDS)
+def quoted_order_ingest(
+    spark: SparkSession, folder: str, on_error: str = "quarantine", rejects_to: str | None = None
+) -> DataFrame:
+    """Valid orders of the fully quoted topic with their position; text parts kept as sent, rejects as in ``topic_csv_ingest``."""
+    return _accepted(orders.decode_quoted_orders(frames(spark, folder)), on_error, rejects_to).select(*_POS_FIELDS)
 
 
-def topic_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid orders of the JSON topic (id, order_flag, create_time) with their position."""
-    valid, _ = orders.split_rejects(orders.decode_json_orders(frames(spark, folder)))
+def topic_json_ingest(
+    spark: SparkSession, folder: str, on_error: str = "quarantine", rejects_to: str | None = None
+) -> DataFrame:
+    """Valid orders of the JSON topic (id, order_flag, create_time) with their position; rejects as in ``topic_csv_ingest``."""
+    valid = _accepted(orders.decode_json_orders(frames(spark, folder)), on_error, rejects_to)
     return valid.select("partition", "offset", "id", "order_flag", "create_time")
 
 
