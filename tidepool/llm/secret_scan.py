@@ -19,12 +19,20 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.tables import table
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=.@-])[A-Za-z0-9_+/-]{16,}={0,2}(?![A-Za-z0-9_+/=@-])")
+# A whole web token of three or five parts, or a run of key characters with its padding.  The slashes of "://" start no run.
+CANDIDATE = re.compile(
+    r"(?:(?<=://)|(?<![\w+/-])(?!(?<=:)//))"
+    r"(?:eyJ[\w-]+\.[\w-]*\.[\w-]+(?:\.[\w-]+\.[\w-]+)?|[\w+/-]{16,}(?:={1,2}(?![\w+/=-]))?)",
+    re.ASCII,
+)
 FINDING = "array<struct<start:int,length:int,score:double>>"
 CREDENTIAL_WORDS = re.compile(r"(?i)token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth|bearer")
 HARMLESS_WORDS = re.compile(r"(?i)commit|sha|md5|digest|checksum|hash|uuid|guid|card|phone|order|invoice|isbn|version|build|image|file|id\b")
 SAMPLE_PATH = re.compile(r"(?i)test|spec|example|sample|fixture|mock|docs?/")
 ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
+KEY_SHAPE = re.compile(r"(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|hf_|npm_|AIza|eyJ[\w-]+\.eyJ)[\w.-]{16,}|A[KS]IA[A-Z2-7]{16}$", re.ASCII)
+URL_USER = re.compile(r"://[^\s/:@]*:?$")
+EARLIER_PARTS = re.compile(r"(?:[A-Za-z0-9_-]+\.)+$")
 # Common parts of names in code and prose, for telling identifiers from random text.
 DICTIONARY = (
     "access account action address agent alpha application article backup batch beta binary block browser buffer build button cache "
@@ -44,13 +52,21 @@ DICTIONARY = (
 PARTS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 KINDS = np.zeros(128, np.int8)
 KINDS[48:58], KINDS[65:91], KINDS[97:123] = 1, 2, 3
+# How usual a letter is after another one in words; random letters are full of unusual pairs.
+PAIRS = np.ones((128, 128))
+for word in DICTIONARY:
+    np.add.at(PAIRS, (list(word[:-1].encode()), list(word[1:].encode())), 1)
+PAIRS = np.log2(PAIRS)
 
 
 def features(value: str, before: str, after: str, path: str | None) -> list[float]:
     """Numbers that describe a candidate and its surroundings."""
     kinds = KINDS[np.frombuffer(value.encode("ascii"), np.uint8)]
+    small = np.frombuffer(value.lower().encode("ascii"), np.uint8)
     size = len(value)
     counts = np.unique(np.frombuffer(value.encode("ascii"), np.uint8), return_counts=True)[1] / size
+    before = EARLIER_PARTS.sub("", before)
+    in_url = after[:1] == "@" and bool(URL_USER.search(before))
     return [
         float(size),
         float(np.count_nonzero(np.diff(kinds))) / size,
@@ -59,10 +75,13 @@ def features(value: str, before: str, after: str, path: str | None) -> list[floa
         float((kinds == 0).mean()),
         -float((counts * np.log2(counts)).sum()),
         sum(map(len, PARTS.findall(value.lower()))) / size,
-        float(bool(CREDENTIAL_WORDS.search(before))),
+        float(PAIRS[small[:-1], small[1:]].mean()),
+        float(bool(KEY_SHAPE.match(value))),
+        float(in_url or bool(CREDENTIAL_WORDS.search(before))),
         float(bool(HARMLESS_WORDS.search(before))),
-        float(bool(ASSIGNED.search(before))),
-        float(after[:1] in "\"'"),
+        float(in_url or bool(ASSIGNED.search(before))),
+        float(after[:1] in ('"', "'")),
+        float(after[:1] == "=" or after[:1] == "@" and not in_url),
         float(bool(SAMPLE_PATH.search(path or ""))),
     ]
 
@@ -126,19 +145,23 @@ def train(rows: np.ndarray, labels: np.ndarray, trees: int = 25, depth: int = 8,
 def sample_findings(surroundings: list[str], count: int = 4000, seed: int = 7) -> list[tuple[str, str, str, str, int]]:
     """Made-up labelled findings ``(value, before, after, path, label)`` amid words of real texts.
 
-    True ones are random keys of usual shapes, assigned to a credential's name.
-    False ones are digests, ids, numbers and long identifiers in other places,
-    or words where a key would stand.
+    True ones are random keys of usual shapes, assigned to a credential's name
+    or used as a URL's password.  False ones are digests, ids, numbers, paths,
+    mail addresses, names of settings and long words in other places, or words
+    where a key would stand.
     """
     rng = random.Random(seed)
     words = [word for text in surroundings for word in text.split()[:200]] or ["text"]
     name = ["token", "secret", "password", "api_key", "API_KEY", "auth_token", "access_key", "client_secret", "SECRET_KEY"]
     harmless = ["commit", "sha256", "md5", "checksum", "uuid", "order", "card", "invoice", "build", "file", "digest"]
-    alphabets = ["0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"]
+    alphabets = ["0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]
+    plain = [word for word in words if re.fullmatch("[A-Za-z]+", word)] or ["text"]
 
     def key() -> str:
         letters = rng.choice(alphabets)
-        return rng.choice(["", "", "", "sk_live_", "ghp_"]) + "".join(rng.choices(letters, k=rng.choice([20, 24, 32, 40, 40, 64])))
+        if rng.random() < 0.1:
+            return ".".join(["eyJ" + "".join(rng.choices(alphabets[3], k=33)), "eyJ" + "".join(rng.choices(alphabets[3], k=rng.randint(20, 200))), "".join(rng.choices(alphabets[3], k=43))])
+        return rng.choice(["", "", "", "sk_live_", "ghp_"]) + "".join(rng.choices(letters, k=rng.choice([16, 20, 24, 32, 40, 40, 64])))
 
     def around() -> str:
         return " ".join(rng.choices(words, k=4))
@@ -147,17 +170,36 @@ def sample_findings(surroundings: list[str], count: int = 4000, seed: int = 7) -
     for n in range(count):
         path = rng.choice(["", "src", "web/page", "config/app", "notes"])
         sign, quote = rng.choice([" = ", "=", ": ", ":"]), rng.choice(['"', '"', "'", ""])
+        if n % 16 == 1:
+            scheme, user = rng.choice(["postgres", "mysql", "redis", "https", "amqp"]), rng.choice(["app:", "admin:", "root:", ":", ""])
+            found.append((key(), f"{around()} {scheme}://{user}", f"@{rng.choice(words)} {around()}", path, 1))
+            continue
+        if n % 16 == 3:
+            # Keys that their issuer marks are secrets under any name.
+            marked = rng.choice(["ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "hf_", "AIza"]) + "".join(rng.choices(alphabets[3], k=rng.choice([24, 36])))
+            marked = rng.choice([marked, marked, "AKIA" + "".join(rng.choices(alphabets[2], k=16))])
+            found.append((marked, f"{around()} {rng.choice(['', 'X=', 'export KEY=', 'id: ', 'file = '])}{quote}", f"{quote} {around()}", path, 1))
+            continue
         if n % 2:
+            quote, sign = (quote, sign) if rng.random() < 0.7 else ("", "=")
             found.append((key(), f"{around()} {rng.choice(name)}{sign}{quote}", f"{quote} {around()}", path, 1))
             continue
-        kind = rng.randrange(5)
+        kind = rng.randrange(9)
         value = [
             lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 64]))),
             lambda: "-".join("".join(rng.choices("0123456789abcdef", k=k)) for k in (8, 4, 4, 4, 12)),
             lambda: "".join(rng.choices("0123456789", k=rng.choice([16, 16, 18, 20]))),
             lambda: rng.choice(["_", "-", "/"]).join(rng.choices(DICTIONARY, k=4)),
             lambda: ("".join(re.findall("[a-zA-Z]+", " ".join(rng.choices(words, k=12)))) + "abcdefghijklmnop")[: rng.randint(16, 40)],
+            lambda: "/".join(["com", *rng.choices(["2015", "07", "12", "p", "news", "wiki", *DICTIONARY], k=3), "-".join(rng.choices(plain, k=rng.randint(2, 7)))]).ljust(16, "e"),
+            lambda: rng.choice(["-", "_", "-", "/"]).join(rng.choices(plain, k=rng.randint(3, 7))).ljust(16, "s"),
+            lambda: (rng.choice(plain) + rng.choice(["", "-", "_"]) + rng.choice(plain) + str(rng.randrange(10**4))).ljust(16, "0"),
+            lambda: "_".join(rng.choices(DICTIONARY, k=4)).upper(),
         ][kind]()
+        if kind > 6:
+            # Mail addresses before their "@", and names of settings before their value.
+            found.append((value, f"{around()} {rng.choice(['', 'export ', 'mail: '])}", ("@" if kind == 7 else "=") + around(), path, 0))
+            continue
         # Names of settings and plain words also follow credential words; digests and ids only follow harmless ones.
         lead = rng.choice(name if kind > 2 and rng.random() < 0.5 else harmless) + sign + quote if rng.random() < 0.6 else ""
         found.append((value, f"{around()} {lead}", f"{quote if lead else ''} {around()}", rng.choice([path, "tests/fixtures", "docs/example"]), 0))
@@ -175,7 +217,7 @@ def secret_findings(text: str, path: str, forest: Forest, spark: SparkSession) -
         places, rows, counts = [], [], []
         for text, path in zip(texts, paths):
             value, at = text.as_py() or "", path.as_py()
-            found = [m for m in CANDIDATE.finditer(value) if not m[0].isalpha()]
+            found = list(CANDIDATE.finditer(value))
             counts.append(len(found))
             places += [(m.start(), len(m[0])) for m in found]
             rows += [features(m[0], value[max(0, m.start() - 60) : m.start()], value[m.end() : m.end() + 20], at) for m in found]
