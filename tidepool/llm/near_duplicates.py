@@ -22,6 +22,8 @@ BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares a band with a chance of 0
 FURTHER = 2  # registers that split a bucket's rest in each round
 SKETCH = "struct<bands:array<bigint>,marks:binary,shingles:binary>"
 CHUNK_CHARS = 2_000_000
+SLOTS = 1 << 20  # counters of shingles; they only set the order in which a text's shingles are tried
+COUNTED = 20_000  # texts whose shingles are counted for that order
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,15 +129,90 @@ def components(links: DataFrame) -> DataFrame:
     return found if found is not None else links.toDF("node", "root")
 
 
+def numbered(packed: np.ndarray) -> np.ndarray:
+    """Keys of a text's sorted shingles in which each repeat has a key of its own."""
+    new = np.concatenate(([True], packed[1:] != packed[:-1]))
+    place = np.arange(len(packed))
+    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+    return mixed(packed.astype(np.uint64) + repeat.astype(np.uint64) * FACTOR)
+
+
+def frequencies(packed: DataFrame) -> np.ndarray:
+    """About how often each slot of shingles occurs in the column ``shingles``."""
+
+    def tally(batches):
+        total = np.zeros(SLOTS, np.uint32)
+        for batch in batches:
+            for row in batch.column(0):
+                np.add.at(total, (numbered(np.frombuffer(row.as_py(), np.uint32)) % np.uint64(SLOTS)).astype(np.int64), 1)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    some = packed.select("shingles").sample(min(1.0, COUNTED / max(1, packed.count())), seed=7)
+    return sum((np.frombuffer(row[0], np.uint32) for row in some.coalesce(8).mapInArrow(tally, "total binary").collect()), np.zeros(SLOTS, np.uint32))
+
+
+def compared(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
+    """The distinct ``pairs`` of ``id`` and ``centre`` whose similarity is ``least`` or more."""
+    return (
+        pairs.select("id", "centre").distinct().join(packed, "id")
+        .join(packed.toDF("centre", "others"), "centre")
+        .where(F.length("shingles") >= F.length("others") * least)
+        .where(F.length("others") >= F.length("shingles") * least)
+        .where(F.arrow_udf(similarity, "double")("shingles", "others") >= least)
+        .select("id", "centre")
+    )
+
+
+def crossing_pairs(members: DataFrame, classes: DataFrame, packed: DataFrame, least: float) -> DataFrame:
+    """All links between texts of different ``classes`` that share a bucket.
+
+    Put the shingles of all texts in one order, rare ones first.  The first
+    shingle that two similar texts share then stands near the start of both: if
+    it came later, too few would be left to share.  So only texts that meet in
+    these starts are compared.  A passage that many texts hold is frequent and
+    stands at the end, where it brings nobody together.
+    """
+    roots = classes.toDF("id", "root")
+    placed = members.select("bucket", "id").join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    placed = cut(placed, "placed")
+    open_ = placed.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("bucket")
+    texts = cut(placed.join(open_, "bucket").select("id", "root").distinct().join(packed, "id"), "open")
+    if texts.isEmpty():
+        return texts.select("id", F.col("id").alias("centre"))
+    usual = texts.sparkSession.sparkContext.broadcast(frequencies(texts))
+
+    def starts(packed: pa.Array) -> pa.Array:
+        out = []
+        for row in packed:
+            keys = numbered(np.frombuffer(row.as_py(), np.uint32))
+            size = len(keys)
+            # The shorter text of a pair has to share more of its shingles than the longer one.
+            long, short = (size - int(np.ceil(size * share - 1e-6)) + 1 for share in (least, 2 * least / (1 + least)))
+            first = keys[np.lexsort((keys, usual.value[(keys % np.uint64(SLOTS)).astype(np.int64)]))[:long]].view(np.int64).tolist()
+            out.append([{"key": key, "early": place < short} for place, key in enumerate(first)])
+        return pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("early", pa.bool_())])))
+
+    start = F.arrow_udf(starts, "array<struct<key:bigint,early:boolean>>")
+    keys = cut(texts.select("id", "root", F.length("shingles").alias("size"), F.explode(start("shingles")).alias("at")).select("id", "root", "size", "at.*"), "starts")
+    # Texts of the class that holds most of a key's texts are compared with those of other classes only.
+    held = keys.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+    held = held.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"), F.max("early").alias("any"))
+    keys = cut(keys.join(held.where("roots > 1 and any").select("key", "main"), "key"), "starts")
+    others = keys.where("root != main").select("key", F.col("id").alias("centre"), F.col("root").alias("root_"), F.col("size").alias("size_"), F.col("early").alias("early_"))
+    met = keys.join(others, "key").where("root != root_ and (early and size <= size_ or early_ and size_ <= size)")
+    met = met.where((F.col("size") >= F.col("size_") * least) & (F.col("size_") >= F.col("size") * least))
+    return compared(met.select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre")), packed, least)
+
+
 def similar_pairs(texts: DataFrame, least: float) -> DataFrame:
-    """Links between rows of ``id`` and ``sketch`` whose similarity is ``least`` or more.
-
-    Pairs are not formed within a band's bucket.  Its most central text, the
-    one that shares buckets with the most others, is compared with all of them.
-    Those that don't match it are split by two further registers and form the
-    next round's buckets, until none has two.  Texts that share only a passage
-    part within a few rounds; a similar pair stays together with a chance of
-    0.64 a round in each of its buckets.
+    """Links that join all rows of ``id`` and ``sketch`` whose similarity is ``least`` or more.
+
+    First, not all pairs are formed within a band's bucket.  Its most central
+    text, the one that shares buckets with the most others, is compared with all
+    of them.  Those that don't match it are split by two further registers and
+    form the next round's buckets, until none has two.  This joins most of a
+    large family at little cost.  Then the links between different classes that
+    are left in the buckets are looked for, so that none is lost.
     """
     rows = cut(texts, "sketches")
     members = rows.select("id", F.posexplode("sketch.bands").alias("band", "bucket"))
@@ -143,29 +220,24 @@ def similar_pairs(texts: DataFrame, least: float) -> DataFrame:
     members = cut(members.join(shared, "bucket"), "buckets")
     weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
     members = cut(members.join(weights, "id").select("bucket", "band", "id", "weight"), "buckets")
+    buckets = members
     packed = rows.select("id", F.col("sketch.shingles").alias("shingles"))
-    alike = F.arrow_udf(similarity, "double")
     marks = rows.select("id", F.concat("sketch.marks", "sketch.marks").alias("marks"))
     links, used = None, ROWS
     while not members.isEmpty():
         centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"), F.count("*").alias("size"))
         pairs = members.join(centres.where("size > 1"), "bucket").where("id != centre")
         pairs = cut(pairs.select("bucket", "band", "id", "weight", "centre"), "pairs")
-        compared = (
-            pairs.select("id", "centre").distinct().join(packed, "id")
-            .join(packed.toDF("centre", "others"), "centre")
-            .where(F.length("shingles") >= F.length("others") * least)
-            .where(F.length("others") >= F.length("shingles") * least)
-            .where(alike("shingles", "others") >= least)
-        )
-        matched = cut(compared.select("id", "centre"), "matched")
+        matched = cut(compared(pairs, packed, least), "matched")
         links = matched if links is None else links.unionByName(matched)
         rest = pairs.join(matched, ["id", "centre"], "left_anti").join(marks, "id")
         further = F.substring("marks", (F.col("band") * ROWS + used) % (BANDS * ROWS) + 1, F.lit(FURTHER))
         members = cut(rest.select(F.xxhash64("bucket", further).alias("bucket"), "band", "id", "weight"), "buckets")
         used += FURTHER
-    ids = (F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high"))
-    return links.select(*ids) if links is not None else rows.select(F.col("id").alias("low"), F.col("id").alias("high")).where("false")
+    if links is None:
+        return rows.select(F.col("id").alias("low"), F.col("id").alias("high")).where("false")
+    classes = cut(components(links.select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high"))), "classes")
+    return classes.select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(crossing_pairs(buckets, classes, packed, least).toDF("low", "high"))
 
 
 def with_class(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
