@@ -32,9 +32,9 @@ def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def distinct_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, once."""
-    classes = near_duplicates.with_class(docs)
-    copies = classes.where("doc_id != class_id").select("doc_id").distinct()
-    rows = docs.join(copies, "doc_id", "left_anti").withColumn("_same", F.md5(F.col("text").cast("binary")))
+    classes = near_duplicates.text_classes(docs)
+    copies = classes.where("not leads").select("doc_id", F.col("digest").alias("_same")).distinct()
+    rows = docs.withColumn("_same", F.md5(F.col("text").cast("binary"))).join(copies, ["doc_id", "_same"], "left_anti")
     again = F.row_number().over(Window.partitionBy("doc_id", "_same").orderBy("_same"))
     return rows.withColumn("_again", again).where("_again = 1").select(docs.columns)
 

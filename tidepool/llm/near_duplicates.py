@@ -240,23 +240,35 @@ def similar_pairs(texts: DataFrame, least: float) -> DataFrame:
     return classes.select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(crossing_pairs(buckets, classes, packed, least).toDF("low", "high"))
 
 
-def with_class(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
-    """``key`` and ``class_id``, the smallest key among a row's direct and indirect near-duplicates.
-
-    Equal texts share one sketch and are never compared.  Rows without words
-    are in no class but their own: their ``class_id`` is ``key``.  A row with a
-    null key only joins the class of an equal text.  Rows with one key are taken
-    for one document, and one of their texts is compared.
+def text_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
+    """``key``, ``digest`` of the text, ``class_id`` and ``leads`` for each row.
+
+    ``class_id`` is the smallest key among a row's direct and indirect
+    near-duplicates, and ``leads`` is true for the one text of the class that
+    stands for it.  Equal texts share one sketch and are never compared.  Rows
+    without words have no digest and are in no class but their own: their
+    ``class_id`` is ``key``.  A row with a null key only joins the class of an
+    equal text.  Different texts of one key are different documents.
     """
     sketch = F.arrow_udf(sketches, SKETCH).asNondeterministic()
     keyed = docs.select(F.col(key).alias("id"), F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.md5(F.col(text).cast("binary"))).alias("same"), F.col(text).alias("whole"))
     usable = keyed.where("id is not null and same is not null")
-    copies = cut(usable.groupBy("same").agg(F.min("id").alias("first")), "copies")
-    # A semi-join on the first holder of a text keeps one row of each group of copies.
-    firsts = usable.join(copies.select("same", F.col("first").alias("id")), ["same", "id"], "left_semi").dropDuplicates(["id"])
-    classes = components(similar_pairs(firsts.select("id", sketch("whole").alias("sketch")), least))
-    roots = copies.join(classes.toDF("first", "root"), "first", "left").select("same", F.coalesce("root", "first").alias("class_id"))
-    return keyed.drop("whole").join(roots, "same", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
+    copies = cut(usable.groupBy("same").agg(F.min("id").alias("first")).withColumn("node", F.monotonically_increasing_id()), "copies")
+    # Joined by its first holder, each text is read from one row of its group of copies.
+    firsts = usable.join(copies.select("same", F.col("first").alias("id"), "node"), ["same", "id"]).dropDuplicates(["same", "id"])
+    classes = components(similar_pairs(firsts.select(F.col("node").alias("id"), sketch("whole").alias("sketch")), least))
+    rooted = copies.join(classes, "node", "left").select("same", "first", F.coalesce("root", "node").alias("root"))
+    leaders = rooted.groupBy("root").agg(F.min(F.struct("first", "same")).alias("leader"))
+    roots = rooted.join(leaders, "root").select("same", "leader")
+    leads = F.coalesce((F.col("id") == F.col("leader.first")) & (F.col("same") == F.col("leader.same")), F.lit(True))
+    return keyed.drop("whole").join(roots, "same", "left").select(
+        F.col("id").alias(key), F.col("same").alias("digest"), F.coalesce("leader.first", "id").alias("class_id"), leads.alias("leads")
+    )
+
+
+def with_class(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
+    """``key`` and ``class_id``, the smallest key among a row's direct and indirect near-duplicates."""
+    return text_classes(docs, key, text, least).select(key, "class_id")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
