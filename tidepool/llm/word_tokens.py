@@ -14,12 +14,11 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-REMEMBERED = 500_000  # words per worker and tokenizer
+REMEMBERED = 300_000  # words per worker and tokenizer, where nothing else is said
 # White space as Unicode defines it, without the carriage return, which some vocabularies join to the word before it.
 BLANK = "\t\n\x0b\x0c \x85\xa0  -     　"
 _with_blanks = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+").findall
@@ -39,13 +38,13 @@ def words_between_spaces(text: str) -> list[str]:
 class WordIds:
     """Ids of lists of words; ``encode`` gives those of unseen words."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids start (one more entry than texts)."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         unseen = list(set(chain.from_iterable(texts)).difference(self.known))
         self.known.update(zip(unseen, (array("i", ids).tobytes() for ids in self.encode(unseen))))
@@ -106,9 +105,10 @@ def pieces_model(path: str) -> tuple[WordIds, list[bytes]]:
 def lower_case_words(path: str) -> WordIds:
     """A lower-case BPE vocabulary with word ends: ids of words between spaces."""
     whole = Tokenizer.from_file(path)
-    split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
-    # Latin text is lower-cased here; all else, and what looks like a special token, goes the slower way.
-    latin = re.compile("[!-~¡-¬®-įĲ-ɏ]*").fullmatch
+    # Latin text is lower-cased and split here; all else, and what looks like a special token, goes the slower way.
+    latin = re.compile("[!-~¡-¬®-įĲ-ſ]*").fullmatch
+    letters, digits = "a-zªµºß-öø-ſ", "0-9²³¹¼½¾"
+    split = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{letters}{digits}]+").findall
     char_of = {byte: char for char, byte in byte_chars().items()}
     parts: dict[str, list[int]] = {}
 
@@ -126,4 +126,4 @@ def lower_case_words(path: str) -> WordIds:
             else:
                 yield whole.encode(word, add_special_tokens=False).ids
 
-    return WordIds(encode)
+    return WordIds(encode, 3 * REMEMBERED)
