@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests import helpers
 from tidepool import jobs
-from tidepool.sources import orders, topics
+from tidepool.plans import history
+from tidepool.sources import changelog_topic, orders, topics
 from tidepool.schemas import FRAME_SCHEMA
 
 
@@ -79,6 +80,32 @@ def test_json_edge_cases(spark):
     assert got[6].reject == "bad create_time"
 
 
+# Made-up texts that lenient parsers take for JSON.
+NOT_JSON = ["{'id':11}", '{"id":NaN}', '{"id":5,"amount":NaN}', '{"id":6,"order_flag":\'web\'}', "{id:7}", '{"id":+Infinity}']
+
+
+def test_text_that_is_not_strict_json_is_rejected_by_every_decoder(spark):
+    frames = frame_rows(spark, "order_json", NOT_JSON)
+    assert {r.reject for r in orders.decode_json_orders(frames).collect()} == {"malformed json"}
+    assert {r.reject for r in orders.decode_json_orders(frames, schema="id bigint").collect()} == {"malformed json"}
+    assert orders.ingest_rejects(frames).count() == len(NOT_JSON)
+    assert {r.rejected for r in orders.topic_ingest_quality(frames).collect()} == {len(NOT_JSON)}
+    teams = [f'{{"data":{{"team_id":1,"create_time":"2025-06-01 00:00:00"}},"op":"+I","more":{text}}}' for text in NOT_JSON]
+    assert changelog_topic.changelog_flatten(frame_rows(spark, "team_changelog", teams)).isEmpty()
+    assert {r.reject for r in history.decode_history_rows(frame_rows(spark, "team_changelog", teams)).collect()} == {"malformed json"}
+
+
+def test_amounts_are_decimal_numbers(spark):
+    # Made-up amounts: the first four are numbers, the others are what a cast to double also takes.
+    amounts = ["12", "-1.5", ".5", "1e3", "12d", "0x1p3", "NaN", "Infinity", "3f"]
+    lines = [f"1,C1,2,u1,paid,{amount},555,2025-06-01 00:00:01,a,web" for amount in amounts]
+    quoted = ['"' + line.replace(",", '","') + '"' for line in lines]
+    for decode, topic, values in ((orders.decode_csv_orders, "order_csv", lines), (orders.decode_quoted_orders, "order_quoted", quoted)):
+        got = {r.offset: r for r in decode(frame_rows(spark, topic, values)).collect()}
+        assert [got[i].amount for i in range(4)] == [12.0, -1.5, 0.5, 1000.0]
+        assert [got[i].reject for i in range(9)] == [None] * 4 + ["bad amount"] * 5
+
+
 @pytest.mark.parametrize("which", ["odd", "small"])
 def test_csv_topic_matches_csv_module(spark, which, request):
     folder = request.getfixturevalue(which)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import codes, timefmt
 from tidepool.functions.named import register_date_format_function
-from tidepool.operators import aggregate, enrich, latest, replay, windows
+from tidepool.operators import aggregate, enrich, latest, replay, versions, windows
 from tidepool.plans import history, loads, mirror, warehouse
 from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMAS
 from tidepool.session import configure, shared_dir
@@ -294,6 +294,17 @@ def order_wide_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.order_wide(text_orders, table(spark, folder, "users"), table(spark, folder, "commodities"))
 
 
+def order_user_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV order with its user's phone and address as they stood at the order's time.
+
+    The quoted orders carry these data, so each of them is a version of its user.
+    """
+    known = orders.split_rejects(orders.decode_quoted_orders(frames(spark, folder)))[0]
+    history = enrich.user_versions(known)
+    joined = versions.join_as_of(topic_csv_ingest(spark, folder), history, "usercode", "create_time", ["user_phone", "user_addr", "user_since"])
+    return joined.select(*_POS_FIELDS, "version.*")
+
+
 def wide_order_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """CSV orders whose user or commodity is missing from the dimensions."""
     text_orders = orders.decode_csv_text_orders(frames(spark, folder))
@@ -341,6 +352,11 @@ def cdc_state_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_CUTOF
     return replay.cdc_current_state(table(spark, folder, "db_changes"), captured_until=as_of)
 
 
+def team_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every captured team, with the log positions and times between which it was valid."""
+    return versions.team_versions(table(spark, folder, "db_changes"))
+
+
 def changelog_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Team changes that contradict the table state at their position."""
     return replay.changelog_audit(table(spark, folder, "db_changes"))

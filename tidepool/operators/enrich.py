@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.schemas import ORDER_COLUMNS
+from tidepool.sources.orders import QUOTED_ORDERS_SQL, TYPED_CSV_ORDERS_SQL
 
 # DuckDB statements of the wide order and its unmatched report: CSV orders
 # with exactly ten fields kept as text, the newest user row, the commodity.
@@ -50,6 +51,19 @@ WHERE f[4] IS NULL OR f[4] NOT IN (SELECT user_id FROM users WHERE user_id IS NO
    OR f[2] IS NULL OR f[2] NOT IN (SELECT commodity_id FROM commodities WHERE commodity_id IS NOT NULL)
 """
 
+# DuckDB statement of the as-of join of CSV orders to the contact data in quoted orders.
+ORDER_USERS_AS_OF_SQL = f"""
+WITH q AS ({QUOTED_ORDERS_SQL}),
+v AS (
+    SELECT q.usercode AS u, q.create_time AS since, arg_max({{'p': q.phone_num, 'a': q.addr}}, (o."timestamp", o."partition", o."offset")) AS d
+    FROM q JOIN order_messages o ON o.topic = 'order_quoted' AND o."partition" = q."partition" AND o."offset" = q."offset"
+    WHERE q.usercode IS NOT NULL AND q.create_time IS NOT NULL GROUP BY ALL
+),
+c AS ({TYPED_CSV_ORDERS_SQL})
+SELECT c.*, v.d.p AS user_phone, v.d.a AS user_addr, v.since AS user_since
+FROM c ASOF LEFT JOIN v ON c.usercode = v.u AND c.create_time >= v.since
+"""
+
 # Rows up to which a dimension is shipped to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -78,6 +92,16 @@ def latest_users_for_join(users: DataFrame) -> DataFrame:
     return users.groupBy("user_id").agg(F.max_by(row, order).alias("_u")).select("user_id", "_u.*")
 
 
+def user_versions(orders: DataFrame) -> DataFrame:
+    """Contact data of users as their own orders state them: ``usercode``, ``create_time``, ``user_phone``, ``user_addr``, ``user_since``.
+
+    Of a user's orders with one ``create_time`` the last to arrive counts.
+    """
+    row = F.struct(F.col("phone_num").alias("user_phone"), F.col("addr").alias("user_addr"), F.col("create_time").alias("user_since"))
+    newest = F.max_by(row, F.struct("timestamp", "partition", "offset")).alias("_v")
+    return orders.groupBy("usercode", "create_time").agg(newest).select("usercode", "create_time", "_v.*")
+
+
 def order_wide(orders: DataFrame, users: DataFrame, commodities: DataFrame) -> DataFrame:
     """The 19-field wide order: order fields, newest user row and commodity row (left joins).
 

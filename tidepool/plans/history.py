@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.jsontext import is_one_object
+from tidepool.functions.jsontext import STRICT_JSON, is_one_object
 from tidepool.functions.codes import change_label
 from tidepool.functions.timefmt import DAY_COMPACT, parse_event_time, time_partition_keys
 from tidepool.plans import warehouse
@@ -143,7 +143,7 @@ def decode_history_rows(msgs: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = F.from_json(
         text, CHANGELOG_MESSAGE_SCHEMA + ", _corrupt string",
-        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"},
+        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"} | STRICT_JSON,
     )
     keep = [c for c in msgs.columns if c not in ("key", "value")]
     rows = msgs.select(

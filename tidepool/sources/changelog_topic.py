@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.jsontext import is_one_object
+from tidepool.functions.jsontext import STRICT_JSON, is_one_object
 from tidepool.schemas import CHANGELOG_MESSAGE_SCHEMA, TEAM_COLUMNS
 from tidepool.sources.orders import decode_once
 
@@ -61,7 +61,7 @@ def decode_changelog(frames: DataFrame) -> DataFrame:
     parsed = F.from_json(
         text,
         CHANGELOG_MESSAGE_SCHEMA + ", _corrupt string",
-        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"},
+        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"} | STRICT_JSON,
     )
     reject = (
         F.when(text.isNull(), F.lit("null value"))

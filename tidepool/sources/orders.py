@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.jsontext import is_one_object
+from tidepool.functions.jsontext import STRICT_JSON, is_one_object
 from tidepool.functions.timefmt import parse_event_time
 from tidepool.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
@@ -151,17 +151,25 @@ _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 _CSV_STRINGS = ", ".join(f"{name} string" for name in ORDER_COLUMNS)
 
 
+# Casting to double also takes forms such as 12d, 0x1p3 and Infinity, which aren't decimal numbers.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _parsed(text: Column, kind: str) -> Column:
+    """A number or time field from its text; null when the text is none."""
+    if kind == "timestamp":
+        return parse_event_time(text)
+    if kind == "double":
+        return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
 def _typed(fields: dict[str, Column]) -> list[Column]:
     """Typed order columns from text columns (unparsable numbers become null)."""
     out = []
     for name, kind in ORDER_FIELDS:
         c = fields[name]
-        if kind == "timestamp":
-            out.append(parse_event_time(c).alias(name))
-        elif kind == "string":
-            out.append(c.alias(name))
-        else:
-            out.append(c.try_cast(kind).alias(name))
+        out.append((c if kind == "string" else _parsed(c, kind)).alias(name))
     return out
 
 
@@ -172,7 +180,7 @@ def _numeric_reject(fields: dict[str, Column], empty_is_null: bool) -> Column:
         if kind == "string":
             continue
         raw = fields[name]
-        parsed = parse_event_time(raw) if kind == "timestamp" else raw.try_cast(kind)
+        parsed = _parsed(raw, kind)
         present = raw.isNotNull() if empty_is_null else F.lit(True)
         reason = F.when(present & parsed.isNull(), F.lit(f"bad {name}")).otherwise(reason)
     return reason
@@ -289,7 +297,9 @@ def decode_json_orders(
 def _json_parts(text: Column, schema: str = JSON_ORDER_SCHEMA) -> tuple[list[Column], Column]:
     """Declared columns and reject reason of a JSON order message."""
     parsed = F.from_json(
-        text, schema + ", _corrupt string", {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+        text,
+        schema + ", _corrupt string",
+        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"} | STRICT_JSON,
     )
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
     out = [
