@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import codes, timefmt
 from tidepool.functions.named import register_date_format_function
 from tidepool.operators import aggregate, enrich, latest, replay, versions, windows
-from tidepool.plans import history, loads, mirror, warehouse
+from tidepool.plans import compaction, database_mirror, history, loads, mirror, repair, warehouse
 from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMAS
 from tidepool.session import configure, shared_dir
 from tidepool.sources import baskets, catalog, changelog_topic, changes, orders, topics
@@ -491,6 +491,21 @@ def typed_orders_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return loads.read_table(spark, load.table, _TABLE_COLUMNS)
 
 
+def order_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed order table merged into hour partitions: rows, sums and files per hour."""
+    load = _order_load(spark, folder, "compacted_orders", decode="csv")
+    hours = compaction.HourCompaction(spark, load.table, f"{load.table}_hourly", f"{load.location}_hourly")
+    hours.run()
+    hours.drop_merged()
+    return compaction.hour_report(spark.table(hours.target))
+
+
+def repair_order_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Reload the minute partitions of a typed order table that differ from the CSV topic; returns what was wrong with them."""
+    work, _ = run_folder(spark, "order_repair")
+    return repair.repair_table(spark, table, loads.typed_order_rows(frames(spark, folder)), ORDER_COLUMNS, work)
+
+
 def typed_orders_narrow_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Only usercode and order_flag of the typed CSV orders, minute-partitioned and published."""
     load = _order_load(spark, folder, "narrow_orders", decode="csv", columns=["usercode", "order_flag"])
@@ -632,6 +647,13 @@ def cdc_orders_to_mirror(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table).select(*ORDER_COLUMNS, "dt", "h", "m")
 
 
+def cdc_database_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of every captured table with a known key field, kept by one stream."""
+    work, _ = run_folder(spark, "database_mirror")
+    events = stream_table(spark, folder, "db_changes", CHANGE_SCHEMA)
+    return database_mirror.mirror_database(spark, events, f"{work}/tables", f"{work}/checkpoint").rows()
+
+
 def running_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of parsed JSON order messages per channel; the final state."""
     work, _ = run_folder(spark, "running_count")

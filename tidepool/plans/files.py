@@ -6,6 +6,7 @@ micro-batch: partition markers, sink state and folder checks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -63,6 +64,16 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def read_json(spark: SparkSession, path: str, default: dict) -> dict:
+    """The content of a small JSON file, or ``default`` if there is none."""
+    return json.loads(read_text(spark, path)) if exists(spark, path) else default
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create or replace a small JSON file in one step."""
+    write_text(spark, path, json.dumps(content, sort_keys=True))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file if it does not exist (idempotent)."""
     fs, p = _fs(spark, path)

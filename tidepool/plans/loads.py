@@ -225,6 +225,12 @@ def order_load(
     return OrderLoad(sink, table, location, rejects_at, checkpoint)
 
 
+def typed_order_rows(frames: DataFrame) -> DataFrame:
+    """What ``order_load`` writes for the CSV topic: valid orders with an event time, their position and minute partition."""
+    rows = time_partition_keys(orders.csv_orders(frames).where(F.col("create_time").isNotNull()), "create_time")
+    return rows.select(*ORDER_COLUMNS, F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "dt", "h", "m")
+
+
 def read_table(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """What a catalog reader sees: only registered partitions."""
     return catalog_table_scan(spark, table, columns)
