@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import codes, timefmt
 from tidepool.functions.named import register_date_format_function
-from tidepool.operators import aggregate, enrich, latest, replay, versions, windows
+from tidepool.operators import aggregate, distinct, enrich, latest, replay, versions, windows
 from tidepool.plans import compaction, database_mirror, history, loads, mirror, repair, warehouse
 from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMAS
 from tidepool.session import configure, shared_dir
@@ -232,6 +232,14 @@ def hourly_approx_users(spark: SparkSession, folder: str) -> DataFrame:
     ).select("window_start", "orders", "approx_users")
 
 
+def active_buyers_last_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour with an order: orders of the last 24 hours and about how many users placed them, from stored summaries."""
+    work, _ = run_folder(spark, "buyers")
+    summaries = distinct.StoredSummaries(spark, work)
+    summaries.add(valid_csv_orders(spark, folder), "create_time", "usercode", "all")
+    return summaries.over_hours(24).withColumnRenamed("distinct", "approx_buyers")
+
+
 def tumble_drop_late(spark: SparkSession, folder: str, delay_seconds: float = 3.0) -> DataFrame:
     """One-hour totals as a stream fed one arrival minute per micro-batch would emit them."""
     rows = valid_csv_orders(spark, folder).where(F.col("create_time").isNotNull())
@@ -368,6 +376,12 @@ def time_partition_keys(spark: SparkSession, folder: str, day_fmt: str = timefmt
     return timefmt.time_partition_keys(rows, "create_time", ("ts_date", "ts_hour", "ts_minute"), day_fmt)
 
 
+def team_history_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Team changes per minute partition of their creation time and label, to size the history's partitions."""
+    keyed = time_partition_keys(spark, folder).where(F.col("ts_date").isNotNull())
+    return keyed.groupBy("ts_date", "ts_hour", "ts_minute", codes.change_label("op").alias("op")).agg(F.count("*").alias("changes"))
+
+
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How captured orders moved between statuses: transitions and orders per status pair."""
     return replay.order_status_transitions(table(spark, folder, "db_changes"))

@@ -58,6 +58,12 @@ SELECT seq, op, create_time, strftime(create_time, '%Y%m%d') AS ts_date,
 FROM (""" + TEAM_CHANGELOG_SQL + """)
 """
 
+TEAM_CHANGES_PER_MINUTE_SQL = """
+SELECT ts_date, ts_hour, ts_minute,
+       CASE WHEN op IN ('-U', '+U') THEN 'UPDATE' WHEN op = '-D' THEN 'DELETE' ELSE 'INSERT' END AS op, COUNT(*)::BIGINT AS changes
+FROM (""" + TEAM_PARTITION_KEYS_SQL + """) WHERE create_time IS NOT NULL GROUP BY ALL
+"""
+
 ORDER_STATUS_TRANSITIONS_SQL = """
 WITH ev AS (
     SELECT * FROM (
