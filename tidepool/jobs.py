@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tidepool.functions import codes, timefmt
 from tidepool.functions.named import register_date_format_function
 from tidepool.operators import aggregate, distinct, enrich, latest, replay, versions, windows
-from tidepool.plans import compaction, database_mirror, history, loads, mirror, repair, warehouse
+from tidepool.plans import compaction, database_mirror, feed, history, loads, mirror, repair, warehouse
 from tidepool.schemas import FRAME_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMAS
 from tidepool.session import configure, shared_dir
 from tidepool.sources import baskets, catalog, changelog_topic, changes, orders, topics
 from tidepool.streaming import queries as streaming
+from tidepool.streaming.revisions import MinuteRevisions
 
 # Cut-off used by the publishing jobs when none is given.
 DEFAULT_CUTOFF = "2025-06-02 12:00:00"
@@ -668,6 +669,39 @@ def cdc_database_sync(spark: SparkSession, folder: str) -> DataFrame:
     return database_mirror.mirror_database(spark, events, f"{work}/tables", f"{work}/checkpoint").rows()
 
 
+def clean_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """All order topics as one stream of JSON orders, without messages that were sent again within the hour."""
+    work, _ = run_folder(spark, "order_feed")
+    return feed.order_feed(spark, order_stream(spark, folder), f"{work}/feed", f"{work}/checkpoint").messages()
+
+
+def order_minute_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each minute's order totals as published when event time passed it, and again for every late order."""
+    work, _ = run_folder(spark, "minute_revisions")
+    revisions = MinuteRevisions(spark, f"{work}/totals")
+    loads.run_stream(orders.csv_orders(order_stream(spark, folder)), revisions, f"{work}/checkpoint")
+    return revisions.revisions(ended=True)
+
+
+def unified_orders_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders of all topics in one minute-partitioned table that holds each order once."""
+    work, suffix = run_folder(spark, "unified_orders")
+    valid, rejects = orders.split_rejects(orders.decode_all_orders(frames(spark, folder)))
+    rejects.write.mode("overwrite").parquet(f"{work}/rejects")
+    rows = timefmt.time_partition_keys(orders.first_messages(valid), "create_time")
+    name = f"unified_orders_{suffix}"
+    columns = ", ".join(f"{c} {t}" for c, t in rows.dtypes if c not in warehouse.MINUTE_PARTITIONS)
+    warehouse.external_table(spark, name, columns, f"{work}/table")
+    repair.replace_partitions(spark, name, rows, warehouse.MINUTE_PARTITIONS)
+    return spark.table(name)
+
+
+def commodity_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's orders, buyers, quantity and amount per commodity over all topics, ranked by amount."""
+    valid = orders.split_rejects(orders.decode_all_orders(frames(spark, folder)))[0]
+    return aggregate.commodity_sales(orders.first_messages(valid), table(spark, folder, "commodities"))
+
+
 def running_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of parsed JSON order messages per channel; the final state."""
     work, _ = run_folder(spark, "running_count")

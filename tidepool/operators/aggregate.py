@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefmt import time_partition_keys
@@ -147,3 +147,22 @@ def ingest_lag_report(orders: DataFrame, late_after_seconds: float = 60.0) -> Da
             F.count_if(F.col("_lag") > F.lit(late_after_seconds)).alias("late_rows"),
         )
     )
+
+
+def commodity_sales(orders: DataFrame, commodities: DataFrame) -> DataFrame:
+    """Per day and commodity: name, colour, orders, buyers, quantity, amount and the rank by amount.
+
+    Users are counted after orders are summed per user, so no order is copied for
+    the distinct count.  Orders of a commodity that has no row still count.
+    """
+    per_user = orders.groupBy(F.date_format("create_time", "yyyy-MM-dd").alias("dt"), "commodity_id", "usercode").agg(
+        F.count("*").alias("orders"), F.sum(F.col("order_num").cast("bigint")).alias("quantity"), F.sum("amount").alias("amount")
+    )
+    sales = per_user.groupBy("dt", "commodity_id").agg(
+        F.sum("orders").alias("orders"), F.count("usercode").alias("buyers"), F.sum("quantity").alias("quantity"), F.round(F.sum("amount"), 2).alias("amount")
+    )
+    ranked = sales.withColumn("sales_rank", F.rank().over(Window.partitionBy("dt").orderBy(F.desc_nulls_last("amount"))).cast("bigint"))
+    names = commodities.select("commodity_id", "commodity_name", "commodity_colour")
+    return ranked.join(names, "commodity_id", "left").select(
+        "dt", "commodity_id", "commodity_name", "commodity_colour", "orders", "buyers", "quantity", "amount", "sales_rank"
+    )

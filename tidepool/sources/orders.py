@@ -318,6 +318,38 @@ def _json_parts(text: Column, schema: str = JSON_ORDER_SCHEMA) -> tuple[list[Col
     return out, reject
 
 
+ORDER_TOPICS = ["order_csv", "order_quoted", "order_json"]
+_JSON_ORDER = ", ".join(f"{name} {'string' if kind == 'timestamp' else kind}" for name, kind in ORDER_FIELDS)
+
+
+def decode_all_orders(frames: DataFrame) -> DataFrame:
+    """Orders of all three topics in one form, each message read by its topic's rules.
+
+    Empty text becomes null everywhere.  JSON numbers must be numbers, and its
+    other fields are text.  An order without ``id`` or ``create_time`` is a reject.
+    """
+    msgs = frames.where(F.col("topic").isin(ORDER_TOPICS)).select(*POSITION, F.col("value").cast("string").alias("value"))
+    text = F.col("value")
+    forms = {"order_csv": _csv_parts(text), "order_quoted": _quoted_parts(text)}
+    made, json_reject = _json_parts(text, _JSON_ORDER)
+    order, reject = F.struct(*made), json_reject
+    for topic, (fields, bad) in forms.items():
+        order = F.when(F.col("topic") == topic, F.struct(*_typed(fields))).otherwise(order)
+        reject = F.when(F.col("topic") == topic, bad).otherwise(reject)
+    # Fixed before the checks below read it, so that each message is parsed once.
+    rows = decode_once(msgs.select(*POSITION, "value", order.alias("_order"), reject.alias("reject")), [*POSITION, "value"])
+    columns = [F.nullif(f"_order.{name}", F.lit("")).alias(name) if kind == "string" else F.col(f"_order.{name}") for name, kind in ORDER_FIELDS]
+    missing = F.when(F.col("id").isNull(), F.lit("null id")).when(F.col("create_time").isNull(), F.lit("null create_time"))
+    return rows.select(*POSITION, "value", *columns, "reject").withColumn("reject", F.coalesce("reject", missing))
+
+
+def first_messages(valid: DataFrame) -> DataFrame:
+    """One row per order id: its earliest message over all topics (by timestamp, topic, partition, offset) and ``copies``."""
+    row = F.struct(*[name for name in ORDER_COLUMNS if name != "id"], "topic")
+    first = F.min_by(row, F.struct("timestamp", "topic", "partition", "offset")).alias("_o")
+    return valid.groupBy("id").agg(first, F.count("*").alias("copies")).select("id", "_o.*", "copies")
+
+
 def split_rejects(decoded: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Split decoded rows into (valid rows, rejects).
 
