@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.fingerprint import rows_fingerprint
-from tidepool.plans import files
+from tidepool.plans import files, warehouse
 from tidepool.plans.warehouse import MINUTE_PARTITIONS
 
 
@@ -65,17 +65,18 @@ def repair_table(spark: SparkSession, table: str, given: DataFrame, columns: Seq
     return found.join(after, list(parts), "left").select(*parts, "rows_before", "missing_rows", "surplus_rows", F.coalesce("rows_after", F.lit(0).cast("bigint")).alias("rows_after"))
 
 
-def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, parts: Sequence[str]) -> set[tuple]:
-    """Overwrite just the partitions that ``rows`` has; returns their keys."""
-    mode = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(mode)
-    # Inserting into a table follows this setting; the writer's option of that name has no effect there.
-    spark.conf.set(mode, "dynamic")
-    try:
-        rows.repartition(*parts).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(mode, before)
-    return {tuple(r) for r in rows.select(*parts).distinct().collect()}
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, parts: Sequence[str], fmt: str = "orc") -> set[tuple]:
+    """Overwrite just the partitions that ``rows`` has, in the table's own folder, and register them; returns their keys.
+
+    Inserting through the catalog would alter each partition on its own, which
+    takes minutes for thousands of them.
+    """
+    writer = rows.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*parts).format(fmt).save(warehouse.table_location(spark, table))
+    keys = {tuple(r) for r in rows.select(*parts).distinct().collect()}
+    warehouse.register_partitions(spark, table, sorted(keys), parts)
+    spark.catalog.refreshTable(table)
+    return keys
 
 
 def drop_partitions(spark: SparkSession, table: str, keys: Sequence[tuple], parts: Sequence[str], batch_size: int = 200) -> None:
