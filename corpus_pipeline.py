@@ -16,9 +16,10 @@ from tidepool.llm import byte_bpe, decontaminate, line_quality, near_duplicates,
 from tidepool.llm.tables import cut, table
 
 
-def with_text(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with the column ``text`` replaced and its length set anew."""
-    return docs.withColumn("text", F.col(text)).withColumn("n_chars", F.length("text").cast("long"))
+def with_text(rows: DataFrame, columns: list[str], text: str) -> DataFrame:
+    """The documents in the column ``row``, with the column ``text`` as their text and its length."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return rows.select(*[new.get(name, F.col("row")[name]).alias(name) for name in columns])
 
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,17 +27,21 @@ def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     judged = line_quality.judge(docs.select(F.struct("*").alias("row"), "text"))
     # Exploding the verdict keeps the filter above the measures, which are then computed once.
     kept = judged.select("row", "cleaned", F.explode(F.array("kept")).alias("kept")).where("kept")
-    kept = kept.select("row.*", F.col("cleaned").alias("_cleaned"))
-    return with_text(kept, "_cleaned").select(docs.columns)
+    return with_text(kept, docs.columns, "cleaned")
 
 
 def distinct_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once."""
-    classes = near_duplicates.text_classes(docs)
-    copies = classes.where("not leads").select("doc_id", F.col("digest").alias("_same")).distinct()
-    rows = docs.withColumn("_same", F.md5(F.col("text").cast("binary"))).join(copies, ["doc_id", "_same"], "left_anti")
-    again = F.row_number().over(Window.partitionBy("doc_id", "_same").orderBy("_same"))
-    return rows.withColumn("_again", again).where("_again = 1").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, once.
+
+    A document without an id goes if another one has its text.
+    """
+    classes = near_duplicates.text_classes(docs.select("doc_id", "text"))
+    copies = classes.where("not leads or doc_id is null and class_id is not null")
+    copies = copies.select(F.col("doc_id").alias("copy"), F.col("digest").alias("copied")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.md5(F.col("text").cast("binary")).alias("same"))
+    rows = rows.join(copies, F.col("id").eqNullSafe(F.col("copy")) & (F.col("same") == F.col("copied")), "left_anti")
+    again = F.row_number().over(Window.partitionBy("id", "same").orderBy("same"))
+    return rows.withColumn("again", again).where("again = 1").select("row.*")
 
 
 def unseen_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +53,8 @@ def unseen_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def safe_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Blank out secrets."""
     found = secret_scan.secret_findings("text", "source", secret_scan.trained_forest(docs), spark)
-    marked = docs.withColumn("_found", found)
-    return with_text(marked.withColumn("_safe", secret_scan.redact("text", "_found")), "_safe").select(docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), "text", found.alias("found"))
+    return with_text(marked.withColumn("safe", secret_scan.redact("text", "found")), docs.columns, "safe")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
