@@ -66,3 +66,20 @@ def test_facts_get_the_version_valid_at_their_time(spark, bucket_seconds):
 def test_adding_a_version_changes_no_earlier_order(spark, odd):
     rows = jobs.order_user_as_of(spark, odd)
     assert rows.where("user_since > create_time").isEmpty() and not rows.where("user_since is not null").isEmpty()
+
+
+def test_an_order_stays_in_a_status_until_it_gets_another_or_leaves(spark):
+    def row(seq, op, before, after):
+        image = lambda values: None if values is None else json.dumps({"id": values[0], "status": values[1]})
+        return (seq, "test", "orders", op, START + dt.timedelta(seconds=seq), image(before), image(after))
+
+    events = [
+        row(0, "r", None, (1, "new")), row(1, "c", None, (2, "new")), row(4, "u", (2, "new"), (2, "new")), row(7, "u", (2, "new"), (2, None)),
+        row(10, "u", (2, None), (2, "paid")), row(11, "u", (1, "new"), (1, "paid")), row(14, "u", (2, "paid"), (3, "paid")), row(20, "d", (3, "paid"), None),
+        row(30, "c", None, (3, "paid")),
+    ]
+    changes = spark.createDataFrame(events, TABLE_SCHEMAS["db_changes"])
+    for seq_bucket in (1, 5, 1 << 20):
+        found = {r.status: tuple(r)[2:] for r in versions.order_status_durations(changes, seq_bucket).collect()}
+        # Paid: order 2 for 4 s, order 3 for 6 s, and orders 1 and 3 until now.
+        assert found == {"new": (2, 0, 9.0, 9.0), "paid": (4, 2, 4.0, 6.0)}

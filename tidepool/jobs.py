@@ -212,11 +212,15 @@ def hourly_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 def _hourly_totals(valid: DataFrame) -> DataFrame:
     """Hourly window totals with exact distinct statuses and users."""
     rows = valid.where(F.col("create_time").isNotNull())
+    # Summed per status and user first: two distinct counts copy each row that they read.
+    summed = rows.groupBy(F.window("create_time", "1 hour").alias("_w"), "status", "usercode").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("order_num").cast("bigint")).alias("quantity"), F.sum("amount").alias("amount")
+    )
     return (
-        rows.groupBy(F.window("create_time", "1 hour").alias("_w"))
+        summed.groupBy("_w")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(F.col("order_num").cast("bigint")).alias("quantity"),
+            F.sum("orders").alias("orders"),
+            F.sum("quantity").alias("quantity"),
             F.sum("amount").alias("amount"),
             F.count_distinct("status").alias("statuses"),
             F.count_distinct("usercode").alias("users"),
@@ -388,6 +392,11 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return replay.order_status_transitions(table(spark, folder, "db_changes"))
 
 
+def order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and status: how many captured orders got it, how many still have it, and how long the others kept it."""
+    return versions.order_status_durations(table(spark, folder, "db_changes"))
+
+
 def cdc_orders_retract_view(spark: SparkSession, folder: str) -> DataFrame:
     """The captured orders table as a retract stream: each change with its add flag and typed fields."""
     return replay.order_changelog(table(spark, folder, "db_changes")).drop("sub")

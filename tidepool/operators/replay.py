@@ -229,23 +229,19 @@ def changelog_audit(changes: DataFrame, seq_bucket: int = 1 << 20) -> DataFrame:
     the state still changes as usual.
     """
     events = table_events(changes, "test", "team")
-    prev = presence_before(touches(events, TEAM_IMAGE_SCHEMA, "team_id"), seq_bucket)
-    flagged = prev.select(
-        "seq",
-        F.col("_key").alias("team_id"),
+    carry = [F.col("op").alias("event_op"), F.from_json("after", TEAM_IMAGE_SCHEMA)["team_id"].alias("after_key")]
+    rows = changelog_rows(events, TEAM_IMAGE_SCHEMA, carry).select(
+        F.col("image.team_id").alias("_key"), "seq", "sub", F.col("op").isin("+I", "+U").alias("store"), "op", "event_op", "after_key"
+    )
+    prev = presence_before(rows, seq_bucket)
+    misfit = (
         F.when((F.col("op") == "+I") & F.col("_present"), F.lit("insert_present"))
         .when((F.col("op") == "-U") & ~F.col("_present"), F.lit("update_absent"))
         .when((F.col("op") == "-D") & ~F.col("_present"), F.lit("delete_absent"))
-        .alias("problem"),
-    ).where(F.col("problem").isNotNull())
-    codes = events.select("seq", F.col("op").alias("ev_op"), "before", "after")
-    before_key = F.from_json("before", TEAM_IMAGE_SCHEMA)["team_id"]
-    after_key = F.from_json("after", TEAM_IMAGE_SCHEMA)["team_id"]
-    changed = codes.where((F.col("ev_op") == "u") & (before_key != after_key)).select(
-        "seq", F.col("ev_op").alias("op"), before_key.alias("team_id"), F.lit("key_changed").alias("problem")
     )
-    ops = codes.select("seq", F.col("ev_op").alias("op"))
-    return flagged.join(ops, "seq").select("seq", "op", "team_id", "problem").unionByName(changed)
+    changed = F.when((F.col("op") == "-U") & (F.col("_key") != F.col("after_key")), F.lit("key_changed"))
+    problems = F.explode(F.array_compact(F.array(misfit, changed)))
+    return prev.select("seq", F.col("event_op").alias("op"), F.col("_key").alias("team_id"), problems.alias("problem"))
 
 
 def order_changelog(changes: DataFrame) -> DataFrame:

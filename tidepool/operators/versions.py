@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefmt import parse_event_time
-from tidepool.schemas import IMAGE_TIME_FORMAT, TEAM_IMAGE_SCHEMA
+from tidepool.schemas import IMAGE_TIME_FORMAT, ORDER_IMAGE_SCHEMA, TEAM_IMAGE_SCHEMA
 from tidepool.sources.changes import changelog_rows, table_events
 
 # DuckDB statement of the team versions: a version ends at the next touch of its key in (seq, half) order.
@@ -46,6 +46,38 @@ SELECT k AS team_id, img->>'team_name' AS team_name,
 FROM ended WHERE store
 """
 
+# DuckDB statement of the stays: statuses and removals of each order in log order, without those that change nothing.
+STATUS_DURATIONS_SQL = """
+WITH first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY seq ORDER BY captured_at, op NULLS FIRST, "before" NULLS FIRST, "after" NULLS FIRST
+        ) AS rn
+        FROM db_changes WHERE source_db = 'test' AND source_table = 'orders'
+    ) WHERE rn = 1
+),
+mark AS (
+    SELECT CAST("before"->>'id' AS BIGINT) AS id, seq * 2 AS ord, captured_at, op, NULL AS status FROM first
+    WHERE op = 'd' OR op = 'u' AND CAST("after"->>'id' AS BIGINT) IS DISTINCT FROM CAST("before"->>'id' AS BIGINT)
+    UNION ALL
+    SELECT CAST("after"->>'id' AS BIGINT), seq * 2 + 1, captured_at, op, "after"->>'status' FROM first
+    WHERE op IN ('r', 'c', 'u') AND "after"->>'status' IS NOT NULL
+),
+step AS (
+    SELECT *, lag(status) OVER (PARTITION BY id ORDER BY ord) AS previous FROM mark WHERE id IS NOT NULL
+),
+stay AS (
+    SELECT *, lead(captured_at) OVER (PARTITION BY id ORDER BY ord) AS ended
+    FROM step WHERE status IS DISTINCT FROM previous
+),
+timed AS (
+    SELECT *, CASE WHEN op <> 'r' THEN (epoch_us(ended) - epoch_us(captured_at)) / 1e6 END AS seconds FROM stay WHERE status IS NOT NULL
+)
+SELECT strftime(captured_at, '%Y-%m-%d') AS day, status, COUNT(*)::BIGINT AS stays, (COUNT(*) - COUNT(ended))::BIGINT AS open_stays,
+       quantile_disc(seconds, 0.5) AS median_seconds, quantile_disc(seconds, 0.95) AS p95_seconds
+FROM timed GROUP BY ALL
+"""
+
 
 def with_next(rows: DataFrame, key: str, order: str, bucket: Column, value: Column, name: str) -> DataFrame:
     """Add ``name``: the ``value`` of the next row of the same ``key`` by ``order`` (null for the last).
@@ -93,6 +125,38 @@ def team_versions(changes: DataFrame, seq_bucket: int = 1 << 20) -> DataFrame:
     )
 
 
+def order_status_durations(changes: DataFrame, seq_bucket: int = 1 << 20) -> DataFrame:
+    """How long captured orders stay in each status, per day on which the stay began.
+
+    A stay begins when an order gets a status that it didn't have just before,
+    and ends with its next status or its removal; an image without a status
+    changes none.  Stays that the snapshot found (``r``) have no known start and
+    are left out of ``median_seconds`` and ``p95_seconds``.
+    """
+    events = table_events(changes, "test", "orders")
+    carry = [F.col("op").alias("event"), F.from_json("after", ORDER_IMAGE_SCHEMA)["id"].alias("after_id")]
+    rows = changelog_rows(events, ORDER_IMAGE_SCHEMA, carry)
+    removes = (F.col("op") == "-D") | (F.col("op") == "-U") & ~F.col("after_id").eqNullSafe(F.col("image.id"))
+    gives = F.col("op").isin("+I", "+U") & F.col("image.status").isNotNull()
+    marks = rows.where((removes | gives) & F.col("image.id").isNotNull()).select(
+        F.col("image.id").alias("id"), "seq", (F.col("seq") * 2 + F.col("sub")).alias("_at"), "captured_at", "event",
+        F.when(gives, F.col("image.status")).alias("status"),
+    )
+    bucket = F.floor(F.col("seq") / seq_bucket)
+    # The row before is the next one in the opposite order.
+    steps = with_next(marks.withColumn("_back", -F.col("_at")), "id", "_back", -bucket, F.struct("status"), "_previous")
+    steps = steps.where(~F.col("status").eqNullSafe(F.col("_previous.status")))
+    stays = with_next(steps, "id", "_at", bucket, F.struct("captured_at"), "_end").where(F.col("status").isNotNull())
+    seconds = (F.unix_micros("_end.captured_at") - F.unix_micros("captured_at")) / 1e6
+    timed = stays.select(F.date_format("captured_at", "yyyy-MM-dd").alias("day"), "status", "_end", F.when(F.col("event") != "r", seconds).alias("_seconds"))
+    return timed.groupBy("day", "status").agg(
+        F.count("*").alias("stays"),
+        F.count_if(F.col("_end").isNull()).alias("open_stays"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _seconds)").alias("median_seconds"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _seconds)").alias("p95_seconds"),
+    )
+
+
 def join_as_of(
     facts: DataFrame,
     versions: DataFrame,

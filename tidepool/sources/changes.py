@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.schemas import TEAM_IMAGE_SCHEMA
@@ -170,13 +170,13 @@ def table_events(changes: DataFrame, db: str, table: str) -> DataFrame:
     )
 
 
-def changelog_rows(events: DataFrame, image_schema: str) -> DataFrame:
+def changelog_rows(events: DataFrame, image_schema: str, carry: Sequence[Column | str] = ()) -> DataFrame:
     """Expand events into changelog rows ``seq, op, sub, image``.
 
     ``r`` and ``c`` give ``+I`` from the after image, ``u`` gives ``-U`` from
     the before image then ``+U`` from the after image (``sub`` 0 and 1), and
     ``d`` gives ``-D`` from the before image.  Sorting by ``(seq, sub)``
-    gives change order.
+    gives change order.  ``carry`` adds columns of the event to each of its rows.
     """
     before = F.from_json(F.col("before"), image_schema)
     after = F.from_json(F.col("after"), image_schema)
@@ -190,7 +190,7 @@ def changelog_rows(events: DataFrame, image_schema: str) -> DataFrame:
         .when(F.col("op") == "d", F.array(entry(DELETE, 0, before)))
         .otherwise(F.array().cast(f"array<struct<op:string,sub:int,image:struct<{_struct_fields(image_schema)}>>>"))
     )
-    return events.select("seq", "captured_at", F.inline(rows))
+    return events.select("seq", "captured_at", *carry, F.inline(rows))
 
 
 def _struct_fields(ddl: str) -> str:
