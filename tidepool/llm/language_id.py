@@ -8,11 +8,11 @@ probabilities, so that all of it counts.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ from tidepool.llm.word_arrays import spans
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
+PARTS = 4  # places of a long text that the network learns from
 CHUNK_BYTES = 500_000
 
 
@@ -128,13 +129,21 @@ def predicted(text: str, net: Network, spark: SparkSession) -> Column:
     return F.arrow_udf(predict, "struct<lang:string,score:double>").asNondeterministic()(text)
 
 
+def spread(text: str, chars: int) -> Column:
+    """``chars`` characters of a text, in equal parts from its start to its end; all of a shorter text."""
+    part = chars // PARTS
+    starts = [F.floor((F.char_length(text) - part) * k / (PARTS - 1)).cast("int") + 1 for k in range(PARTS)]
+    parts = F.concat_ws(" ", *[F.substring(F.col(text), start, F.lit(part)) for start in starts])
+    return F.when(F.char_length(text) <= chars, F.col(text)).otherwise(parts)
+
+
 def fitted(labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = 600, chars: int = 1024) -> Network:
-    """A network fitted on about ``per_language`` texts of each language, ``chars`` characters of each."""
+    """A network fitted on about ``per_language`` texts of each language, ``chars`` characters from all parts of each."""
     usable = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
     sizes = {row[0]: row[1] for row in labelled.where(F.col(language).isNotNull()).groupBy(language).count().collect()}
     if not sizes:
         return train([""], ["und"], epochs=0)
-    sample = usable.select(F.substring(text, 1, chars), language).sampleBy(language, {name: min(1.0, per_language / count) for name, count in sizes.items()}, 5)
+    sample = usable.select(spread(text, chars), language).sampleBy(language, {name: min(1.0, per_language / count) for name, count in sizes.items()}, 5)
     rows = sorted(map(tuple, sample.collect())) or [("", "und")]
     return train(*map(list, zip(*rows)))
 
