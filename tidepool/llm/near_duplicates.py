@@ -19,11 +19,8 @@ from tidepool.llm.word_arrays import FACTOR, mixed, spans, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares a band with a chance of 0.99995
-FURTHER = 2  # registers that split a bucket's rest in each round
-SKETCH = "struct<bands:array<bigint>,marks:binary,shingles:binary>"
+SKETCH = "struct<bands:array<bigint>,shingles:binary>"
 CHUNK_CHARS = 2_000_000
-SLOTS = 1 << 20  # counters of shingles; they only set the order in which a text's shingles are tried
-COUNTED = 20_000  # texts whose shingles are counted for that order
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +63,8 @@ def registers(keys: np.ndarray, owner: np.ndarray, counts: np.ndarray, texts: in
 
 
 def sketches(texts: pa.Array) -> pa.Array:
-    """Band keys, a byte of each register and packed sorted shingles of each text; null without words."""
-    values, bands, marks, packed = texts.to_pylist(), [], [], []
+    """Band keys and packed sorted shingles of each text; null without words."""
+    values, bands, packed = texts.to_pylist(), [], []
     for start, stop in spans((len(text or "") for text in values), CHUNK_CHARS):
         keys, owner = shingles(values[start:stop])
         order = np.lexsort((keys, owner))
@@ -75,7 +72,6 @@ def sketches(texts: pa.Array) -> pa.Array:
         new = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])))[: len(keys)])
         counts = np.diff(np.concatenate((new, [len(keys)]))).astype(np.float64)
         arrived = registers(keys[new], owner[new], counts, stop - start)
-        marks += [row.tobytes() for row in arrived.astype(np.uint8)]
         band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), arrived.shape[:2])
         for row in range(ROWS):
             band = mixed(band * FACTOR + arrived[:, :, row])
@@ -84,7 +80,7 @@ def sketches(texts: pa.Array) -> pa.Array:
         bands += [row.tolist() if a < b else None for row, a, b in zip(band.view(np.int64), ends, ends[1:])]
         packed += [short[a:b].tobytes() if a < b else None for a, b in zip(ends, ends[1:])]
     mask = pa.array([row is None for row in bands], pa.bool_())
-    return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(packed, pa.binary())], ["bands", "marks", "shingles"], mask=mask)
+    return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary())], ["bands", "shingles"], mask=mask)
 
 
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -137,20 +133,6 @@ def numbered(packed: np.ndarray) -> np.ndarray:
     return mixed(packed.astype(np.uint64) + repeat.astype(np.uint64) * FACTOR)
 
 
-def frequencies(packed: DataFrame) -> np.ndarray:
-    """About how often each slot of shingles occurs in the column ``shingles``."""
-
-    def tally(batches):
-        total = np.zeros(SLOTS, np.uint32)
-        for batch in batches:
-            for row in batch.column(0):
-                np.add.at(total, (numbered(np.frombuffer(row.as_py(), np.uint32)) % np.uint64(SLOTS)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-    some = packed.select("shingles").sample(min(1.0, COUNTED / max(1, packed.count())), seed=7)
-    return sum((np.frombuffer(row[0], np.uint32) for row in some.coalesce(8).mapInArrow(tally, "total binary").collect()), np.zeros(SLOTS, np.uint32))
-
-
 def compared(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
     """The distinct ``pairs`` of ``id`` and ``centre`` whose similarity is ``least`` or more."""
     return (
@@ -163,81 +145,68 @@ def compared(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
     )
 
 
-def crossing_pairs(members: DataFrame, classes: DataFrame, packed: DataFrame, least: float) -> DataFrame:
-    """All links between texts of different ``classes`` that share a bucket.
+def crossing_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """All links between rows of ``id``, ``root`` and ``shingles`` whose ``root`` differs.
 
-    Put the shingles of all texts in one order, rare ones first.  The first
-    shingle that two similar texts share then stands near the start of both: if
-    it came later, too few would be left to share.  So only texts that meet in
-    these starts are compared.  A passage that many texts hold is frequent and
-    stands at the end, where it brings nobody together.
+    Put the shingles of all texts in one order: first those that no two classes
+    share, then rare before frequent ones.  The first shingle that two similar
+    texts share stands near the start of both: if it came later, too few would
+    be left to share.  So only texts that meet there are compared.  A passage
+    that many texts hold is frequent and stands at the end, where it brings
+    nobody together.  Shingles with the same holders bring the same texts
+    together, so each such set of holders counts once.
+    """
+    keys = F.arrow_udf(lambda packed: pa.array([numbered(np.frombuffer(row.as_py(), np.uint32)).view(np.int64) for row in packed], pa.list_(pa.int64())), "array<bigint>")
+    held = cut(texts.select("id", "root", F.explode(keys("shingles")).alias("key")), "shingles")
+    shared = held.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("holders"), F.min("root").alias("a"), F.max("root").alias("b"))
+    ranked = held.join(shared.where("a != b").select("key", "n", "holders"), "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "key", "holders"))).alias("open"))
+    sized = ranked.join(texts.select("id", "root", (F.length("shingles") / 4).cast("int").alias("size")), "id")
+    placed = sized.select("id", "root", "size", F.posexplode("open").alias("at", "key"), (F.col("size") - F.size("open")).alias("closed"))
+    placed = placed.select("id", "root", "size", "key.holders", (F.col("closed") + F.col("at")).alias("place"))
+    starts = placed.where(F.col("size") - F.col("place") >= F.col("size") * least - 1e-6)
+    starts = cut(starts.groupBy("holders", "id", "root", "size").agg(F.min("place").alias("place")), "starts")
+    # Texts of the class that holds most of a set are compared with those of other classes only.
+    main = starts.groupBy("holders", "root").agg(F.count("*").alias("n")).groupBy("holders").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+    starts = cut(starts.join(main.where("roots > 1").select("holders", "main"), "holders"), "starts")
+    others = starts.where("root != main").select("holders", F.col("id").alias("centre"), F.col("root").alias("root_"), F.col("size").alias("size_"), F.col("place").alias("place_"))
+    left = F.least(F.col("size") - F.col("place"), F.col("size_") - F.col("place_"))
+    met = starts.join(others, "holders").where("root != root_ and (root = main or id < centre)")
+    met = met.where(left * (1 + least) >= (F.col("size") + F.col("size_")) * least - 1e-6)
+    return compared(met.select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre")), texts.select("id", "shingles"), least)
+
+
+def mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``buckets`` of each ``id``, one a row, that hold texts of several classes.
+
+    ``root`` is the text's class, and ``centre`` a text of the bucket's smallest class.
     """
-    roots = classes.toDF("id", "root")
-    placed = members.select("bucket", "id").join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-    placed = cut(placed, "placed")
-    open_ = placed.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("bucket")
-    texts = cut(placed.join(open_, "bucket").select("id", "root").distinct().join(packed, "id"), "open")
-    if texts.isEmpty():
-        return texts.select("id", F.col("id").alias("centre"))
-    usual = texts.sparkSession.sparkContext.broadcast(frequencies(texts))
-
-    def starts(packed: pa.Array) -> pa.Array:
-        out = []
-        for row in packed:
-            keys = numbered(np.frombuffer(row.as_py(), np.uint32))
-            size = len(keys)
-            # The shorter text of a pair has to share more of its shingles than the longer one.
-            long, short = (size - int(np.ceil(size * share - 1e-6)) + 1 for share in (least, 2 * least / (1 + least)))
-            first = keys[np.lexsort((keys, usual.value[(keys % np.uint64(SLOTS)).astype(np.int64)]))[:long]].view(np.int64).tolist()
-            out.append([{"key": key, "early": place < short} for place, key in enumerate(first)])
-        return pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("early", pa.bool_())])))
-
-    start = F.arrow_udf(starts, "array<struct<key:bigint,early:boolean>>")
-    keys = cut(texts.select("id", "root", F.length("shingles").alias("size"), F.explode(start("shingles")).alias("at")).select("id", "root", "size", "at.*"), "starts")
-    # Texts of the class that holds most of a key's texts are compared with those of other classes only.
-    held = keys.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("early").alias("early"))
-    held = held.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"), F.max("early").alias("any"))
-    keys = cut(keys.join(held.where("roots > 1 and any").select("key", "main"), "key"), "starts")
-    others = keys.where("root != main").select("key", F.col("id").alias("centre"), F.col("root").alias("root_"), F.col("size").alias("size_"), F.col("early").alias("early_"))
-    met = keys.join(others, "key").where("root != root_ and (early and size <= size_ or early_ and size_ <= size)")
-    met = met.where((F.col("size") >= F.col("size_") * least) & (F.col("size_") >= F.col("size") * least))
-    return compared(met.select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre")), packed, least)
+    placed = members.join(classes.toDF("id", "root"), "id", "left").select(F.explode("buckets").alias("bucket"), "id", F.coalesce("root", "id").alias("root"))
+    centres = placed.groupBy("bucket").agg(F.min(F.struct("root", "id")).alias("centre"), F.max("root").alias("last"))
+    return placed.join(centres.where("centre.root != last").select("bucket", "centre"), "bucket")
 
 
 def similar_pairs(texts: DataFrame, least: float) -> DataFrame:
     """Links that join all rows of ``id`` and ``sketch`` whose similarity is ``least`` or more.
 
-    First, not all pairs are formed within a band's bucket.  Its most central
-    text, the one that shares buckets with the most others, is compared with all
-    of them.  Those that don't match it are split by two further registers and
-    form the next round's buckets, until none has two.  This joins most of a
-    large family at little cost.  Then the links between different classes that
-    are left in the buckets are looked for, so that none is lost.
+    First, large families are settled: each text is compared with one text of
+    another class in its bucket, within one band, within the next, and then
+    within all bands, whose buckets hold few different classes by then.  Last, all
+    links between the classes that still share a bucket are looked for, so that
+    none is lost.
     """
-    rows = cut(texts, "sketches")
-    members = rows.select("id", F.posexplode("sketch.bands").alias("band", "bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = cut(members.join(shared, "bucket"), "buckets")
-    weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    members = cut(members.join(weights, "id").select("bucket", "band", "id", "weight"), "buckets")
-    buckets = members
+    rows = cut(texts, "sketches").where("sketch is not null")
     packed = rows.select("id", F.col("sketch.shingles").alias("shingles"))
-    marks = rows.select("id", F.concat("sketch.marks", "sketch.marks").alias("marks"))
-    links, used = None, ROWS
-    while not members.isEmpty():
-        centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"), F.count("*").alias("size"))
-        pairs = members.join(centres.where("size > 1"), "bucket").where("id != centre")
-        pairs = cut(pairs.select("bucket", "band", "id", "weight", "centre"), "pairs")
+    classes = rows.select(F.col("id").alias("node"), F.col("id").alias("root")).where("false")
+    links = classes.toDF("low", "high")
+    for buckets in (F.slice("sketch.bands", 1, 1), F.slice("sketch.bands", 2, 1), F.col("sketch.bands")):
+        members = cut(mixed_buckets(rows.select("id", buckets.alias("buckets")), classes), "buckets")
+        pairs = members.where("root != centre.root").select("id", F.col("centre.id").alias("centre"))
         matched = cut(compared(pairs, packed, least), "matched")
-        links = matched if links is None else links.unionByName(matched)
-        rest = pairs.join(matched, ["id", "centre"], "left_anti").join(marks, "id")
-        further = F.substring("marks", (F.col("band") * ROWS + used) % (BANDS * ROWS) + 1, F.lit(FURTHER))
-        members = cut(rest.select(F.xxhash64("bucket", further).alias("bucket"), "band", "id", "weight"), "buckets")
-        used += FURTHER
-    if links is None:
-        return rows.select(F.col("id").alias("low"), F.col("id").alias("high")).where("false")
-    classes = cut(components(links.select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high"))), "classes")
-    return classes.select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(crossing_pairs(buckets, classes, packed, least).toDF("low", "high"))
+        links = links.unionByName(matched.select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high")))
+        classes = cut(components(links), "classes")
+    left = mixed_buckets(members.select("id", F.array("bucket").alias("buckets")), classes).select("id", "root").distinct()
+    crossing = crossing_pairs(cut(left.join(packed, "id"), "open"), least)
+    return classes.select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(crossing.toDF("low", "high"))
 
 
 def text_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
