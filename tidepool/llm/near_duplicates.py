@@ -20,6 +20,7 @@ from tidepool.llm.word_arrays import FACTOR, mixed, spans, word_hashes
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares a band with a chance of 0.99995
 SKETCH = "struct<bands:array<bigint>,shingles:binary>"
+SLOTS = 128  # counts of shingles by which pairs are judged before they are compared
 CHUNK_CHARS = 2_000_000
 
 
@@ -145,6 +146,14 @@ def compared(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
     )
 
 
+def tallies(keys: pa.Array) -> pa.Array:
+    """How many of each text's keys fall into each of SLOTS slots."""
+    owner = np.repeat(np.arange(len(keys)), pa.compute.list_value_length(keys).to_numpy(zero_copy_only=False))
+    slot = keys.flatten().to_numpy().view(np.uint64) % np.uint64(SLOTS)
+    counts = np.bincount(owner * SLOTS + slot.astype(np.int64), minlength=len(keys) * SLOTS).astype(np.int32)
+    return pa.array(list(counts.reshape(len(keys), SLOTS)), pa.list_(pa.int32()))
+
+
 def crossing_pairs(texts: DataFrame, least: float) -> DataFrame:
     """All links between rows of ``id``, ``root`` and ``shingles`` whose ``root`` differs.
 
@@ -154,24 +163,29 @@ def crossing_pairs(texts: DataFrame, least: float) -> DataFrame:
     be left to share.  So only texts that meet there are compared.  A passage
     that many texts hold is frequent and stands at the end, where it brings
     nobody together.  Shingles with the same holders bring the same texts
-    together, so each such set of holders counts once.
+    together, so each such set of holders counts once.  Two texts share at most
+    the smaller count of each slot of shingles; pairs that can't reach ``least``
+    by that are dropped as they meet.
     """
     keys = F.arrow_udf(lambda packed: pa.array([numbered(np.frombuffer(row.as_py(), np.uint32)).view(np.int64) for row in packed], pa.list_(pa.int64())), "array<bigint>")
     held = cut(texts.select("id", "root", F.explode(keys("shingles")).alias("key")), "shingles")
     shared = held.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("holders"), F.min("root").alias("a"), F.max("root").alias("b"))
     ranked = held.join(shared.where("a != b").select("key", "n", "holders"), "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "key", "holders"))).alias("open"))
     sized = ranked.join(texts.select("id", "root", (F.length("shingles") / 4).cast("int").alias("size")), "id")
-    placed = sized.select("id", "root", "size", F.posexplode("open").alias("at", "key"), (F.col("size") - F.size("open")).alias("closed"))
-    placed = placed.select("id", "root", "size", "key.holders", (F.col("closed") + F.col("at")).alias("place"))
+    sized = sized.withColumn("tally", F.arrow_udf(tallies, "array<int>")("open.key"))
+    placed = sized.select("id", "root", "size", "tally", F.posexplode("open").alias("at", "key"), (F.col("size") - F.size("open")).alias("closed"))
+    placed = placed.select("id", "root", "size", "tally", "key.holders", (F.col("closed") + F.col("at")).alias("place"))
     starts = placed.where(F.col("size") - F.col("place") >= F.col("size") * least - 1e-6)
-    starts = cut(starts.groupBy("holders", "id", "root", "size").agg(F.min("place").alias("place")), "starts")
+    starts = cut(starts.groupBy("holders", "id", "root", "size").agg(F.min("place").alias("place"), F.first("tally").alias("tally")), "starts")
     # Texts of the class that holds most of a set are compared with those of other classes only.
     main = starts.groupBy("holders", "root").agg(F.count("*").alias("n")).groupBy("holders").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
     starts = cut(starts.join(main.where("roots > 1").select("holders", "main"), "holders"), "starts")
-    others = starts.where("root != main").select("holders", F.col("id").alias("centre"), F.col("root").alias("root_"), F.col("size").alias("size_"), F.col("place").alias("place_"))
+    others = starts.where("root != main").select("holders", F.col("id").alias("centre"), F.col("root").alias("root_"), F.col("size").alias("size_"), F.col("place").alias("place_"), F.col("tally").alias("tally_"))
     left = F.least(F.col("size") - F.col("place"), F.col("size_") - F.col("place_"))
     met = starts.join(others, "holders").where("root != root_ and (root = main or id < centre)")
-    met = met.where(left * (1 + least) >= (F.col("size") + F.col("size_")) * least - 1e-6)
+    needed = (F.col("size") + F.col("size_")) * (least / (1 + least)) - 1e-6
+    common = F.aggregate(F.zip_with("tally", "tally_", lambda own, other: F.least(own, other)), F.lit(0), lambda total, count: total + count)
+    met = met.where(left >= needed).where(common >= needed)
     return compared(met.select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre")), texts.select("id", "shingles"), least)
 
 
