@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +125,7 @@ def score(rows: pa.Table, told: pa.Table, order: int, strength: float) -> pa.Tab
         out.append((int(b - a - 1), int(np.count_nonzero(known[a + 1 : b])), float(base[a + 1 : b].sum()), walk(*part)))
     n_tokens, n_known, base_score, scores = zip(*out)
     return pa.table(
-        [rows["doc_id"], pa.compute.invert(rows["learn"]), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array([tokens] * len(out), pa.int64()), pa.array(base_score, pa.float64()), pa.array(scores, pa.float64())],
+        [rows["doc_id"], pc.invert(rows["learn"]), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array([tokens] * len(out), pa.int64()), pa.array(base_score, pa.float64()), pa.array(scores, pa.float64())],
         ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +149,7 @@ def compared(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
 
 def tallies(keys: pa.Array) -> pa.Array:
     """How many of each text's keys fall into each of SLOTS slots."""
-    owner = np.repeat(np.arange(len(keys)), pa.compute.list_value_length(keys).to_numpy(zero_copy_only=False))
+    owner = np.repeat(np.arange(len(keys)), pc.list_value_length(keys).to_numpy(zero_copy_only=False))
     slot = keys.flatten().to_numpy().view(np.uint64) % np.uint64(SLOTS)
     counts = np.bincount(owner * SLOTS + slot.astype(np.int64), minlength=len(keys) * SLOTS).astype(np.int32)
     return pa.array(list(counts.reshape(len(keys), SLOTS)), pa.list_(pa.int32()))
