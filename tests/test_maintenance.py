@@ -180,3 +180,17 @@ def test_fingerprints_count_equal_rows_and_tell_nulls_apart(spark):
     data = spark.createDataFrame([(k, *row) for k, own in rows.items() for row in own], "k string, x long, y long")
     same = {r.k: r.s for r in data.groupBy("k").agg(rows_fingerprint(["x", "y"]).alias("s")).collect()}
     assert same["c"] == same["d"] and len(set(same.values())) == 3
+
+
+def test_replacing_partitions_computes_the_rows_once(spark, scratch):
+    table = warehouse.external_table(spark, f"once_{os.path.basename(scratch).replace('-', '_')}", "id long", f"{scratch}/table")
+    computed = spark.sparkContext.accumulator(0)
+
+    def minute(value: int) -> str:
+        computed.add(1)
+        return f"{value % 3:02d}"
+
+    rows = spark.range(30).select("id", F.lit("2025-06-01").alias("dt"), F.lit("00").alias("h"), F.udf(minute)("id").alias("m"))
+    keys = repair.replace_partitions(spark, table, rows, warehouse.MINUTE_PARTITIONS)
+    assert keys == {("2025-06-01", "00", m) for m in ("00", "01", "02")}
+    assert computed.value == 30 and spark.table(table).count() == 30

@@ -695,13 +695,19 @@ def order_minute_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def unified_orders_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The orders of all topics in one minute-partitioned table that holds each order once."""
     work, suffix = run_folder(spark, "unified_orders")
-    valid, rejects = orders.split_rejects(orders.decode_all_orders(frames(spark, folder)))
-    rejects.write.mode("overwrite").parquet(f"{work}/rejects")
-    rows = timefmt.time_partition_keys(orders.first_messages(valid), "create_time")
-    name = f"unified_orders_{suffix}"
-    columns = ", ".join(f"{c} {t}" for c, t in rows.dtypes if c not in warehouse.MINUTE_PARTITIONS)
-    warehouse.external_table(spark, name, columns, f"{work}/table")
-    repair.replace_partitions(spark, name, rows, warehouse.MINUTE_PARTITIONS)
+    decoded = orders.decode_all_orders(frames(spark, folder))
+    # Decoded once for both tables; only rejects need their text.
+    decoded = decoded.withColumn("value", F.when(F.col("reject").isNotNull(), F.col("value"))).persist()
+    try:
+        valid, rejects = orders.split_rejects(decoded)
+        rejects.write.mode("overwrite").parquet(f"{work}/rejects")
+        rows = timefmt.time_partition_keys(orders.first_messages(valid), "create_time")
+        name = f"unified_orders_{suffix}"
+        columns = ", ".join(f"{c} {t}" for c, t in rows.dtypes if c not in warehouse.MINUTE_PARTITIONS)
+        warehouse.external_table(spark, name, columns, f"{work}/table")
+        repair.replace_partitions(spark, name, rows, warehouse.MINUTE_PARTITIONS)
+    finally:
+        decoded.unpersist()
     return spark.table(name)
 
 

@@ -8,9 +8,10 @@ repair that stops leaves some partitions for the next one to find.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.fingerprint import rows_fingerprint
@@ -69,11 +70,15 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, parts:
     """Overwrite just the partitions that ``rows`` has, in the table's own folder, and register them; returns their keys.
 
     Inserting through the catalog would alter each partition on its own, which
-    takes minutes for thousands of them.
+    takes minutes for thousands of them.  The keys are noted while the rows are
+    written, so ``rows`` is computed once.
     """
-    writer = rows.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*parts).format(fmt).save(warehouse.table_location(spark, table))
-    keys = {tuple(r) for r in rows.select(*parts).distinct().collect()}
+    written = Observation()
+    found = F.to_json(F.collect_set(F.array(*[F.col(c).cast("string") for c in parts])))
+    writer = rows.repartition(*parts).observe(written, found.alias("keys")).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts).format(fmt)
+    writer.save(warehouse.table_location(spark, table))
+    keys = {tuple(key) for key in json.loads(written.get["keys"])}
     warehouse.register_partitions(spark, table, sorted(keys), parts)
     spark.catalog.refreshTable(table)
     return keys
