@@ -45,6 +45,18 @@ def test_golden_rows_as_a_stream(spark, scratch):
     ]
 
 
+def test_small_files_need_one_state_partition(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w") as fh:
+        fh.write("\n".join(GOLDEN_LINES) + "\n")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert swindows.basket_window_stream(spark, folder, f"{scratch}/cp").rows.count() == 2
+    assert [n for n in os.listdir(f"{scratch}/cp/state/0") if n.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert swindows.partitions_for_files(spark, folder, bytes_each=50) > 1
+
+
 def test_word_count_example(spark):
     df = spark.createDataFrame([("Hello", 1), ("Ciao", 1), ("Hello", 1)], "word string, frequency bigint")
     from tidepool.operators import aggregate
