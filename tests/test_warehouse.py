@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests import helpers
 from tidepool import jobs
-from tidepool.plans import loads, warehouse
+from tidepool.plans import files, loads, warehouse
+from tidepool.plans.sink import PartitionPublisher
 from tidepool.sources import topics
 
 
@@ -131,3 +132,25 @@ def test_partitioned_insert_one_folder_per_value(spark, small):
     assert out.count() == spark.read.parquet(f"{small}/user_events.parquet").count()
     per_file = out.withColumn("f", F.input_file_name()).groupBy("f").agg(F.countDistinct("dt", "h", "m").alias("n"))
     assert per_file.where("n > 1").count() == 0
+
+
+def test_markers_are_single_files_and_other_files_keep_checksums(spark, scratch):
+    parts = [("20250601", "00", f"{m:02d}") for m in range(3)]
+    names = ("ts_date", "ts_hour", "ts_minute")
+    for _ in range(2):
+        warehouse.write_success_markers(spark, scratch, parts, names)
+    for part in parts:
+        assert os.listdir(warehouse.partition_folder(scratch, part, names)) == ["_SUCCESS"]
+    assert sorted(warehouse.marked_partitions(spark, scratch, names)) == parts
+    files.touch(spark, f"{scratch}/other")
+    assert os.path.exists(f"{scratch}/.other.crc")
+
+
+def test_first_load_does_not_search_an_empty_table(spark, scratch, monkeypatch):
+    sink = PartitionPublisher(spark, f"{scratch}/table", f"{scratch}/state", "ts", ["id"], partition_cols=["m"], fmt="parquet")
+    os.makedirs(f"{scratch}/table")
+    searched = []
+    monkeypatch.setattr(sink, "_missing_rows", lambda batch, touched: searched.append(touched) or batch)
+    rows = spark.createDataFrame([(1, dt.datetime(2025, 6, 1), "00")], "id long, ts timestamp, m string")
+    sink.write_batch(rows, 0)
+    assert searched == [] and spark.read.parquet(f"{scratch}/table").count() == 1

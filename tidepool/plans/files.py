@@ -85,19 +85,26 @@ def touch_many(spark: SparkSession, paths: Iterable[str], threads: int = 16) ->
     """Create (or replace) many empty files, several at a time.
 
     The file system handle is looked up once; each file is one create call.
-    Creating with overwrite makes a repeated call harmless.
+    Creating with overwrite makes a repeated call harmless.  Where a file
+    system keeps checksum files beside its files, an empty file gets none.
     """
     paths = list(paths)
     if not paths:
         return 0
     jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, paths[0])
+    shared, _ = _fs(spark, paths[0])
+    # An own handle: the shared one must go on writing checksums.
+    fs = jvm.org.apache.hadoop.fs.FileSystem.newInstance(shared.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    fs.setWriteChecksum(False)
 
     def one(path: str) -> None:
         fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(one, paths))
+    try:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(one, paths))
+    finally:
+        fs.close()
     return len(paths)
 
 

@@ -133,7 +133,7 @@ class PartitionPublisher:
         batch_max = max((r["_mx"] for r in stats if r["_mx"] is not None), default=None)
         if touched:
             rows = batch
-            if not self._started and files.exists(self.spark, self.location):
+            if not self._started and files.list_names(self.spark, self.location):
                 rows = self._missing_rows(batch, touched)
             (
                 self._layout(rows, stats)
