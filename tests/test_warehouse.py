@@ -154,3 +154,12 @@ def test_first_load_does_not_search_an_empty_table(spark, scratch, monkeypatch):
     rows = spark.createDataFrame([(1, dt.datetime(2025, 6, 1), "00")], "id long, ts timestamp, m string")
     sink.write_batch(rows, 0)
     assert searched == [] and spark.read.parquet(f"{scratch}/table").count() == 1
+
+
+def test_parquet_partitions_hold_no_checksum_files(spark, scratch):
+    sink = PartitionPublisher(spark, f"{scratch}/table", f"{scratch}/state", "ts", ["id"], partition_cols=["m"], fmt="parquet")
+    rows = spark.createDataFrame([(i, dt.datetime(2025, 6, 1), f"{i % 3:02d}") for i in range(9)], "id long, ts timestamp, m string")
+    sink.write_batch(rows, 0)
+    for m in range(3):
+        assert [name.endswith(".parquet") for name in os.listdir(f"{scratch}/table/m={m:02d}")] == [True]
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/table").collect()) == list(range(9))

@@ -35,6 +35,12 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import files, warehouse
 
+# On a local disk Hadoop starts a process for each file it creates, and its checksum file is one more.
+# Parquet pages carry checksums of their own.
+WRITE_OPTIONS = {
+    "parquet": {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+}
+
 _JAVA_TO_PY = [("yyyy", "%Y"), ("MM", "%m"), ("dd", "%d"), ("HH", "%H"), ("mm", "%M"), ("ss", "%S")]
 
 
@@ -140,6 +146,7 @@ class PartitionPublisher:
                 .write.mode("append")
                 .partitionBy(*self.partition_cols)
                 .format(self.fmt)
+                .options(**WRITE_OPTIONS.get(self.fmt, {}))
                 .save(self.location)
             )
         self._started = True
