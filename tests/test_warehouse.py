@@ -163,3 +163,18 @@ def test_parquet_partitions_hold_no_checksum_files(spark, scratch):
     for m in range(3):
         assert [name.endswith(".parquet") for name in os.listdir(f"{scratch}/table/m={m:02d}")] == [True]
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/table").collect()) == list(range(9))
+
+
+def started_processes() -> int:
+    with open("/proc/stat") as stat:
+        return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_markers_on_a_local_disk_start_no_process_each(spark, scratch, scheme):
+    parts = [("20250601", f"{h:02d}", f"{m:02d}") for h in range(10) for m in range(60)]
+    names = ("ts_date", "ts_hour", "ts_minute")
+    before = started_processes()
+    assert warehouse.write_success_markers(spark, scheme + scratch, parts, names) == 600
+    assert started_processes() - before < 600
+    assert sorted(warehouse.marked_partitions(spark, scratch, names)) == parts

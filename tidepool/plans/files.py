@@ -7,8 +7,10 @@ micro-batch: partition markers, sink state and folder checks.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -85,26 +87,26 @@ def touch_many(spark: SparkSession, paths: Iterable[str], threads: int = 16) ->
     """Create (or replace) many empty files, several at a time.
 
     The file system handle is looked up once; each file is one create call.
-    Creating with overwrite makes a repeated call harmless.  Where a file
-    system keeps checksum files beside its files, an empty file gets none.
+    Creating with overwrite makes a repeated call harmless.  On a local disk,
+    where Hadoop would start a process for each file, Python creates them.
     """
     paths = list(paths)
     if not paths:
         return 0
     jvm = spark.sparkContext._jvm
-    shared, _ = _fs(spark, paths[0])
-    # An own handle: the shared one must go on writing checksums.
-    fs = jvm.org.apache.hadoop.fs.FileSystem.newInstance(shared.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    fs.setWriteChecksum(False)
+    fs, _ = _fs(spark, paths[0])
+    local = fs.getUri().getScheme() == "file"
 
     def one(path: str) -> None:
-        fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
-
-    try:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            list(pool.map(one, paths))
-    finally:
-        fs.close()
+        if local:
+            file = Path(re.sub("^file:(//[^/]*)?(?=/)", "", path))
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_bytes(b"")
+        else:
+            fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(one, paths))
     return len(paths)
 
 
